@@ -88,7 +88,7 @@ FROM w
 
 BOOK_LINE_STATS_SQL = f"""
 WITH t AS (
-  SELECT len(list_filter(regexp_split_to_array(value, '{_WS_CLASS}'), x -> x <> '')) AS k
+  SELECT len(list_filter(regexp_split_to_array(value, '{_WS_CLASS}'), lambda x: x <> '')) AS k
   FROM book_lines)
 SELECT count(*) AS lines, CAST(sum(CASE WHEN k = 0 THEN 1 ELSE 0 END) AS BIGINT) AS blank_lines,
        CAST(sum(k) AS BIGINT) AS tokens, CAST(max(k) AS BIGINT) AS longest_line
