@@ -43,3 +43,68 @@ def item_cf_errors(base: DataFrame, test: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_test"),
         F.count(F.when(F.col("from_nb"), 1)).alias("n_neighbour"),
         F.sqrt(F.avg((F.col("pred") - F.col("rating")) ** 2)).alias("rmse"))
+
+
+def item_cf_errors_by_fold(rows: DataFrame, folds: list[int]) -> DataFrame:
+    """``(fold, n_test, n_neighbour, rmse)`` for several base/test splits at once.
+
+    ``rows`` holds ``user_id, item, rating, fold`` with non-NULL ratings.
+    For each ``f`` in ``folds`` the test rows are those with fold ``f`` and
+    the base rows are all others (rows labelled with a fold outside
+    ``folds`` are always base).  The result equals running
+    ``item_cf_errors`` once per fold, but the user self-join that dominates
+    the cost runs once for the similarities and once for the neighbourhoods,
+    instead of twice per fold: each co-rating pair is credited to every
+    fold whose base set holds both of its rows.
+    """
+    wanted = F.array(*[F.lit(f) for f in folds])
+    a, b = rows.alias("a"), rows.alias("b")
+    pairs = a.join(b, (F.col("a.user_id") == F.col("b.user_id")) &
+                   (F.col("a.item") < F.col("b.item")))
+    credited = pairs.select(
+        F.explode(F.filter(wanted, lambda f: (f != F.col("a.fold")) & (f != F.col("b.fold"))))
+        .alias("fold"),
+        F.col("a.item").alias("item1"), F.col("b.item").alias("item2"),
+        F.col("a.rating").alias("x"), F.col("b.rating").alias("y"))
+    sims = (_score(credited, ["fold", "item1", "item2"])
+            .filter(F.col("score") > 0).select("fold", "item1", "item2", "score"))
+
+    tests = (rows.filter(F.col("fold").isin(folds))
+             .withColumn("tid", F.monotonically_increasing_id()).checkpoint(eager=True))
+    theirs = rows.select("user_id", F.col("item").alias("j"), F.col("rating").alias("rj"),
+                         F.col("fold").alias("fj"))
+    nb = (tests.select("tid", "user_id", "item", "fold").join(theirs, "user_id")
+          .filter((F.col("fj") != F.col("fold")) & (F.col("j") != F.col("item")))
+          .select("tid", "fold", F.least("item", "j").alias("item1"),
+                  F.greatest("item", "j").alias("item2"), "rj"))
+    weighted = (nb.join(sims, ["fold", "item1", "item2"])
+                .groupBy("tid").agg(F.sum(F.col("score") * F.col("rj")).alias("num"),
+                                    F.sum("score").alias("den")))
+
+    per_item = rows.groupBy("item").agg(F.sum("rating").alias("s"), F.count("rating").alias("c"))
+    per_item_fold = (rows.groupBy("item", "fold")
+                     .agg(F.sum("rating").alias("sf"), F.count("rating").alias("cf")))
+    per_fold = {r["fold"]: (r["sf"], r["cf"]) for r in
+                rows.groupBy("fold").agg(F.sum("rating").alias("sf"),
+                                         F.count("rating").alias("cf")).collect()}
+    total_s = sum(v[0] for v in per_fold.values())
+    total_c = sum(v[1] for v in per_fold.values())
+    overall = F.lit(None).cast("double")
+    for f in folds:
+        s_f, c_f = per_fold.get(f, (0, 0))
+        if total_c - c_f > 0:
+            overall = F.when(F.col("fold") == f, F.lit((total_s - s_f) / (total_c - c_f))) \
+                .otherwise(overall)
+    item_mean = (F.col("s") - F.coalesce("sf", F.lit(0))) / \
+        (F.col("c") - F.coalesce("cf", F.lit(0)))
+    scored = (tests.join(weighted, "tid", "left")
+              .join(per_item, "item", "left")
+              .join(per_item_fold, ["item", "fold"], "left")
+              .select("fold", "rating", F.col("num").isNotNull().alias("from_nb"),
+                      F.coalesce(F.col("num") / F.col("den"),
+                                 F.when(F.col("c") - F.coalesce("cf", F.lit(0)) > 0, item_mean),
+                                 overall).alias("pred")))
+    return scored.groupBy(F.col("fold").cast("int").alias("fold")).agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.count(F.when(F.col("from_nb"), 1)).alias("n_neighbour"),
+        F.sqrt(F.avg((F.col("pred") - F.col("rating")) ** 2)).alias("rmse"))

@@ -107,21 +107,39 @@ def latest_ratings(ratings: DataFrame, user: str = "user_id", item: str = "movie
                           F.struct(F.col(time), F.col(rating)))[rating].alias("rating")))
 
 
+def item_neighbours(pairs: DataFrame, neighbours: int = 20, min_score: float = 0.0,
+                    min_pairs: int = 2) -> DataFrame:
+    """``(item, cand, score)``: each item's ``neighbours`` most similar items.
+
+    Only pairs with score above ``min_score`` and more than ``min_pairs``
+    co-raters qualify; ties go to the larger support, then the smaller id.
+    The per-item limit is applied in each partition before the shuffle.
+    """
+    good = pairs.filter((F.col("score") > min_score) & (F.col("num_pairs") > min_pairs))
+    both = (good.select(F.col("item1").alias("item"), F.col("item2").alias("cand"),
+                        "score", "num_pairs")
+            .unionByName(good.select(F.col("item2").alias("item"),
+                                     F.col("item1").alias("cand"), "score", "num_pairs")))
+    order = [F.desc("score"), F.desc("num_pairs"), F.asc("cand")]
+    return top_k_per_group(both, ["item"], order, neighbours, name="__n").select(
+        "item", "cand", "score")
+
+
 def recommend_for_users(ratings: DataFrame, pairs: DataFrame, k: int = 10,
-                        min_score: float = 0.0, min_pairs: int = 2) -> DataFrame:
-    """Top ``k`` unseen items per user from item-item similarities.
-
-    Each unseen item j is scored by the similarity-weighted mean of the
-    user's latest ratings on items similar to j (pairs with score above
-    ``min_score`` and more than ``min_pairs`` co-raters); ``support`` is the
-    number of the user's items that back it.  Users get no rows when none
-    of their items has a qualifying neighbour.
+                        neighbours: int = 20, min_score: float = 0.0,
+                        min_pairs: int = 2) -> DataFrame:
+    """Top ``k`` unseen items per user by item-based k-nearest-neighbour scoring.
+
+    Each item's neighbourhood is its ``neighbours`` most similar items
+    (``item_neighbours``), as in item-based top-N recommendation
+    (Deshpande and Karypis, ACM TOIS 2004).  An unseen item j is scored by
+    the similarity-weighted mean of the user's latest ratings on the items
+    whose neighbourhood contains j; ``support`` counts those items.  The
+    work is at most ``neighbours`` votes per (user, item) rating, whatever
+    the popularity of the items.
     """
     seen = latest_ratings(ratings)
-    good = pairs.filter((F.col("score") > min_score) & (F.col("num_pairs") > min_pairs))
-    links = (good.select(F.col("item1").alias("item"), F.col("item2").alias("cand"), "score")
-             .unionByName(good.select(F.col("item2").alias("item"),
-                                      F.col("item1").alias("cand"), "score")))
+    links = item_neighbours(pairs, neighbours, min_score, min_pairs)
     votes = seen.join(links, "item").select("user_id", "cand", "score", "rating")
     unseen = votes.join(seen.select("user_id", F.col("item").alias("cand")),
                         ["user_id", "cand"], "left_anti")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import splits
-from quarry.operators.evaluation import item_cf_errors
+from quarry.operators.evaluation import item_cf_errors_by_fold
 from quarry.session import fresh_folder
 from quarry.sources.tables import read_table
 
@@ -116,30 +116,25 @@ FROM f, k
 
 
 def _as_items(df: DataFrame) -> DataFrame:
+    keep = [c for c in ("fold",) if c in df.columns]
     return (df.filter(F.col("rating").isNotNull())
-            .select("user_id", F.col("movie_id").alias("item"), "rating"))
+            .select("user_id", F.col("movie_id").alias("item"), "rating", *keep))
 
 
 def holdout_item_cf_rmse(spark: SparkSession, folder: str, start: int = 1,
                          stop: int = 10) -> DataFrame:
     """RMSE of item-similarity predictions on the per-user holdout."""
     labelled = splits.holdout_split(_ratings(spark, folder), start, stop)
-    labelled = labelled.checkpoint(eager=True)
-    base = _as_items(labelled.filter(F.col("split") == "base"))
-    test = _as_items(labelled.filter(F.col("split") == "test"))
-    return item_cf_errors(base, test)
+    rows = _as_items(labelled.withColumn(
+        "fold", F.when(F.col("split") == "test", 1).otherwise(0))).checkpoint(eager=True)
+    return item_cf_errors_by_fold(rows, [1]).select("n_test", "n_neighbour", "rmse")
 
 
 def kfold_item_cf_rmse(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Cross-validated RMSE of item-similarity predictions, one row per fold."""
-    folds = splits.kfold_split(_ratings(spark, folder), k).checkpoint(eager=True)
-    rows = None
-    for f in range(1, k + 1):
-        base = _as_items(folds.filter(F.col("fold") != f))
-        test = _as_items(folds.filter(F.col("fold") == f))
-        errs = item_cf_errors(base, test).select(F.lit(f).alias("fold"), "*")
-        rows = errs if rows is None else rows.unionByName(errs)
-    return rows
+    folds = splits.kfold_split(_ratings(spark, folder), k)
+    rows = _as_items(folds).checkpoint(eager=True)
+    return item_cf_errors_by_fold(rows, list(range(1, k + 1)))
 
 
 _CF_PREDICT = """

@@ -227,16 +227,18 @@ FROM movie_ratings GROUP BY user_id
 
 
 def user_recommendations(spark: SparkSession, folder: str, k: int = 10,
-                         min_score: float = 0.0, min_pairs: int = 2) -> DataFrame:
+                         neighbours: int = 20, min_score: float = 0.0,
+                         min_pairs: int = 2) -> DataFrame:
     """For every user, the ``k`` unseen movies with the best predicted rating.
 
-    Predictions are similarity-weighted means of the user's latest ratings
-    on similar movies (co-rater cosine, more than ``min_pairs`` co-raters).
-    Columns: user_id, movie_id, title, predicted, support, rank.
+    Item-based k-nearest-neighbour scoring: each movie's ``neighbours``
+    most similar movies (co-rater cosine above ``min_score``, more than
+    ``min_pairs`` co-raters) vote with the user's latest rating, weighted by
+    similarity.  Columns: user_id, movie_id, title, predicted, support, rank.
     """
     ratings = _ratings(spark, folder)
     pairs = recommend.pair_similarity(ratings)
-    recs = recommend.recommend_for_users(ratings, pairs, k, min_score, min_pairs)
+    recs = recommend.recommend_for_users(ratings, pairs, k, neighbours, min_score, min_pairs)
     recs = recs.withColumnRenamed("cand", "movie_id")
     return recs.join(_titles(spark, folder), "movie_id", "left").select(
         "user_id", "movie_id", "title", "predicted", "support", "rank")

@@ -18,11 +18,16 @@ def read_lines(spark: SparkSession, path: str, with_file: bool = False) -> DataF
     return df
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str, with_file: bool = False) -> DataFrame:
     """Lines with a ``line_id`` giving their order within the input.
 
     Ids come from ``monotonically_increasing_id`` over the scan: increasing
-    in file and line order, unique, but not consecutive.
+    in file and line order, unique, but not consecutive; they are the same
+    whenever the same files are scanned.  With ``with_file`` the name of the
+    file each line came from is kept as ``file_name``.
     """
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_id"), "value")
+    df = spark.read.text(path)
+    cols = [F.monotonically_increasing_id().alias("line_id")]
+    if with_file:
+        cols.append(F.col("_metadata.file_name").alias("file_name"))
+    return df.select(*cols, "value")
