@@ -79,6 +79,19 @@ def similar_items(ratings: DataFrame, item: int, min_score: float = 0.97,
     return best.select(F.col("other").alias("item"), "score", "num_pairs", "position")
 
 
+def both_directions(pairs: DataFrame, left: str, right: str, *keep: str) -> DataFrame:
+    """Each ``(item1, item2)`` row as ``(left=item1, right=item2)`` and ``(left=item2, right=item1)``.
+
+    One pass with ``explode``; a union of the table with its mirror would
+    plan (and run) everything upstream of it twice.
+    """
+    sides = F.array(
+        F.struct(F.col("item1").alias(left), F.col("item2").alias(right)),
+        F.struct(F.col("item2").alias(left), F.col("item1").alias(right)))
+    return (pairs.select(F.explode(sides).alias("__side"), *keep)
+            .select(f"__side.{left}", f"__side.{right}", *keep))
+
+
 def similar_items_all(pairs: DataFrame, min_score: float = 0.97, min_pairs: int = 50,
                       k: int = 10) -> DataFrame:
     """Top ``k`` similar items of every item, from a pair table.
@@ -88,10 +101,7 @@ def similar_items_all(pairs: DataFrame, min_score: float = 0.97, min_pairs: int
     ``k`` rows per partition.
     """
     good = pairs.filter((F.col("score") > min_score) & (F.col("num_pairs") > min_pairs))
-    both = (good.select(F.col("item1").alias("item"), F.col("item2").alias("similar"),
-                        "score", "num_pairs")
-            .unionByName(good.select(F.col("item2").alias("item"),
-                                     F.col("item1").alias("similar"), "score", "num_pairs")))
+    both = both_directions(good, "item", "similar", "score", "num_pairs")
     return top_k_per_group(both, ["item"], similar_order("similar"), k)
 
 
@@ -116,10 +126,7 @@ def item_neighbours(pairs: DataFrame, neighbours: int = 20, min_score: float = 0
     The per-item limit is applied in each partition before the shuffle.
     """
     good = pairs.filter((F.col("score") > min_score) & (F.col("num_pairs") > min_pairs))
-    both = (good.select(F.col("item1").alias("item"), F.col("item2").alias("cand"),
-                        "score", "num_pairs")
-            .unionByName(good.select(F.col("item2").alias("item"),
-                                     F.col("item1").alias("cand"), "score", "num_pairs")))
+    both = both_directions(good, "item", "cand", "score", "num_pairs")
     order = [F.desc("score"), F.desc("num_pairs"), F.asc("cand")]
     return top_k_per_group(both, ["item"], order, neighbours, name="__n").select(
         "item", "cand", "score")

@@ -138,10 +138,9 @@ def bfs_level_stats(spark: SparkSession, folder: str, source: int = 20,
 
 def hero_components(spark: SparkSession, folder: str) -> DataFrame:
     """Connected component (smallest member id) of every vertex, links undirected."""
-    lines = _lines(spark, folder)
-    edges = graph.edge_tokens(lines)
-    vertices = (graph.parse_adjacency_lines(lines).select(F.col("src").alias("id"))
-                .unionByName(edges.select(F.col("dst").alias("id"))))
+    parsed = graph.parse_adjacency_lines(_lines(spark, folder))
+    edges = parsed.select("src", F.explode("neighbors").alias("dst"))
+    vertices = parsed.select(F.explode(F.concat(F.array("src"), "neighbors")).alias("id"))
     return graph.connected_components(edges, vertices)
 
 
