@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.partitioning import spread
 from quarry.operators.recommend import co_rating_pairs, _score
 
 
@@ -57,6 +58,7 @@ def item_cf_errors_by_fold(rows: DataFrame, folds: list[int]) -> DataFrame:
     instead of twice per fold: each co-rating pair is credited to every
     fold whose base set holds both of its rows.
     """
+    rows = spread(rows)
     wanted = F.array(*[F.lit(f) for f in folds])
     a, b = rows.alias("a"), rows.alias("b")
     pairs = a.join(b, (F.col("a.user_id") == F.col("b.user_id")) &

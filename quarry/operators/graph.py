@@ -87,27 +87,33 @@ def bfs_levels(edges: DataFrame, source: int, max_depth: int = 10,
     Returns ``(visited, levels)``: ``visited`` holds ``(id, distance)`` for
     every vertex within ``max_depth`` hops, and ``levels[d]`` the vertices
     at distance ``d``.  The search stops early on an empty frontier, or once
-    ``target`` is reached when one is given.  Each level is checkpointed.
+    ``target`` is reached when one is given.
+
+    Each new level is saved with a reliable checkpoint as soon as it is
+    found, so a lost executor costs at most the level in progress; the
+    visited set is the union of the saved levels.  One small aggregate per
+    level tells whether the level is empty and whether it holds the target.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     links = _links(edges)
     start = spark.range(1).select(F.lit(source).cast("bigint").alias("id"),
-                                  F.lit(0).alias("distance"))
-    visited = start.checkpoint(eager=True)
-    levels = [visited]
-    frontier = visited
+                                  F.lit(0).alias("distance")).checkpoint(eager=True)
+    levels = [start]
+    visited = start
     for depth in range(1, max_depth + 1):
-        fresh = (_expand(frontier.select("id"), links)
+        fresh = (_expand(levels[-1].select("id"), links)
                  .join(visited.select("id"), "id", "left_anti")
                  .withColumn("distance", F.lit(depth))
                  .checkpoint(eager=True))
-        if fresh.isEmpty():
+        hit = F.lit(False) if target is None else (F.col("id") == target)
+        size, reached = fresh.agg(F.count(F.lit(1)),
+                                  F.coalesce(F.max(hit), F.lit(False))).first()
+        if size == 0:
             break
-        visited = visited.unionByName(fresh).checkpoint(eager=True)
         levels.append(fresh)
-        frontier = fresh
-        if target is not None and not fresh.filter(F.col("id") == target).isEmpty():
+        visited = visited.unionByName(fresh)
+        if reached:
             break
     return visited, levels
 

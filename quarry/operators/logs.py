@@ -48,12 +48,20 @@ def top_per_window(counts: DataFrame, k: int = 10, key: str = "endpoint") -> Dat
     return ranked.select("window_start", key, "n", "position")
 
 
-def distinct_hosts(parsed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact requests and estimated distinct non-empty hosts per non-empty endpoint."""
+def distinct_hosts(parsed: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Exact requests and estimated distinct non-empty hosts per non-empty endpoint.
+
+    Uses HyperLogLog sketches (Apache DataSketches) with 2**lg_k buckets:
+    relative standard error about 1.04 / sqrt(2**lg_k), 0.8% at the default.
+    A sketch stays a short exact list while its group is small and grows to
+    its fixed size only for large groups, so many rarely-requested endpoints
+    (URLs with query strings) cost little memory.
+    """
+    host = F.nullif(F.col("host"), F.lit(""))
     return (parsed.filter(F.col("endpoint") != "")
             .groupBy("endpoint")
             .agg(F.count(F.lit(1)).alias("requests"),
-                 F.approx_count_distinct(F.nullif(F.col("host"), F.lit("")), rsd)
+                 F.hll_sketch_estimate(F.hll_sketch_agg(host, lg_k))
                  .cast("double").alias("hosts")))
 
 

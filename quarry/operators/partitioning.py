@@ -1,0 +1,21 @@
+"""Partition-count helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a narrow input evenly before an expanding step.
+
+    A small table stored as one file is scanned by one task, and a join or
+    explode that multiplies its rows would then run in that task alone.
+    When ``df`` has fewer partitions than the cluster can run at once, its
+    rows are dealt round-robin over that many; inputs that are already wide
+    are left alone, so large inputs keep the key-partitioned shuffles (and
+    the run-time skew splitting) their joins and aggregations plan anyway.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import guarded_cosine
 from quarry.operators.ordering import top_k, top_k_per_group
+from quarry.operators.partitioning import spread
 
 # Ranking for similar items: score rounded to six places (so 1 and
 # 0.9999999999999998 tie), then support, then the item id.
@@ -29,9 +30,9 @@ def similar_order(item_col: str) -> list:
 def rated(ratings: DataFrame, user: str = "user_id", item: str = "movie_id",
           rating: str = "rating") -> DataFrame:
     """Rows with a rating, reduced to the three columns the similarity uses."""
-    return (ratings.filter(F.col(rating).isNotNull())
-            .select(F.col(user).alias("user_id"), F.col(item).alias("item"),
-                    F.col(rating).alias("rating")))
+    return spread(ratings.filter(F.col(rating).isNotNull())
+                  .select(F.col(user).alias("user_id"), F.col(item).alias("item"),
+                          F.col(rating).alias("rating")))
 
 
 def _score(pairs: DataFrame, keys: list[str]) -> DataFrame:

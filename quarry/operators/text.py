@@ -59,15 +59,17 @@ def word_count_words(lines: DataFrame, col: str = "value") -> DataFrame:
 
 
 def distinct_words_estimate(lines: DataFrame, col: str = "value",
-                            rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct words and the exact word total.
+                            lg_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of the distinct words and the exact word total.
 
-    Each task keeps a fixed-size sketch, so memory does not grow with the
-    vocabulary; ``rsd`` is the sketch's relative standard deviation.
+    Each task keeps a sketch of at most 2**lg_k buckets (Apache DataSketches
+    HLL; relative standard error about 0.8% at the default), so memory does
+    not grow with the vocabulary; sketches are merged after the shuffle.
     """
     words = tokenize_words(lines, col)
     return words.agg(
-        F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).cast("double")
+        .alias("distinct_words"),
         F.count(F.lit(1)).alias("exact_tokens"))
 
 

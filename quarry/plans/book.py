@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import text
 from quarry.operators.ordering import with_position
+from quarry.operators.partitioning import spread
 from quarry.session import fresh_folder
 from quarry.sources.sinks import write_report
 from quarry.sources.tables import read_table
@@ -16,7 +17,7 @@ TABLE = "book_lines"
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     """The book as lines of text (one ``value`` per line)."""
-    return read_table(spark, folder, TABLE).select("value")
+    return spread(read_table(spark, folder, TABLE).select("value"))
 
 
 def word_count_whitespace(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import logs
+from quarry.operators.partitioning import spread
 from quarry.session import fresh_folder
 from quarry.sources.tables import read_table
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     """The log files as lines of text, with their id and file name."""
-    return read_table(spark, folder, "log_lines")
+    return spread(read_table(spark, folder, "log_lines"))
 
 
 def parse_access_log(spark: SparkSession, folder: str) -> DataFrame:

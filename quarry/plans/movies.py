@@ -11,15 +11,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.functions import strip_non_ascii, strip_replacement_char
 from quarry.operators import recommend
 from quarry.operators.ordering import top_k
 from quarry.operators.tabular import count_by_key
 from quarry.session import fresh_folder
+from quarry.sources.delimited import read_double_colon
 from quarry.sources.sinks import write_lines
 from quarry.sources.tables import read_table
 
+RATINGS_AS_DOUBLE = T.StructType([
+    T.StructField("user_id", T.LongType()),
+    T.StructField("movie_id", T.LongType()),
+    T.StructField("rating", T.DoubleType()),
+    T.StructField("rated_at", T.LongType()),
+])
+
 
 def _ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Rating rows, read with their declared schema."""
@@ -129,15 +138,22 @@ SIMILAR_MOVIES_SQL = _similar_sql()
 
 def similar_movies_export(spark: SparkSession, folder: str, item: int = 7,
                           min_score: float = 0.97, min_pairs: int = 50, k: int = 10,
-                          out_dir: str | None = None) -> DataFrame:
+                          out_dir: str | None = None,
+                          ratings_path: str | None = None) -> DataFrame:
     """Batch export: every pair similarity saved as text, then the top matches of ``item``.
 
-    Ratings are taken as DOUBLE.  All pairs are written as text part files,
-    one ``item1 item2 score num_pairs`` line per pair in no set order (and
-    as parquet, from which the matches of ``item`` are read back).  Titles
-    keep only their ASCII characters.
+    Ratings are taken as DOUBLE; with ``ratings_path`` they are read from
+    '::'-separated lines ``user::movie::rating::time`` at that URI (a local
+    folder or object storage), otherwise from the ratings table.  All pairs
+    are written as text part files, one ``item1 item2 score num_pairs`` line
+    per pair in no set order (and as parquet, from which the matches of
+    ``item`` are read back).  Titles keep only their ASCII characters.
     """
-    ratings = _ratings(spark, folder).withColumn("rating", F.col("rating").cast("double"))
+    if ratings_path:
+        raw = read_double_colon(spark, ratings_path, RATINGS_AS_DOUBLE)
+    else:
+        raw = _ratings(spark, folder)
+    ratings = raw.withColumn("rating", F.col("rating").cast("double"))
     pairs = recommend.pair_similarity(ratings)
     path = out_dir or fresh_folder(spark, "pair-similarities")
     pairs.write.mode("errorifexists").parquet(path + "/pairs")

@@ -102,3 +102,20 @@ def test_report_sink_keeps_order(spark, scratch):
     assert len(files) == 1
     with open(os.path.join(out, files[0])) as fh:
         assert fh.read().splitlines() == [f"line {i}" for i in range(1, 200)]
+
+
+def test_export_reads_double_colon_ratings(spark, sf_dir, scratch, duck):
+    from quarry.plans import movies
+    from tests.oracle import check_against_sql
+    out = os.path.join(scratch, "ratings-for-export")
+    read_table(spark, sf_dir, "movie_ratings").write.csv(out, sep="::")
+    got = movies.similar_movies_export(spark, sf_dir, ratings_path=out)
+    check_against_sql(got, duck, movies.SIMILAR_MOVIES_EXPORT_SQL)
+
+
+def test_command_line_arguments():
+    from quarry.__main__ import parse
+    args, params = parse(["movies.similar_movies", "/data", "--item", "50",
+                          "--min-score", "0.5", "--show", "5"])
+    assert args.job == "movies.similar_movies" and args.show == 5
+    assert params == {"item": 50, "min_score": 0.5}
