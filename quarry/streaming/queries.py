@@ -102,3 +102,29 @@ def run_until_caught_up(df: DataFrame, name: str, checkpoint: str | None = None,
 
 def memory_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
+
+
+def run_closed_window_ranking(lines: DataFrame, name: str, path: str,
+                              checkpoint: str | None = None, k: int = 10,
+                              lateness: str = "2 hours") -> None:
+    """Rank the ``k`` busiest endpoints of every sliding window once it closes.
+
+    Window counts come from ``watermarked_windows`` in append mode, so each
+    micro-batch holds only windows the watermark has just closed; ranking
+    them is ordinary batch work done in ``foreachBatch``.  Each batch's
+    ranking replaces the folder ``batch_id=<id>`` under ``path``, so a batch
+    replayed after a failure rewrites the same rows instead of adding them.
+    """
+    spark = lines.sparkSession
+    location = checkpoint or fresh_folder(spark, f"stream-{name}")
+
+    def rank(batch: DataFrame, batch_id: int) -> None:
+        ranked = logs.top_per_window(batch, k)
+        ranked.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    query = (watermarked_windows(lines, lateness).writeStream.queryName(name)
+             .outputMode("append").option("checkpointLocation", location)
+             .trigger(availableNow=True).foreachBatch(rank).start())
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
