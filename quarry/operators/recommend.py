@@ -110,12 +110,15 @@ def latest_ratings(ratings: DataFrame, user: str = "user_id", item: str = "movie
                    rating: str = "rating", time: str = "rated_at") -> DataFrame:
     """One row per (user, item): the most recent non-NULL rating.
 
-    ``max_by`` is an ordinary aggregate, combined map-side before the shuffle.
+    Ratings given at the same time are ordered by value (ratings are small
+    integers, 0 to 1023), so the choice is deterministic.  The ordering key
+    is one BIGINT, which keeps ``max_by`` a hash aggregate combined map-side
+    before the shuffle.
     """
-    return (ratings.filter(F.col(rating).isNotNull())
+    key = F.col(time).cast("bigint") * 1024 + F.pmod(F.col(rating).cast("bigint"), F.lit(1024))
+    return (spread(ratings.filter(F.col(rating).isNotNull()))
             .groupBy(F.col(user).alias("user_id"), F.col(item).alias("item"))
-            .agg(F.max_by(F.struct(F.col(time), F.col(rating)),
-                          F.struct(F.col(time), F.col(rating)))[rating].alias("rating")))
+            .agg(F.max_by(F.col(rating), key).alias("rating")))
 
 
 def item_neighbours(pairs: DataFrame, neighbours: int = 20, min_score: float = 0.0,
@@ -135,7 +138,7 @@ def item_neighbours(pairs: DataFrame, neighbours: int = 20, min_score: float = 0
 
 def recommend_for_users(ratings: DataFrame, pairs: DataFrame, k: int = 10,
                         neighbours: int = 20, min_score: float = 0.0,
-                        min_pairs: int = 2) -> DataFrame:
+                        min_pairs: int = 2, broadcast_rows: int = 1_000_000) -> DataFrame:
     """Top ``k`` unseen items per user by item-based k-nearest-neighbour scoring.
 
     Each item's neighbourhood is its ``neighbours`` most similar items
@@ -145,9 +148,17 @@ def recommend_for_users(ratings: DataFrame, pairs: DataFrame, k: int = 10,
     whose neighbourhood contains j; ``support`` counts those items.  The
     work is at most ``neighbours`` votes per (user, item) rating, whatever
     the popularity of the items.
+
+    The neighbour table has at most ``neighbours`` rows per item.  It is
+    saved, counted, and sent whole to every task when it holds at most
+    ``broadcast_rows`` rows, so the ratings are joined where they lie and a
+    popular item's votes are spread over all tasks; a larger table is
+    joined with a shuffle instead.
     """
     seen = latest_ratings(ratings)
-    links = item_neighbours(pairs, neighbours, min_score, min_pairs)
+    links = item_neighbours(pairs, neighbours, min_score, min_pairs).checkpoint(eager=True)
+    if links.count() <= broadcast_rows:
+        links = F.broadcast(links)
     votes = seen.join(links, "item").select("user_id", "cand", "score", "rating")
     unseen = votes.join(seen.select("user_id", F.col("item").alias("cand")),
                         ["user_id", "cand"], "left_anti")
