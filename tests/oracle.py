@@ -57,7 +57,7 @@ def duck_rows(con, sql, columns=None):
 def assert_same_rows(actual, expected, allow_empty: bool = False):
     """Multiset equality with a relative tolerance on floating-point values."""
     if not allow_empty:
-        assert expected, "the reference result is empty, so equality would be trivial"
+        assert expected, "the DuckDB result is empty, so equality would be trivial"
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     a = sorted(actual, key=_sort_key)
     e = sorted(expected, key=_sort_key)

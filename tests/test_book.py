@@ -15,12 +15,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, duck, job, sql):
+def test_matches_sql(spark, sf_dir, duck, job, sql):
     check_against_sql(job(spark, sf_dir), duck, sql)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_odd_rows_match_reference_sql(spark, odd_dir, duck_odd, job, sql):
+def test_odd_rows_match_sql(spark, odd_dir, duck_odd, job, sql):
     check_against_sql(job(spark, odd_dir), duck_odd, sql)
 
 
@@ -36,6 +36,8 @@ def test_distinct_words_within_five_percent(spark, sf_dir, duck):
 
 
 def test_tokenizers_on_made_up_lines(spark):
+    # Lines made up for the test: mixed case, apostrophe, underscore, ß,
+    # superscript, accent, an empty and a whitespace-only line.
     lines = spark.createDataFrame(
         [("Don't STOP a_b Straße x² café",), ("",), ("  \t ",), ("The the, the end",)],
         "value string")

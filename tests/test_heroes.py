@@ -1,4 +1,4 @@
-"""Graph jobs against reference SQL, and against brute force on small graphs."""
+"""Graph jobs against SQL run by DuckDB, and against brute force on small graphs."""
 
 import pytest
 
@@ -23,12 +23,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, duck, job, sql):
+def test_matches_sql(spark, sf_dir, duck, job, sql):
     check_against_sql(job(spark, sf_dir), duck, sql)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_odd_rows_match_reference_sql(spark, odd_dir, duck_odd, job, sql):
+def test_odd_rows_match_sql(spark, odd_dir, duck_odd, job, sql):
     check_against_sql(job(spark, odd_dir), duck_odd, sql, allow_empty=True)
 
 

@@ -1,4 +1,4 @@
-"""Access-log jobs against reference SQL and exact counterparts of the estimates."""
+"""Access-log jobs against SQL run by DuckDB and exact counterparts of the estimates."""
 
 import math
 
@@ -16,12 +16,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, duck, job, sql):
+def test_matches_sql(spark, sf_dir, duck, job, sql):
     check_against_sql(job(spark, sf_dir), duck, sql)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_odd_rows_match_reference_sql(spark, odd_dir, duck_odd, job, sql):
+def test_odd_rows_match_sql(spark, odd_dir, duck_odd, job, sql):
     check_against_sql(job(spark, odd_dir), duck_odd, sql)
 
 
@@ -51,6 +51,8 @@ def test_size_quantiles_within_rank_error(spark, sf_dir, duck):
 
 def test_parse_made_up_lines(spark):
     from quarry.operators.logs import parse_access_log
+    # Log lines made up for the test: a full line, a dotless host with a
+    # positive offset, no protocol and a '-' size, an empty and a comment line.
     lines = spark.createDataFrame([
         (1, 'a.b.c - - [01/Jan/2024:00:00:07 -0500] "GET /x HTTP/1.1" 200 12'),
         (2, 'localhost - - [01/Jan/2024:00:00:07 +0100] "get /y" 404 -'),

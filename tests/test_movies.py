@@ -1,4 +1,4 @@
-"""Ratings, similarity, recommendation and split jobs against reference SQL."""
+"""Ratings, similarity, recommendation and split jobs against SQL run by DuckDB."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,18 +32,18 @@ MAYBE_EMPTY = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, duck, job, sql):
+def test_matches_sql(spark, sf_dir, duck, job, sql):
     check_against_sql(job(spark, sf_dir), duck, sql)
 
 
 @pytest.mark.parametrize("job,sql", CASES + MAYBE_EMPTY,
                          ids=[c[0].__name__ for c in CASES + MAYBE_EMPTY])
-def test_odd_rows_match_reference_sql(spark, odd_dir, duck_odd, job, sql):
+def test_odd_rows_match_sql(spark, odd_dir, duck_odd, job, sql):
     check_against_sql(job(spark, odd_dir), duck_odd, sql, allow_empty=True)
 
 
 @pytest.mark.parametrize("job,sql", MAYBE_EMPTY, ids=[c[0].__name__ for c in MAYBE_EMPTY])
-def test_similar_movies_match_reference_sql(spark, sf_dir, duck, job, sql):
+def test_similar_movies_match_sql(spark, sf_dir, duck, job, sql):
     check_against_sql(job(spark, sf_dir), duck, sql, allow_empty=True)
 
 
@@ -64,6 +64,7 @@ def test_single_item_form_equals_all_pairs(spark, sf_dir):
 
 
 def test_duplicates_multiply_pairs_and_nulls_drop(spark):
+    # Ratings made up for the test: user 1 rates movie 10 twice and movie 30 NULL.
     rows = [(1, 10, 5, 1), (1, 10, 5, 1), (1, 20, 4, 2), (1, 30, None, 3), (2, 10, 1, 1),
             (2, 20, 0, 2)]
     ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating int, rated_at long")

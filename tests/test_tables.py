@@ -1,4 +1,4 @@
-"""People, purchases and weather jobs against their reference SQL."""
+"""People, purchases and weather jobs against their SQL run by DuckDB."""
 
 import pytest
 
@@ -26,10 +26,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, duck, job, sql):
+def test_matches_sql(spark, sf_dir, duck, job, sql):
     check_against_sql(job(spark, sf_dir), duck, sql)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_odd_rows_match_reference_sql(spark, odd_dir, duck_odd, job, sql):
+def test_odd_rows_match_sql(spark, odd_dir, duck_odd, job, sql):
     check_against_sql(job(spark, odd_dir), duck_odd, sql)
