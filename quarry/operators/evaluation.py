@@ -13,37 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.partitioning import spread
-from quarry.operators.recommend import co_rating_pairs, _score
-
-
-def item_cf_errors(base: DataFrame, test: DataFrame) -> DataFrame:
-    """One row ``(n_test, n_neighbour, rmse)`` for ``test`` predicted from ``base``.
-
-    Both inputs hold ``user_id, item, rating`` with non-NULL ratings; test
-    rows may repeat and each counts.
-    """
-    sims = (_score(co_rating_pairs(base), ["item1", "item2"])
-            .filter(F.col("score") > 0).select("item1", "item2", "score"))
-    tests = test.withColumn("tid", F.monotonically_increasing_id()).checkpoint(eager=True)
-    theirs = base.select("user_id", F.col("item").alias("j"), F.col("rating").alias("rj"))
-    nb = (tests.select("tid", "user_id", "item").join(theirs, "user_id")
-          .filter(F.col("j") != F.col("item"))
-          .select("tid", F.least("item", "j").alias("item1"),
-                  F.greatest("item", "j").alias("item2"), "rj"))
-    weighted = (nb.join(sims, ["item1", "item2"])
-                .groupBy("tid").agg(F.sum(F.col("score") * F.col("rj")).alias("num"),
-                                    F.sum("score").alias("den")))
-    item_mean = base.groupBy("item").agg(F.avg("rating").alias("item_mean"))
-    overall = base.agg(F.avg("rating").alias("m")).first()["m"]
-    scored = (tests.join(weighted, "tid", "left").join(item_mean, "item", "left")
-              .select("rating",
-                      F.col("num").isNotNull().alias("from_nb"),
-                      F.coalesce(F.col("num") / F.col("den"), F.col("item_mean"),
-                                 F.lit(overall).cast("double")).alias("pred")))
-    return scored.agg(
-        F.count(F.lit(1)).alias("n_test"),
-        F.count(F.when(F.col("from_nb"), 1)).alias("n_neighbour"),
-        F.sqrt(F.avg((F.col("pred") - F.col("rating")) ** 2)).alias("rmse"))
+from quarry.operators.recommend import _contribution, _score, item_stats
 
 
 def item_cf_errors_by_fold(rows: DataFrame, folds: list[int]) -> DataFrame:
@@ -52,43 +22,50 @@ def item_cf_errors_by_fold(rows: DataFrame, folds: list[int]) -> DataFrame:
     ``rows`` holds ``user_id, item, rating, fold`` with non-NULL ratings.
     For each ``f`` in ``folds`` the test rows are those with fold ``f`` and
     the base rows are all others (rows labelled with a fold outside
-    ``folds`` are always base).  The result equals running
-    ``item_cf_errors`` once per fold, but the user self-join that dominates
-    the cost runs once for the similarities and once for the neighbourhoods,
-    instead of twice per fold: each co-rating pair is credited to every
-    fold whose base set holds both of its rows.
+    ``folds`` are always base).
+
+    All folds share one user self-join for the similarities, over
+    per-(user, item, fold) statistics: each user's item pair is credited to
+    every fold whose base set holds both of its sides.  Predictions depend
+    on (user, item, fold) only, so identical test rows share one prediction
+    and count with their multiplicity, and a user's neighbourhood join is
+    bounded by their distinct items.
     """
     rows = spread(rows)
     wanted = F.array(*[F.lit(f) for f in folds])
-    a, b = rows.alias("a"), rows.alias("b")
+    st = item_stats(rows, ("user_id", "item", "fold"))
+    a, b = st.alias("a"), st.alias("b")
     pairs = a.join(b, (F.col("a.user_id") == F.col("b.user_id")) &
                    (F.col("a.item") < F.col("b.item")))
     credited = pairs.select(
         F.explode(F.filter(wanted, lambda f: (f != F.col("a.fold")) & (f != F.col("b.fold"))))
         .alias("fold"),
         F.col("a.item").alias("item1"), F.col("b.item").alias("item2"),
-        F.col("a.rating").alias("x"), F.col("b.rating").alias("y"))
+        *_contribution("a", "b"))
     sims = (_score(credited, ["fold", "item1", "item2"])
             .filter(F.col("score") > 0).select("fold", "item1", "item2", "score"))
 
     tests = (rows.filter(F.col("fold").isin(folds))
-             .withColumn("tid", F.monotonically_increasing_id()).checkpoint(eager=True))
-    theirs = rows.select("user_id", F.col("item").alias("j"), F.col("rating").alias("rj"),
-                         F.col("fold").alias("fj"))
-    nb = (tests.select("tid", "user_id", "item", "fold").join(theirs, "user_id")
+             .groupBy("user_id", "item", "fold", "rating")
+             .agg(F.count(F.lit(1)).alias("copies")))
+    targets = tests.select("user_id", "item", "fold").distinct()
+    theirs = st.select("user_id", F.col("item").alias("j"), F.col("fold").alias("fj"),
+                       F.col("s").alias("sj"), F.col("c").alias("cj"))
+    nb = (targets.join(theirs, "user_id")
           .filter((F.col("fj") != F.col("fold")) & (F.col("j") != F.col("item")))
-          .select("tid", "fold", F.least("item", "j").alias("item1"),
-                  F.greatest("item", "j").alias("item2"), "rj"))
+          .select("user_id", "item", "fold", F.least("item", "j").alias("item1"),
+                  F.greatest("item", "j").alias("item2"), "sj", "cj"))
     weighted = (nb.join(sims, ["fold", "item1", "item2"])
-                .groupBy("tid").agg(F.sum(F.col("score") * F.col("rj")).alias("num"),
-                                    F.sum("score").alias("den")))
+                .groupBy("user_id", "item", "fold")
+                .agg(F.sum(F.col("score") * F.col("sj")).alias("num"),
+                     F.sum(F.col("score") * F.col("cj")).alias("den")))
 
-    per_item = rows.groupBy("item").agg(F.sum("rating").alias("s"), F.count("rating").alias("c"))
-    per_item_fold = (rows.groupBy("item", "fold")
-                     .agg(F.sum("rating").alias("sf"), F.count("rating").alias("cf")))
-    per_fold = {r["fold"]: (r["sf"], r["cf"]) for r in
-                rows.groupBy("fold").agg(F.sum("rating").alias("sf"),
-                                         F.count("rating").alias("cf")).collect()}
+    per_item = st.groupBy("item").agg(F.sum("s").alias("s_all"), F.sum("c").alias("c_all"))
+    per_item_fold = st.groupBy("item", "fold").agg(F.sum("s").alias("s_f"),
+                                                   F.sum("c").alias("c_f"))
+    per_fold = {r["fold"]: (r["s_f"], r["c_f"]) for r in
+                st.groupBy("fold").agg(F.sum("s").alias("s_f"),
+                                       F.sum("c").alias("c_f")).collect()}
     total_s = sum(v[0] for v in per_fold.values())
     total_c = sum(v[1] for v in per_fold.values())
     overall = F.lit(None).cast("double")
@@ -97,16 +74,17 @@ def item_cf_errors_by_fold(rows: DataFrame, folds: list[int]) -> DataFrame:
         if total_c - c_f > 0:
             overall = F.when(F.col("fold") == f, F.lit((total_s - s_f) / (total_c - c_f))) \
                 .otherwise(overall)
-    item_mean = (F.col("s") - F.coalesce("sf", F.lit(0))) / \
-        (F.col("c") - F.coalesce("cf", F.lit(0)))
-    scored = (tests.join(weighted, "tid", "left")
+    base_count = F.col("c_all") - F.coalesce("c_f", F.lit(0))
+    item_mean = (F.col("s_all") - F.coalesce("s_f", F.lit(0))) / base_count
+    scored = (tests.join(weighted, ["user_id", "item", "fold"], "left")
               .join(per_item, "item", "left")
               .join(per_item_fold, ["item", "fold"], "left")
-              .select("fold", "rating", F.col("num").isNotNull().alias("from_nb"),
+              .select("fold", "rating", "copies", F.col("num").isNotNull().alias("from_nb"),
                       F.coalesce(F.col("num") / F.col("den"),
-                                 F.when(F.col("c") - F.coalesce("cf", F.lit(0)) > 0, item_mean),
-                                 overall).alias("pred")))
+                                 F.when(base_count > 0, item_mean), overall).alias("pred")))
     return scored.groupBy(F.col("fold").cast("int").alias("fold")).agg(
-        F.count(F.lit(1)).alias("n_test"),
-        F.count(F.when(F.col("from_nb"), 1)).alias("n_neighbour"),
-        F.sqrt(F.avg((F.col("pred") - F.col("rating")) ** 2)).alias("rmse"))
+        F.sum("copies").alias("n_test"),
+        F.coalesce(F.sum(F.when(F.col("from_nb"), F.col("copies"))), F.lit(0))
+        .cast("bigint").alias("n_neighbour"),
+        F.sqrt(F.sum(F.col("copies") * (F.col("pred") - F.col("rating")) ** 2) /
+               F.sum("copies")).alias("rmse"))

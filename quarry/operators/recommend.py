@@ -6,9 +6,10 @@ and ``score = sum(xy) / (sqrt(sum(x^2)) * sqrt(sum(y^2)))`` over those
 contributions alone (not whole-item norms, no mean-centring).  Duplicate
 rows contribute once per copy.
 
-The all-pairs form is a self-join on the user, whose output grows with the
-square of a user's ratings; AQE splits a heavy user's partition on both
-sides at run time.  Questions about one item avoid it: one side is first
+Rows are first reduced to per-(user, item) statistics, which give exactly
+the same sums (see ``item_stats``); the all-pairs form is then a self-join
+on the user whose output grows with the square of a user's distinct items,
+and AQE splits a heavy user's partition on both sides at run time.  Questions about one item avoid it: one side is first
 restricted to the item, so the join is linear in that item's raters.
 """
 
@@ -35,22 +36,44 @@ def rated(ratings: DataFrame, user: str = "user_id", item: str = "movie_id",
                           F.col(rating).alias("rating")))
 
 
-def _score(pairs: DataFrame, keys: list[str]) -> DataFrame:
-    sums = pairs.groupBy(*keys).agg(
-        F.sum(F.col("x") * F.col("y")).alias("xy"),
-        F.sum(F.col("x") * F.col("x")).alias("xx"),
-        F.sum(F.col("y") * F.col("y")).alias("yy"),
-        F.count(F.lit(1)).alias("num_pairs"))
+def item_stats(r: DataFrame, keys: tuple[str, ...] = ("user_id", "item")) -> DataFrame:
+    """Per ``keys``: row count ``c``, rating sum ``s`` and sum of squares ``q``.
+
+    Every sum the similarity needs is bilinear in a user's rows on the two
+    items, so for items i and j one user contributes ``s_i * s_j`` to
+    sum(xy), ``q_i * c_j`` to sum(x^2), ``c_i * q_j`` to sum(y^2) and
+    ``c_i * c_j`` pairs.  Joining these per-(user, item) rows instead of
+    raw rows gives the same totals, while a user's pair count is bounded by
+    the square of their distinct items, however often rows repeat.
+    """
+    return r.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("c"),
+        F.sum("rating").alias("s"),
+        F.sum(F.col("rating") * F.col("rating")).alias("q"))
+
+
+def _contribution(a: str, b: str) -> list:
+    return [(F.col(f"{a}.s") * F.col(f"{b}.s")).alias("xy"),
+            (F.col(f"{a}.q") * F.col(f"{b}.c")).alias("xx"),
+            (F.col(f"{a}.c") * F.col(f"{b}.q")).alias("yy"),
+            (F.col(f"{a}.c") * F.col(f"{b}.c")).alias("n")]
+
+
+def _score(contributions: DataFrame, keys: list[str]) -> DataFrame:
+    sums = contributions.groupBy(*keys).agg(
+        F.sum("xy").alias("xy"), F.sum("xx").alias("xx"), F.sum("yy").alias("yy"),
+        F.sum("n").alias("num_pairs"))
     return sums.select(*keys, guarded_cosine("xy", "xx", "yy").alias("score"), "num_pairs")
 
 
 def co_rating_pairs(r: DataFrame) -> DataFrame:
-    """Every pair of one user's rows on two items, smaller item first."""
-    a, b = r.alias("a"), r.alias("b")
+    """Per user and item pair (smaller item first), that user's contribution sums."""
+    st = item_stats(r)
+    a, b = st.alias("a"), st.alias("b")
     return (a.join(b, (F.col("a.user_id") == F.col("b.user_id")) &
                    (F.col("a.item") < F.col("b.item")))
             .select(F.col("a.item").alias("item1"), F.col("b.item").alias("item2"),
-                    F.col("a.rating").alias("x"), F.col("b.rating").alias("y")))
+                    *_contribution("a", "b")))
 
 
 def pair_similarity(ratings: DataFrame, **cols) -> DataFrame:
@@ -64,11 +87,12 @@ def item_similarity(ratings: DataFrame, item: int, **cols) -> DataFrame:
     Equal to the rows of ``pair_similarity`` that contain ``item`` (the score
     is symmetric in x and y), computed from that item's raters only.
     """
-    r = rated(ratings, **cols)
-    mine = r.filter(F.col("item") == item).select("user_id", F.col("rating").alias("x"))
-    others = r.filter(F.col("item") != item).select(
-        "user_id", F.col("item").alias("other"), F.col("rating").alias("y"))
-    return _score(mine.join(others, "user_id"), ["other"])
+    st = item_stats(rated(ratings, **cols))
+    mine = st.filter(F.col("item") == item).alias("a")
+    others = st.filter(F.col("item") != item).alias("b")
+    joined = mine.join(others, F.col("a.user_id") == F.col("b.user_id"))
+    return _score(joined.select(F.col("b.item").alias("other"), *_contribution("a", "b")),
+                  ["other"])
 
 
 def similar_items(ratings: DataFrame, item: int, min_score: float = 0.97,
