@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.partitioning import spread
 from quarry.operators.recommend import _contribution, _score, item_stats
 
 
@@ -31,7 +30,6 @@ def item_cf_errors_by_fold(rows: DataFrame, folds: list[int]) -> DataFrame:
     and count with their multiplicity, and a user's neighbourhood join is
     bounded by their distinct items.
     """
-    rows = spread(rows)
     wanted = F.array(*[F.lit(f) for f in folds])
     st = item_stats(rows, ("user_id", "item", "fold"))
     a, b = st.alias("a"), st.alias("b")
