@@ -35,16 +35,20 @@ def with_position(df: DataFrame, order: Sequence, name: str = "position",
     """Add ``name``: the 1-based place of each row in the order ``order``.
 
     ``order`` holds column names (ascending, NULLs first) or sort expressions
-    such as ``F.desc("n")``.  Rows that tie on every key get distinct
-    consecutive positions in an unspecified order, so callers that need a
-    unique answer end the order with a unique key.
+    such as ``F.desc("n")``.  ``num_ranges`` fixes the number of ranges;
+    by default adaptive execution chooses it from the data size.  Rows that
+    tie on every key get distinct consecutive positions in an unspecified
+    order, so callers that need a unique answer end the order with a unique
+    key.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     keys = _cols(order)
-    if num_ranges is None:
-        num_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(num_ranges, *keys)
+    # Without a fixed count, adaptive execution sizes the ranges from the
+    # data: it merges neighbouring ranges, which keeps them in order.
+    ranged = df.repartitionByRange(*keys) if num_ranges is None \
+        else df.repartitionByRange(num_ranges, *keys)
+    ranged = (ranged
               .sortWithinPartitions(*keys)
               .withColumn(_RANGE, F.spark_partition_id())
               .withColumn(_ROW, F.monotonically_increasing_id())
