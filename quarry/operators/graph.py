@@ -143,8 +143,8 @@ def connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     alternating large-star / small-star rounds of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (SoCC 2014), which
     converge in O(log^2 n) rounds whatever the diameter; each round is a
-    few aggregations and joins, and the edge set is checkpointed between
-    rounds.
+    few aggregations and joins, and the edge set is checkpointed after
+    every round, so lineage never spans more than one round.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -157,7 +157,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
         low = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         large = (sym.filter(F.col("v") > F.col("u")).join(low, "u")
                  .select(F.col("v").alias("u"), F.col("m").alias("v"))
-                 .distinct().checkpoint(eager=True))
+                 .distinct())
         # Small star: u and its smaller neighbours all link to the smallest of them.
         down = large.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
         low2 = down.groupBy("u").agg(F.min("v").alias("m"))

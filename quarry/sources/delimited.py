@@ -7,7 +7,6 @@ of failing the job, and nothing is inferred unless asked for.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions import strip_non_ascii, strip_replacement_char
@@ -78,6 +77,3 @@ def read_lossy_names(spark: SparkSession, path: str, sep: str = "|",
         else strip_replacement_char(title_col)
     return names.withColumn(title_col, clean)
 
-
-def select_columns(df: DataFrame, *names: str) -> DataFrame:
-    return df.select(*[F.col(n) for n in names])
