@@ -178,16 +178,26 @@ def recommend_for_users(ratings: DataFrame, pairs: DataFrame, k: int = 10,
     ``broadcast_rows`` rows, so the ratings are joined where they lie and a
     popular item's votes are spread over all tasks; a larger table is
     joined with a shuffle instead.
+
+    After ``latest_ratings`` a user has at most one row per item, so even a
+    user holding a large share of all rows has a bounded number of rows
+    here.  Those rows are saved once and read twice: as voters, and as
+    flags marking items the user has seen, which are summed in the same
+    aggregation as the votes instead of being removed with a join.
     """
-    seen = latest_ratings(ratings)
+    seen = latest_ratings(ratings).checkpoint(eager=True)
     links = item_neighbours(pairs, neighbours, min_score, min_pairs).checkpoint(eager=True)
     if links.count() <= broadcast_rows:
         links = F.broadcast(links)
-    votes = seen.join(links, "item").select("user_id", "cand", "score", "rating")
-    unseen = votes.join(seen.select("user_id", F.col("item").alias("cand")),
-                        ["user_id", "cand"], "left_anti")
-    scored = unseen.groupBy("user_id", "cand").agg(
-        (F.sum(F.col("score") * F.col("rating")) / F.sum("score")).alias("predicted"),
-        F.count(F.lit(1)).alias("support"))
+    votes = seen.join(links, "item").select(
+        "user_id", "cand", (F.col("score") * F.col("rating")).alias("weighted"), "score",
+        F.lit(1).alias("vote"), F.lit(0).alias("own"))
+    owned = seen.select("user_id", F.col("item").alias("cand"), F.lit(0.0).alias("weighted"),
+                        F.lit(0.0).alias("score"), F.lit(0).alias("vote"), F.lit(1).alias("own"))
+    scored = (votes.unionByName(owned).groupBy("user_id", "cand")
+              .agg((F.sum("weighted") / F.sum("score")).alias("predicted"),
+                   F.sum("vote").cast("bigint").alias("support"), F.max("own").alias("own"))
+              .filter((F.col("own") == 0) & (F.col("support") > 0))
+              .drop("own"))
     order = [F.desc("predicted"), F.desc("support"), F.asc("cand")]
     return top_k_per_group(scored, ["user_id"], order, k, name="rank")
