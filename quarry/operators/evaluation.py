@@ -31,7 +31,8 @@ def item_cf_errors_by_fold(rows: DataFrame, folds: list[int]) -> DataFrame:
     bounded by their distinct items.
     """
     wanted = F.array(*[F.lit(f) for f in folds])
-    st = item_stats(rows, ("user_id", "item", "fold"))
+    # Read by the similarity self-join, the neighbourhoods and the means.
+    st = item_stats(rows, ("user_id", "item", "fold")).checkpoint(eager=True)
     a, b = st.alias("a"), st.alias("b")
     pairs = a.join(b, (F.col("a.user_id") == F.col("b.user_id")) &
                    (F.col("a.item") < F.col("b.item")))

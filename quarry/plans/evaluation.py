@@ -133,7 +133,7 @@ def holdout_item_cf_rmse(spark: SparkSession, folder: str, start: int = 1,
 def kfold_item_cf_rmse(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Cross-validated RMSE of item-similarity predictions, one row per fold."""
     folds = splits.kfold_split(_ratings(spark, folder), k)
-    rows = _as_items(folds).checkpoint(eager=True)
+    rows = _as_items(folds)
     return item_cf_errors_by_fold(rows, list(range(1, k + 1)))
 
 
