@@ -15,7 +15,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     are left alone, so large inputs keep the key-partitioned shuffles (and
     the run-time skew splitting) their joins and aggregations plan anyway.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the plan as it is.
+        return df
+    if current >= target:
         return df
     return df.repartition(target)
