@@ -46,26 +46,20 @@ def holdout_split(ratings: DataFrame, start: int = 1, stop: int = 10,
     first = last - F.col("__copies") + 1
     n_test = F.greatest(F.least(last, F.lit(stop)) - F.greatest(first, F.lit(start)) + 1,
                         F.lit(0))
-    labelled = firsts.select(*cols, n_test.alias("__test")).filter(F.col("__test") > 0)
-    joined = copies.alias("c").join(labelled.alias("l"), _null_safe_on(cols), "left")
-    out = joined.select(*[F.col(f"c.{c}").alias(c) for c in cols],
-                        F.col("c.__copies").alias("__copies"),
-                        F.coalesce(F.col("l.__test"), F.lit(0)).alias("__test"))
+    labelled = (firsts.select(*cols, F.lit(0).cast("bigint").alias("__copies"),
+                              n_test.alias("__test"))
+                .filter(F.col("__test") > 0))
+    # Candidates carry their test counts, every distinct row its copies;
+    # summing both per row (NULL keys group together) labels every copy.
+    every = copies.select(*cols, "__copies", F.lit(0).cast("bigint").alias("__test"))
+    out = (every.unionByName(labelled).groupBy(*cols)
+           .agg(F.sum("__copies").alias("__copies"), F.sum("__test").alias("__test")))
     splits = F.concat(F.array_repeat(F.lit("test"), F.col("__test").cast("int")),
                       F.array_repeat(F.lit("base"),
                                      (F.col("__copies") - F.col("__test")).cast("int")))
     return out.select(*cols, F.explode(splits).alias("split"))
 
 
-def _null_safe_on(cols: Sequence[str]):
-    """Join condition matching rows of ``c`` and ``l`` equal on all ``cols``, NULLs included."""
-    cond = None
-    for c in cols:
-        eq = F.col(f"c.{c}").eqNullSafe(F.col(f"l.{c}"))
-        cond = eq if cond is None else cond & eq
-    return cond
-
-
 def holdout_split_capped(ratings: DataFrame, start: int = 1, stop: int = 10,
                          max_test: int = 100000, order: Sequence | None = None,
                          **kwargs) -> DataFrame:
