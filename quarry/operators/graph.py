@@ -80,6 +80,10 @@ def _expand(frontier: DataFrame, links: DataFrame) -> DataFrame:
             .select(links["dst"].alias("id")).distinct())
 
 
+# Levels after which the visited set is saved as one table again.
+CONSOLIDATE_EVERY = 8
+
+
 def bfs_levels(edges: DataFrame, source: int, max_depth: int = 10,
                target: int | None = None) -> tuple[DataFrame, list[DataFrame]]:
     """Breadth-first search from ``source`` along edges as written.
@@ -113,6 +117,10 @@ def bfs_levels(edges: DataFrame, source: int, max_depth: int = 10,
             break
         levels.append(fresh)
         visited = visited.unionByName(fresh)
+        if depth % CONSOLIDATE_EVERY == 0:
+            # Keep the plan small on deep searches: one saved table instead
+            # of a union of many levels.
+            visited = visited.checkpoint(eager=True)
         if reached:
             break
     return visited, levels

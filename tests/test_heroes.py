@@ -92,3 +92,14 @@ def test_components_match_union_find_on_a_long_chain(spark):
     vertices = spark.createDataFrame([(v,) for v in verts], "id bigint")
     got = {r.id: r.component_id for r in graph.connected_components(edges, vertices).collect()}
     assert got == _union_find(pairs, verts)
+
+
+def test_deep_search_on_a_chain(spark):
+    # A made-up directed chain 0 -> 1 -> ... -> 40 plus a back edge 5 -> 0.
+    pairs = [(i, i + 1) for i in range(40)] + [(5, 0)]
+    edges = spark.createDataFrame(pairs, "src bigint, dst bigint")
+    visited, levels = graph.bfs_levels(edges, 0, 30)
+    assert {(r.id, r.distance) for r in visited.collect()} == {(i, i) for i in range(31)}
+    assert len(levels) == 31
+    d, previous = graph.distance_to(edges, 0, 25, 30)
+    assert d == 25 and [r.id for r in previous.collect()] == [24]
