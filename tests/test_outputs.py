@@ -39,3 +39,24 @@ def test_holdout_folders_sorted_by_user_then_movie(spark, sf_dir, scratch):
             keys.extend((r.user_id, r.movie_id) for r in
                         spark.read.parquet(part).select("user_id", "movie_id").collect())
         assert keys == sorted(keys)
+
+
+def test_neighbour_list_file(spark, sf_dir, scratch):
+    from quarry.plans import heroes
+    out = os.path.join(scratch, "neighbours")
+    rows = heroes.hero_neighbors(spark, sf_dir, vertex=20, out_dir=out).collect()
+    assert rows
+    assert sorted(int(x) for x in _lines(out + "/list")) == sorted(r.neighbor for r in rows)
+
+
+def test_quarantine_and_valid_rows_cover_every_line_once(spark, sf_dir, scratch):
+    from quarry.plans import logs
+    from quarry.sources.tables import read_table
+    out = os.path.join(scratch, "quarantine")
+    valid = logs.access_log_quarantine(spark, sf_dir, out_dir=out)
+    bad = spark.read.parquet(out + "/quarantine")
+    assert bad.columns == ["line_id", "file_name", "value"]
+    ids = [r.line_id for r in valid.select("line_id").collect()] + \
+        [r.line_id for r in bad.select("line_id").collect()]
+    all_ids = [r.line_id for r in read_table(spark, sf_dir, "log_lines").select("line_id").collect()]
+    assert sorted(ids) == sorted(all_ids) and bad.count() > 0
