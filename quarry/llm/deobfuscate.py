@@ -8,6 +8,7 @@ path that a model of letter pairs finds likeliest.
 
 from __future__ import annotations
 
+import math
 import re
 from functools import lru_cache
 
@@ -22,6 +23,8 @@ EDGE, OTHER = 0, len(LETTERS) + 1
 STATES = len(LETTERS) + 2
 # Longer ones are keys, addresses or noise, not disguised words.
 LONGEST = 30
+# A repeated letter is kept where it is likelier than a letter drawn at random.
+SKIPPED = -math.log(STATES)
 
 _MARKS = re.escape("".join(LOOKALIKES))
 SPACED = re.compile(r"(?<![^\W_])[^\W_](?:[ .\-_*][^\W_]){3,}(?![^\W_])")
@@ -69,7 +72,7 @@ class Decoder:
             for before, (score, text) in best.items():
                 for letter in choices:
                     now = state(letter) if letter else before
-                    step = score + (self.model[before][now] if letter else 0.0)
+                    step = score + (self.model[before][now] if letter else SKIPPED)
                     if now not in new or step > new[now][0]:
                         new[now] = (step, text + letter)
             best = new

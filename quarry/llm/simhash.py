@@ -98,7 +98,8 @@ def _bucket_links(max_bits: int):
 
     def links_of(held: pa.Table) -> pa.RecordBatch:
         keys = np.stack([held[c].to_numpy() for c in columns])
-        fps, ids = held["fp"].to_numpy(), held["id"].to_numpy()
+        # Unsigned, as bits of a negative number would be counted in its absolute value.
+        fps, ids = held["fp"].to_numpy().view(np.uint64), held["id"].to_numpy()
         cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
         starts, ends = np.r_[0, cuts], np.r_[cuts, len(fps)]
         src, dst = [], []

@@ -1,15 +1,15 @@
 """Toxicity scores that see through disguised spelling.
 
-Texts are first restored (``deobfuscate``), then scored by the most telling word
-beginning they hold.  Beginnings, not whole words, so that inflected and
-compound forms of an insult count as well.
+Texts are first restored (``deobfuscate``), then scored by the three most telling
+words or word beginnings they hold.  Beginnings let inflected and compound forms
+of an insult count as well; three, because rare words lean to one side by chance.
 
-Training is one distributed pass over the labelled texts: it counts, for
-every word beginning, the toxic and the clean documents that hold it, and the
-letter pairs for the decoder.  Only beginnings that clearly lean to toxic texts
-are kept, at most ``MOST_FEATURES``.
+Training is one distributed pass over the labelled texts: it counts, for every
+word and beginning, the toxic and the clean documents that hold it, and the
+letter pairs for the decoder.  Only those that lean to toxic texts are kept, at
+most ``MOST_FEATURES``.
 
-NULL and empty texts hold no evidence and get the score of a text without any.
+NULL and empty texts hold no evidence and get the lowest score.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from heapq import nlargest
 from typing import NamedTuple
 
 import numpy as np
@@ -30,46 +31,50 @@ from quarry.llm import deobfuscate as de
 WORDS = re.compile(r"[^\W\d_]+")
 BEGINNINGS = (4, 5)
 MOST_FEATURES = 20_000
-# A beginning needs this many toxic documents; clean ones get extra counts as a caution.
-MIN_TOXIC = 4
-CAUTION = 1.0
-# How much rarer a toxic text without any toxic beginning is than a clean one.
-ABSENCE = 0.05
+# A feature needs this many toxic documents.
+MIN_TOXIC = 3
+# Log-odds that the summed evidence must exceed for even odds; found on held-out documents.
+EVENS = 10.0
+STRONGEST = 3
+# A training task passes its counts on at this many features.
+HELD_FEATURES = 300_000
 
 
 class Model(NamedTuple):
     evidence: dict[str, float]
-    prior: float
     pairs: np.ndarray
 
 
 def features(text: str) -> set[str]:
-    """Beginnings of the words of a lower-cased text, and short words whole."""
+    """The words of a lower-cased text, marked by a point, and their beginnings."""
     words = set(WORDS.findall(text))
-    return {w[:n] if len(w) >= n else f"{w}." for w in words for n in BEGINNINGS}
+    return {f"{w}." for w in words} | {w[:n] for w in words for n in BEGINNINGS if len(w) > n}
 
 
 def fit(labelled: DataFrame, text: str = "text", label: str = "toxic") -> Model:
     """Learn from rows with a text and a label (1: toxic)."""
+    def passed_on(clean: Counter, toxic: Counter) -> pa.RecordBatch:
+        names = list(clean.keys() | toxic.keys())
+        return pa.record_batch([pa.array(names, pa.string()),
+                                pa.array([clean[n] for n in names], pa.int64()),
+                                pa.array([toxic[n] for n in names], pa.int64())],
+                               names=["feature", "clean", "toxic"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = (Counter(), Counter())
-        totals = [0, 0]
-        pairs = np.zeros((de.STATES, de.STATES))
+        pairs = np.zeros((de.STATES, de.STATES), np.int64)
         for batch in batches:
             for body, toxic in zip(*(c.to_pylist() for c in batch.columns)):
                 lowered = (body or "").lower()
                 seen[toxic].update(features(lowered))
-                totals[toxic] += 1
+                seen[toxic]["#"] += 1
                 de.count_pairs(dict.fromkeys(WORDS.findall(lowered), 1), pairs)
-        names = [*(seen[0] | seen[1]), "#"]
-        clean = [seen[0][f] for f in names[:-1]] + [totals[0]]
-        toxic = [seen[1][f] for f in names[:-1]] + [totals[1]]
-        places = np.flatnonzero(pairs)
-        names += [f"#{p}" for p in places.tolist()]
-        clean += pairs.ravel()[places].astype(int).tolist()
-        toxic += [0] * len(places)
-        yield pa.record_batch([pa.array(names), pa.array(clean, pa.int64()),
-                               pa.array(toxic, pa.int64())], names=["feature", "clean", "toxic"])
+                if len(seen[0]) + len(seen[1]) > HELD_FEATURES:
+                    yield passed_on(*seen)
+                    seen = (Counter(), Counter())
+        for place in np.flatnonzero(pairs).tolist():
+            seen[0][f"#{place}"] = int(pairs.flat[place])
+        yield passed_on(*seen)
 
     rows = labelled.select(F.col(text), (F.col(label) == 1).cast("int").alias("label")).dropna(
         subset=["label"])
@@ -84,12 +89,11 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic") -> Model:
         else:
             pairs[int(name[1:])] = clean
     ratio = F.log(((F.col("toxic") + 0.5) / (n_toxic + 1))
-                  / ((F.col("clean") + CAUTION) / (n_clean + 1)))
+                  / ((F.col("clean") + 1) / (n_clean + 1)))
     leaning = (counts.filter(~F.col("feature").startswith("#") & (F.col("toxic") >= MIN_TOXIC))
                .select("feature", ratio.alias("weight")).filter(F.col("weight") > 0)
                .orderBy(F.desc("weight"), "feature").limit(MOST_FEATURES))
-    prior = math.log((n_toxic + 1) / (n_clean + 1))
-    return Model({r["feature"]: r["weight"] for r in leaning.collect()}, prior,
+    return Model({r["feature"]: r["weight"] for r in leaning.collect()},
                  de.pair_model(pairs.reshape(de.STATES, de.STATES)))
 
 
@@ -98,14 +102,14 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        evidence, prior, pairs = shared.value
+        evidence, pairs = shared.value
         decoder = de.Decoder(pairs)
         for batch in batches:
             scores = []
             for value in batch.column(1):
                 found = features(decoder.text((value.as_py() or "").lower())) & evidence.keys()
-                weight = max((evidence[f] for f in found), default=math.log(ABSENCE))
-                scores.append(1 / (1 + math.exp(-prior - weight)))
+                weight = sum(nlargest(STRONGEST, (evidence[f] for f in found)))
+                scores.append(1 / (1 + math.exp(EVENS - weight)))
             yield pa.record_batch([batch.column(0), pa.array(scores, pa.float64())],
                                   names=["id", "score"])
 
