@@ -30,9 +30,10 @@ _MARKS = re.escape("".join(LOOKALIKES))
 SPACED = re.compile(r"(?<![^\W_])[^\W_](?:[ .\-_*][^\W_]){3,}(?![^\W_])")
 DISGUISED = re.compile(rf"[{_MARKS}]*[^\W\d_]+(?:[{_MARKS}]+[^\W\d_]+)+|[{_MARKS}]+[^\W\d_]{{2,}}"
                        r"|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*")
-# Cheap test that a text holds anything to decode.
-HINT = re.compile(rf"[^\W\d_][{_MARKS}]+[^\W\d_]|(?<!\S)[{_MARKS}][^\W\d_]|([^\W\d_])\1\1"
-                  r"|(?<![^\W_])[^\W_][ .\-_*][^\W_][ .\-_*][^\W_][ .\-_*]")
+# Quick tests that a text may hold anything to decode: a look-alike before a
+# letter, a character three times in a row, single characters set apart.
+HINTS = (re.compile(rf"[{_MARKS}][^\W\d_]"), re.compile(r"(.)\1\1"),
+         re.compile(r"[ .\-_*]\w[ .\-_*]\w[ .\-_*]"))
 
 
 def state(letter: str) -> int:
@@ -80,7 +81,7 @@ class Decoder:
 
     def text(self, lowered: str) -> str:
         """``lowered`` with its disguised words restored."""
-        if not HINT.search(lowered):
+        if not any(hint.search(lowered) for hint in HINTS):
             return lowered
         joined = SPACED.sub(lambda m: self.word(re.sub(r"[ .\-_*]", "", m[0]))
                             if len(m[0]) <= 2 * LONGEST else m[0], lowered)

@@ -104,10 +104,14 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         evidence, pairs = shared.value
         decoder = de.Decoder(pairs)
+        whole = {f[:-1] for f in evidence if f.endswith(".")}
+        begun = {f for f in evidence if not f.endswith(".")}
         for batch in batches:
             scores = []
             for value in batch.column(1):
-                found = features(decoder.text((value.as_py() or "").lower())) & evidence.keys()
+                words = set(WORDS.findall(decoder.text((value.as_py() or "").lower())))
+                found = {f"{w}." for w in words & whole}.union(
+                    *({w[:n] for w in words if len(w) > n} & begun for n in BEGINNINGS))
                 weight = sum(nlargest(STRONGEST, (evidence[f] for f in found)))
                 scores.append(1 / (1 + math.exp(EVENS - weight)))
             yield pa.record_batch([batch.column(0), pa.array(scores, pa.float64())],
