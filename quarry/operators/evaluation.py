@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.recommend import _contribution, _score, item_stats
+from quarry.operators.recommend import _contribution, _score, item_stats, user_item_pairs
 
 
 def item_cf_errors_by_fold(rows: DataFrame, folds: list[int]) -> DataFrame:
@@ -33,10 +33,7 @@ def item_cf_errors_by_fold(rows: DataFrame, folds: list[int]) -> DataFrame:
     wanted = F.array(*[F.lit(f) for f in folds])
     # Read by the similarity self-join, the neighbourhoods and the means.
     st = item_stats(rows, ("user_id", "item", "fold")).checkpoint(eager=True)
-    a, b = st.alias("a"), st.alias("b")
-    pairs = a.join(b, (F.col("a.user_id") == F.col("b.user_id")) &
-                   (F.col("a.item") < F.col("b.item")))
-    credited = pairs.select(
+    credited = user_item_pairs(st).select(
         F.explode(F.filter(wanted, lambda f: (f != F.col("a.fold")) & (f != F.col("b.fold"))))
         .alias("fold"),
         F.col("a.item").alias("item1"), F.col("b.item").alias("item2"),

@@ -69,15 +69,23 @@ def neighbor_lists(lines: DataFrame, col: str = "value") -> DataFrame:
                     .alias("neighbors")))
 
 
+# A vertex's links are dealt over this many parts by their target, so those of
+# a hub lie in several partitions.
+LINK_PARTS = 16
+
+
 def _links(edges: DataFrame) -> DataFrame:
-    """Distinct directed links, hash-partitioned by source and checkpointed once."""
+    """Distinct directed links, partitioned by source and part, checkpointed once."""
     return (edges.select("src", "dst").distinct()
-            .repartition("src").checkpoint(eager=True))
+            .withColumn("part", F.pmod(F.xxhash64("dst"), F.lit(LINK_PARTS)).cast("int"))
+            .repartition("src", "part").checkpoint(eager=True))
 
 
 def _expand(frontier: DataFrame, links: DataFrame) -> DataFrame:
-    return (frontier.join(links, frontier["id"] == links["src"])
-            .select(links["dst"].alias("id")).distinct())
+    """Targets of the frontier's links; every frontier vertex is sent to all parts."""
+    asking = frontier.select(F.col("id").alias("src"), F.explode(
+        F.sequence(F.lit(0), F.lit(LINK_PARTS - 1))).alias("part"))
+    return asking.join(links, ["src", "part"]).select(F.col("dst").alias("id")).distinct()
 
 
 # Levels after which the visited set is saved as one table again.

@@ -8,9 +8,10 @@ rows contribute once per copy.
 
 Rows are first reduced to per-(user, item) statistics, which give exactly
 the same sums (see ``item_stats``); the all-pairs form is then a self-join
-on the user whose output grows with the square of a user's distinct items,
-and AQE splits a heavy user's partition on both sides at run time.  Questions about one item avoid it: one side is first
-restricted to the item, so the join is linear in that item's raters.
+on the user whose output grows with the square of a user's distinct items.
+A heavy user's items are cut into blocks, and each pair of blocks is joined on
+its own (see ``user_item_pairs``).  Questions about one item avoid all this: one
+side is first restricted to the item, so the join is linear in its raters.
 """
 
 from __future__ import annotations
@@ -20,7 +21,12 @@ from pyspark.sql import functions as F
 
 from quarry.functions import guarded_cosine
 from quarry.operators.ordering import top_k, top_k_per_group
-from quarry.operators.partitioning import spread
+from quarry.session import checkpoint_root
+
+# Distinct items of a user that are paired in one piece.
+BLOCK_ITEMS = 256
+# Co-raters at which a similarity counts half; fewer count for less.
+SHRINKAGE = 50
 
 # Ranking for similar items: score rounded to six places (so 1 and
 # 0.9999999999999998 tie), then support, then the item id.
@@ -66,12 +72,29 @@ def _score(contributions: DataFrame, keys: list[str]) -> DataFrame:
     return sums.select(*keys, guarded_cosine("xy", "xx", "yy").alias("score"), "num_pairs")
 
 
+def user_item_pairs(st: DataFrame) -> DataFrame:
+    """Rows of one user on two items, as ``a`` (smaller item) and ``b``.
+
+    Every user's items are cut into blocks of about ``BLOCK_ITEMS``, and a pair
+    meets under the key (user, block of a, block of b).  The key spreads a heavy
+    user's pairs over many tasks; a user with few items has one block.
+    """
+    sizes = st.groupBy("user_id").agg(
+        F.ceil(F.count(F.lit(1)) / BLOCK_ITEMS).cast("int").alias("blocks"))
+    cut = (st.join(sizes, "user_id")
+           .withColumn("block", F.pmod(F.xxhash64("item"), F.col("blocks")).cast("int"))
+           .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    a, b = cut.alias("a"), cut.alias("b")
+    return a.join(b, (F.col("a.user_id") == F.col("b.user_id"))
+                  & (F.col("a.block") == F.col("b.other"))
+                  & (F.col("a.other") == F.col("b.block"))
+                  & (F.col("a.item") < F.col("b.item")))
+
+
 def co_rating_pairs(r: DataFrame) -> DataFrame:
     """Per user and item pair (smaller item first), that user's contribution sums."""
-    st = item_stats(r)
-    a, b = st.alias("a"), st.alias("b")
-    return (a.join(b, (F.col("a.user_id") == F.col("b.user_id")) &
-                   (F.col("a.item") < F.col("b.item")))
+    checkpoint_root(r.sparkSession)
+    return (user_item_pairs(item_stats(r).checkpoint(eager=True))
             .select(F.col("a.item").alias("item1"), F.col("b.item").alias("item2"),
                     *_contribution("a", "b")))
 
@@ -134,50 +157,45 @@ def latest_ratings(ratings: DataFrame, user: str = "user_id", item: str = "movie
                    rating: str = "rating", time: str = "rated_at") -> DataFrame:
     """One row per (user, item): the most recent non-NULL rating.
 
-    Ratings given at the same time are ordered by value (ratings are small
-    integers, 0 to 1023), so the choice is deterministic.  The ordering key
-    is one BIGINT, which keeps ``max_by`` a hash aggregate combined map-side
-    before the shuffle.
+    Of ratings given at the same time the largest counts.
     """
-    key = F.col(time).cast("bigint") * 1024 + F.pmod(F.col(rating).cast("bigint"), F.lit(1024))
-    return (spread(ratings.filter(F.col(rating).isNotNull()))
+    newest = F.max(F.struct(F.col(time), F.col(rating).alias("rating")))
+    return (ratings.filter(F.col(rating).isNotNull())
             .groupBy(F.col(user).alias("user_id"), F.col(item).alias("item"))
-            .agg(F.max_by(F.col(rating), key).alias("rating")))
+            .agg(newest.alias("newest")).select("user_id", "item", "newest.rating"))
 
 
 def item_neighbours(pairs: DataFrame, neighbours: int = 20, min_score: float = 0.0,
                     min_pairs: int = 2) -> DataFrame:
-    """``(item, cand, score)``: each item's ``neighbours`` most similar items.
+    """``(item, cand, weight)``: each item's ``neighbours`` most similar items.
 
     Only pairs with score above ``min_score`` and more than ``min_pairs``
-    co-raters qualify; ties go to the larger support, then the smaller id.
+    co-raters qualify.  The weight is the score times ``n / (n + SHRINKAGE)`` for
+    ``n`` co-raters, so a match of a few users counts little; ties, to nine
+    places, go to the smaller id.
     The per-item limit is applied in each partition before the shuffle.
     """
     good = pairs.filter((F.col("score") > min_score) & (F.col("num_pairs") > min_pairs))
-    both = both_directions(good, "item", "cand", "score", "num_pairs")
-    order = [F.desc("score"), F.desc("num_pairs"), F.asc("cand")]
+    weight = F.round(F.col("score") * F.col("num_pairs") / (F.col("num_pairs") + SHRINKAGE), 9)
+    both = both_directions(good.withColumn("weight", weight), "item", "cand", "weight")
+    order = [F.desc("weight"), F.asc("cand")]
     return top_k_per_group(both, ["item"], order, neighbours, name="__n").select(
-        "item", "cand", "score")
+        "item", "cand", "weight")
 
 
 def recommend_for_users(ratings: DataFrame, pairs: DataFrame, k: int = 10,
                         neighbours: int = 20, min_score: float = 0.0,
-                        min_pairs: int = 2, broadcast_rows: int = 1_000_000) -> DataFrame:
+                        min_pairs: int = 2) -> DataFrame:
     """Top ``k`` unseen items per user by item-based k-nearest-neighbour scoring.
 
     Each item's neighbourhood is its ``neighbours`` most similar items
     (``item_neighbours``), as in item-based top-N recommendation
     (Deshpande and Karypis, ACM TOIS 2004).  An unseen item j is scored by
-    the similarity-weighted mean of the user's latest ratings on the items
-    whose neighbourhood contains j; ``support`` counts those items.  The
-    work is at most ``neighbours`` votes per (user, item) rating, whatever
-    the popularity of the items.
-
-    The neighbour table has at most ``neighbours`` rows per item.  It is
-    saved, counted, and sent whole to every task when it holds at most
-    ``broadcast_rows`` rows, so the ratings are joined where they lie and a
-    popular item's votes are spread over all tasks; a larger table is
-    joined with a shuffle instead.
+    the sum of weight times latest rating over the user's items whose
+    neighbourhood contains j, so evidence adds up: many good matches beat a
+    single perfect one.  ``support`` counts those items.  The work is at most
+    ``neighbours`` votes per (user, item) rating, whatever the popularity of
+    the items.
 
     After ``latest_ratings`` a user has at most one row per item, so even a
     user holding a large share of all rows has a bounded number of rows
@@ -187,15 +205,13 @@ def recommend_for_users(ratings: DataFrame, pairs: DataFrame, k: int = 10,
     """
     seen = latest_ratings(ratings).checkpoint(eager=True)
     links = item_neighbours(pairs, neighbours, min_score, min_pairs).checkpoint(eager=True)
-    if links.count() <= broadcast_rows:
-        links = F.broadcast(links)
     votes = seen.join(links, "item").select(
-        "user_id", "cand", (F.col("score") * F.col("rating")).alias("weighted"), "score",
+        "user_id", "cand", (F.col("weight") * F.col("rating")).alias("weighted"),
         F.lit(1).alias("vote"), F.lit(0).alias("own"))
     owned = seen.select("user_id", F.col("item").alias("cand"), F.lit(0.0).alias("weighted"),
-                        F.lit(0.0).alias("score"), F.lit(0).alias("vote"), F.lit(1).alias("own"))
+                        F.lit(0).alias("vote"), F.lit(1).alias("own"))
     scored = (votes.unionByName(owned).groupBy("user_id", "cand")
-              .agg((F.sum("weighted") / F.sum("score")).alias("predicted"),
+              .agg(F.round(F.sum("weighted"), 6).alias("predicted"),
                    F.sum("vote").cast("bigint").alias("support"), F.max("own").alias("own"))
               .filter((F.col("own") == 0) & (F.col("support") > 0))
               .drop("own"))

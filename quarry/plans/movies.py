@@ -245,12 +245,12 @@ FROM movie_ratings GROUP BY user_id
 def user_recommendations(spark: SparkSession, folder: str, k: int = 10,
                          neighbours: int = 20, min_score: float = 0.0,
                          min_pairs: int = 2) -> DataFrame:
-    """For every user, the ``k`` unseen movies with the best predicted rating.
+    """For every user, the ``k`` unseen movies with the most support from the user's ratings.
 
     Item-based k-nearest-neighbour scoring: each movie's ``neighbours``
     most similar movies (co-rater cosine above ``min_score``, more than
     ``min_pairs`` co-raters) vote with the user's latest rating, weighted by
-    similarity.  Columns: user_id, movie_id, title, predicted, support, rank.
+    similarity and its support; ``predicted`` is the sum of the votes.  Columns: user_id, movie_id, title, predicted, support, rank.
     """
     ratings = _ratings(spark, folder)
     pairs = recommend.pair_similarity(ratings)

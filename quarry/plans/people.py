@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.ordering import with_position
 from quarry.operators.tabular import count_by_key, mean_per_key
+from quarry.sources.delimited import read_csv_with_header
 from quarry.sources.tables import read_table
 
 TABLE = "friend_profiles"
@@ -39,13 +40,16 @@ FROM m
 """
 
 
-def friends_by_age_rounded(spark: SparkSession, folder: str) -> DataFrame:
+def friends_by_age_rounded(spark: SparkSession, folder: str,
+                           people_csv: str | None = None) -> DataFrame:
     """Mean friends per age, rounded half up to two decimals, in age order.
 
-    Column names are taken from the file itself, as a header row would
-    give them.
+    Column names are taken from the file itself: from the header row of
+    ``people_csv`` when given, whatever the order of its columns, or from the
+    table in ``folder``.
     """
-    people = read_table(spark, folder, TABLE, declared=False)
+    people = (read_csv_with_header(spark, people_csv) if people_csv
+              else read_table(spark, folder, TABLE, declared=False))
     means = mean_per_key(people, "age", "num_friends", how="round", scale=2,
                          name="avg_friends")
     ranked = with_position(means, [F.asc("age")])

@@ -9,10 +9,13 @@ with a processing-time trigger runs continuously.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import logs
+from quarry.operators.ordering import with_position
 from quarry.session import fresh_folder
 
 
@@ -29,17 +32,20 @@ def movie_counts(ratings: DataFrame) -> DataFrame:
 
 def processing_time_windows(lines: DataFrame, size: str = "30 seconds",
                             slide: str = "10 seconds") -> DataFrame:
-    """Requests per endpoint in sliding windows of processing time, busiest first.
+    """Requests per endpoint in sliding windows of processing time.
 
     Each line is stamped with the time its micro-batch runs, so results
-    depend on when data arrives.  The ranking spans all windows; sorting a
-    streaming aggregate needs complete output mode, which keeps every
-    window in state.
+    depend on when data arrives.  Ranking all windows by count takes the whole
+    result after each trigger: complete mode, with ``ranked_windows``.
     """
     stamped = (logs.parse_access_log(lines, keep=())
                .withColumn("event_time", F.current_timestamp()))
-    counts = logs.window_counts(stamped, "event_time", size, slide)
-    return counts.orderBy(F.desc("n"), "window_start", "endpoint")
+    return logs.window_counts(stamped, "event_time", size, slide)
+
+
+def ranked_windows(counts: DataFrame) -> DataFrame:
+    """Window counts with their ``position``, busiest first."""
+    return with_position(counts, [F.desc("n"), "window_start", "endpoint"])
 
 
 def watermarked_windows(lines: DataFrame, lateness: str = "2 hours",
@@ -67,32 +73,29 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
 
 
 def run_until_caught_up(df: DataFrame, name: str, checkpoint: str | None = None,
-                        mode: str = "complete", sink: str = "memory",
-                        path: str | None = None) -> None:
+                        mode: str = "complete", sink: str = "table", path: str | None = None,
+                        finish: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Run ``df`` over every file available now, under query name ``name``.
 
     Sinks:
 
-    * ``"table"``: after every trigger the whole result (complete mode)
-      replaces the parquet table at ``path``; rewriting the same batch after
-      a failure gives the same table, so the table is always one complete
-      result.
+    * ``"table"``: after every trigger the whole result (complete mode), passed
+      through ``finish`` if given, is written to a folder of its own under
+      ``path``.  ``read_latest`` reads the newest, so a reader finds a complete
+      result while the next one is written.
     * ``"parquet"``: appends new rows to ``path``; the sink's own commit log
       makes each row appear exactly once across restarts.
-    * ``"memory"``: keeps the result in the driver as table ``name``; only
-      for small results and interactive use.
     """
     spark = df.sparkSession
     location = checkpoint or fresh_folder(spark, f"stream-{name}")
     writer = (df.writeStream.queryName(name).outputMode(mode)
               .option("checkpointLocation", location)
               .trigger(availableNow=True))
-    if sink == "memory":
-        query = writer.format("memory").start()
-    elif sink == "table":
-        def replace(batch: DataFrame, _batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(path)
-        query = writer.foreachBatch(replace).start()
+    if sink == "table":
+        def save(batch: DataFrame, batch_id: int) -> None:
+            result = finish(batch) if finish else batch
+            result.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        query = writer.foreachBatch(save).start()
     else:
         query = writer.format(sink).option("path", path).start()
     query.awaitTermination()
@@ -100,8 +103,11 @@ def run_until_caught_up(df: DataFrame, name: str, checkpoint: str | None = None,
         raise RuntimeError(str(query.exception()))
 
 
-def memory_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.table(name)
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete result that a ``"table"`` sink wrote under ``path``."""
+    results = spark.read.parquet(path)
+    newest = results.agg(F.max("batch_id")).first()[0]
+    return results.filter(F.col("batch_id") == F.lit(newest)).drop("batch_id")
 
 
 def run_closed_window_ranking(lines: DataFrame, name: str, path: str,

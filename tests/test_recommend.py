@@ -4,6 +4,8 @@ import math
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from quarry.operators import recommend
 
 
@@ -34,24 +36,24 @@ def _brute_force(rows, k, neighbours, min_pairs):
         d = math.sqrt(xx) * math.sqrt(yy)
         score = xy / d if d else 0.0
         if score > 0 and n > min_pairs:
-            neigh[a].append((score, n, b))
-            neigh[b].append((score, n, a))
-    top = {i: sorted(c, key=lambda t: (-t[0], -t[1], t[2]))[:neighbours] for i, c in neigh.items()}
-    votes = defaultdict(lambda: [0.0, 0.0, 0])
+            weight = round(score * n / (n + recommend.SHRINKAGE), 9)
+            neigh[a].append((weight, b))
+            neigh[b].append((weight, a))
+    top = {i: sorted(c, key=lambda t: (-t[0], t[1]))[:neighbours] for i, c in neigh.items()}
+    votes = defaultdict(lambda: [0.0, 0])
     for (u, i), r in seen.items():
-        for score, _, j in top.get(i, []):
+        for weight, j in top.get(i, []):
             if (u, j) not in seen:
                 v = votes[(u, j)]
-                v[0] += score * r
-                v[1] += score
-                v[2] += 1
+                v[0] += weight * r
+                v[1] += 1
     per_user = defaultdict(list)
-    for (u, j), (num, den, sup) in votes.items():
-        per_user[u].append((num / den, sup, j))
+    for (u, j), (total, sup) in votes.items():
+        per_user[u].append((round(total, 6), sup, j))
     out = {}
     for u, c in per_user.items():
         for rank, (p, sup, j) in enumerate(sorted(c, key=lambda t: (-t[0], -t[1], t[2]))[:k], 1):
-            out[(u, j)] = (round(p, 9), sup, rank)
+            out[(u, j)] = (p, sup, rank)
     return out
 
 
@@ -65,7 +67,42 @@ def test_recommendations_match_brute_force(spark):
     rows += rows[:10] + [(1, 3, None, 50), (2, 4, 5, 999), (2, 4, 1, 5)]
     ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating int, rated_at long")
     pairs = recommend.pair_similarity(ratings)
-    got = {(r.user_id, r.cand): (round(r.predicted, 9), r.support, r.rank)
+    got = {(r.user_id, r.cand): (r.predicted, r.support, r.rank)
            for r in recommend.recommend_for_users(ratings, pairs, k=5, neighbours=4).collect()}
     expected = _brute_force(rows, 5, 4, 2)
     assert expected and got == expected
+
+
+def test_liked_holdout_movies_are_found_as_often_as_by_popularity(spark, sf_dir):
+    ratings = spark.read.parquet(f"{sf_dir}/movie_ratings.parquet").filter("rating is not null")
+    held = F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(5)) == 0
+    base, liked = ratings.filter(~held), ratings.filter(held & (F.col("rating") >= 4))
+    liked = liked.select("user_id", F.col("movie_id").alias("cand")).distinct()
+    found = recommend.recommend_for_users(base, recommend.pair_similarity(base))
+    hits = found.join(liked, ["user_id", "cand"]).count()
+
+    top = [r["movie_id"] for r in base.groupBy("movie_id").count().orderBy(
+        F.desc("count"), "movie_id").limit(200).collect()]
+    seen, wanted = defaultdict(set), defaultdict(set)
+    for u, m in base.select("user_id", "movie_id").collect():
+        seen[u].add(m)
+    for u, m in liked.collect():
+        wanted[u].add(m)
+    popular = sum(len(wanted[u] & set([m for m in top if m not in seen[u]][:10])) for u in seen)
+    assert hits >= 0.95 * popular > 0
+
+
+def test_heavy_user_pairs_are_spread(spark, monkeypatch):
+    """One user with many items: pairs are complete and no key holds most of them."""
+    monkeypatch.setattr(recommend, "BLOCK_ITEMS", 50)
+    rows = spark.range(400).selectExpr("1L as user_id", "id as item", "1 as c", "2 as s", "4 as q")
+    pairs = recommend.user_item_pairs(rows)
+    assert pairs.count() == 400 * 399 // 2
+    largest = pairs.groupBy("a.block", "b.block").count().agg(F.max("count")).first()[0]
+    assert largest < 0.1 * 400 * 399 / 2
+
+
+def test_latest_rating_of_any_value(spark):
+    rows = [(1, 1, -2.5, 5), (1, 1, 4.5, 5), (1, 1, 9000.0, 4), (1, 2, -3.0, 1), (1, 2, -1.5, 1)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, rated_at long")
+    assert {(r["item"], r["rating"]) for r in recommend.latest_ratings(ratings).collect()} == {(1, 4.5), (2, -1.5)}

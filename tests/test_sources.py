@@ -119,3 +119,11 @@ def test_command_line_arguments():
                           "--min-score", "0.5", "--show", "5"])
     assert args.job == "movies.similar_movies" and args.show == 5
     assert params == {"item": 50, "min_score": 0.5}
+
+
+def test_header_row_names_the_people_columns(spark, sf_dir, scratch):
+    path = os.path.join(scratch, "people-with-header")
+    (spark.read.parquet(f"{sf_dir}/friend_profiles.parquet")
+     .select("num_friends", "name", "age", "person_id").write.csv(path, header=True))
+    want = people.friends_by_age_rounded(spark, sf_dir).collect()
+    assert people.friends_by_age_rounded(spark, sf_dir, people_csv=path).collect() == want

@@ -25,4 +25,4 @@ def test_text_log_stream_counts_survive_a_restart(spark, sf_dir, scratch, duck):
         stream = sources.log_text_stream(spark, incoming + "/*")
         queries.run_until_caught_up(queries.status_counts(stream), "text_status_counts",
                                     checkpoint, mode="complete", sink="table", path=out)
-    check_against_sql(spark.read.parquet(out), duck, STATUS_COUNTS_SQL)
+    check_against_sql(queries.read_latest(spark, out), duck, STATUS_COUNTS_SQL)
