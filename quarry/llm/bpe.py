@@ -3,7 +3,7 @@
 A single space between two other characters always starts a new token, so a
 text is encoded word by word.  The corpus' most frequent words are compiled,
 with their token ids, into a memory-mapped automaton (``lexicon``); words that it
-lacks are merged exactly by the tokenizer itself.  Each task keeps a bounded
+lacks are merged exactly, pair by pair in the order of the vocabulary.  Each task keeps a bounded
 cache of the words it met.
 
 NULL texts count as empty and have no ids.  A special token written out in a
@@ -16,13 +16,14 @@ import json
 import re
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from quarry.llm.lexicon import Lexicon, build
 from quarry.llm.storage import open_folder
@@ -33,15 +34,46 @@ WORD_BREAK = r"(?<=\S) (?=\S)"
 LEXICON_WORDS = 10_000
 TRACKED_WORDS = 200_000
 # Bounds of a task's memory: words cached, characters encoded at a time.
-CACHED_WORDS = 300_000
-GROUP_CHARS = 2_000_000
+CACHED_WORDS = 150_000
+GROUP_CHARS = 1_000_000
+# How byte-level BPE cuts a text before merging.
+PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def load_tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+def special_tokens(definition: str) -> dict[str, int]:
+    return {t["content"]: t["id"] for t in json.loads(definition)["added_tokens"]}
+
+
+@lru_cache(maxsize=2)
+def token_bytes(definition: str) -> list[bytes]:
+    """The bytes of every token id.
+
+    Byte-level vocabularies write a byte as itself where it is printable and as
+    the next free character from U+0100 on where it is not.
+    """
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
+    special = {i: t.encode() for t, i in special_tokens(definition).items()}
+    table = {i: bytes(byte_of[c] for c in t)
+             for t, i in json.loads(definition)["model"]["vocab"].items()
+             if i not in special} | special
+    return [table.get(i, b"") for i in range(max(table) + 1)]
+
+
+@lru_cache(maxsize=2)
+def merger(definition: str) -> tiktoken.Encoding:
+    """Merges by the same vocabulary; kept by the worker process for its next tasks."""
+    special = special_tokens(definition)
+    ranks = {b: i for i, b in enumerate(token_bytes(definition)) if i not in special.values()}
+    return tiktoken.Encoding("byte-level", pat_str=PIECES, mergeable_ranks=ranks,
+                             special_tokens=special)
+
+
+def decoded(ids: bytes, table: list[bytes]) -> str:
+    """The text of little-endian 32-bit ``ids``."""
+    return b"".join(map(table.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode(
+        "utf-8", "replace")
 
 
 def frequent_words(docs: DataFrame, text: str = "text") -> list[str]:
@@ -54,10 +86,8 @@ def frequent_words(docs: DataFrame, text: str = "text") -> list[str]:
 
 def compile_lexicon(spark: SparkSession, words: list[str], definition: str) -> str:
     """Write the automaton of ``words`` to the shared folder and send it to all executors."""
-    tokenizer = load_tokenizer(definition)
-    spaced = sorted({" " + w for w in words})
-    encoded = tokenizer.encode_batch(spaced, add_special_tokens=False)
-    data = build({w.encode(): e.ids for w, e in zip(spaced, encoded)})
+    merge = merger(definition)
+    data = build({f" {w}".encode(): merge.encode(f" {w}", allowed_special="all") for w in words})
     name = f"lexicon-{uuid.uuid4().hex}.npy"
     folder = fresh_folder(spark, "lexicon")
     store, path = open_folder(folder)
@@ -72,12 +102,11 @@ class Encoder:
     """Encodes texts to little-endian 32-bit ids."""
 
     def __init__(self, definition: str, lexicon: Lexicon):
-        self.tokenizer, self.lexicon = load_tokenizer(definition), lexicon
+        self.merger, self.lexicon = merger(definition), lexicon
         self.known: dict[str, bytes] = {}
 
-    def _merge(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+    def _merge(self, text: str) -> bytes:
+        return np.array(self.merger.encode(text, allowed_special="all"), "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [re.split(WORD_BREAK, t) for t in texts]
@@ -85,14 +114,11 @@ class Encoder:
         if new:
             spaced = [" " + w for w in new]
             places = self.lexicon.find([w.encode("utf-8", "surrogatepass") for w in spaced])
-            unseen = np.flatnonzero(places < 0).tolist()
-            for i in np.flatnonzero(places >= 0).tolist():
-                self.known[new[i]] = self.lexicon.ids_at(int(places[i])).astype("<u4").tobytes()
-            for i, ids in zip(unseen, self._merge([spaced[i] for i in unseen])):
-                self.known[new[i]] = ids
+            for word, text, place in zip(new, spaced, places.tolist()):
+                self.known[word] = (self._merge(text) if place < 0 else
+                                    self.lexicon.ids_at(place).astype("<u4").tobytes())
         get = self.known.__getitem__
-        out = [first + b"".join(map(get, s[1:]))
-               for first, s in zip(self._merge([s[0] for s in split]), split)]
+        out = [self._merge(s[0]) + b"".join(map(get, s[1:])) for s in split]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         return out
@@ -111,54 +137,45 @@ def _groups(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
         yield start, group
 
 
-def _encode_rows(docs: DataFrame, key: str, text: str, definition: str, counts: bool) -> DataFrame:
+def _encode_rows(docs: DataFrame, key: str, text: str, definition: str,
+                 columns: dict[str, str]) -> DataFrame:
+    """``key`` and those of n_tokens, ids and decoded that ``columns`` gives with their types."""
     name = compile_lexicon(docs.sparkSession, frequent_words(docs, text), definition)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value, Lexicon(np.load(SparkFiles.get(name), mmap_mode="r")))
+        table = token_bytes(shared.value)
+        make = {"n_tokens": lambda ids: pa.array([len(i) // 4 for i in ids], pa.int64()),
+                "ids": lambda ids: pa.array(ids, pa.binary()),
+                "decoded": lambda ids: pa.array([decoded(i, table) for i in ids], pa.string())}
         for batch in batches:
-            for start, texts in _groups(batch.column(1)):
+            for start, texts in _groups(batch.column(0)):
                 ids = encoder.encode(texts)
-                made = pa.array([len(i) // 4 for i in ids], pa.int64()) if counts \
-                    else pa.array(ids, pa.binary())
-                yield pa.record_batch([batch.column(0).slice(start, len(texts)), made],
-                                      names=["id", "made"])
+                yield pa.record_batch([batch.column(1).slice(start, len(texts)),
+                                       *(make[c](ids) for c in columns)], names=["_key", *columns])
 
     kind = docs.schema[key].dataType.simpleString()
-    out = docs.select(F.col(key).alias("id"), F.col(text)).mapInArrow(
-        run, f"id {kind}, made {'bigint' if counts else 'binary'}")
-    return out.select(F.col("id").alias(key), F.col("made").alias("n_tokens" if counts else "ids"))
+    fields = ", ".join([f"_key {kind}", *(f"{c} {t}" for c, t in columns.items())])
+    return (docs.select(F.col(text), F.col(key).alias("_key")).mapInArrow(run, fields)
+            .withColumnRenamed("_key", key))
 
 
-def encode(docs: DataFrame, definition: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def encode(docs: DataFrame, definition: str, key: str = "doc_id", text: str = "text",
+           with_decoded: bool = False) -> DataFrame:
     """(key, ids): the token ids of every text as little-endian unsigned 32-bit integers.
 
-    ``definition`` is the JSON text of a byte-level BPE tokenizer.
+    ``definition`` is the JSON text of a byte-level BPE tokenizer.  ``with_decoded``
+    adds ``decoded``, the text decoded from the ids in the same pass.
     """
-    return _encode_rows(docs, key, text, definition, counts=False)
+    columns = {"ids": "binary"} | ({"decoded": "string"} if with_decoded else {})
+    return _encode_rows(docs, key, text, definition, columns)
 
 
 def token_counts(docs: DataFrame, definition: str, key: str = "doc_id",
                  text: str = "text") -> DataFrame:
     """(key, n_tokens) of every text."""
-    return _encode_rows(docs, key, text, definition, counts=True)
-
-
-def token_bytes(definition: str) -> list[bytes]:
-    """The bytes of every token id.
-
-    Byte-level vocabularies write a byte as itself where it is printable and as
-    the next free character from U+0100 on where it is not.
-    """
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    byte_of = {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
-    spec = json.loads(definition)
-    special = {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
-    table = {i: bytes(byte_of[c] for c in t) for t, i in spec["model"]["vocab"].items()
-             if i not in special} | special
-    return [table.get(i, b"") for i in range(max(table) + 1)]
+    return _encode_rows(docs, key, text, definition, {"n_tokens": "bigint"})
 
 
 def decode(encoded: DataFrame, definition: str, ids: str = "ids", name: str = "decoded") -> DataFrame:
@@ -166,11 +183,10 @@ def decode(encoded: DataFrame, definition: str, ids: str = "ids", name: str = "d
     shared = encoded.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        get = token_bytes(shared.value).__getitem__
+        table = token_bytes(shared.value)
         for batch in batches:
             at = batch.schema.get_field_index(ids)
-            texts = [b"".join(map(get, np.frombuffer(i.as_py() or b"", "<u4").tolist()))
-                     .decode("utf-8", "replace") for i in batch.column(at)]
+            texts = [decoded(i.as_py() or b"", table) for i in batch.column(at)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              names=[*batch.schema.names, name])
 

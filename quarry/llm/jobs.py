@@ -93,8 +93,8 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every document's ids and of the text decoded from them."""
     definition = tokenizer_definition()
-    encoded = bpe.encode(_table(spark, folder, "documents"), definition)
-    return bpe.decode(encoded, definition).select(
+    encoded = bpe.encode(_table(spark, folder, "documents"), definition, with_decoded=True)
+    return encoded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -1,6 +1,7 @@
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from quarry.llm import bpe, jobs, lengths, lexicon
 from tests.llm.rows import documents, odd_documents
@@ -8,15 +9,17 @@ from tests.llm.rows import documents, odd_documents
 
 def test_ids_and_text_match_the_tokenizer(spark, sf_dir):
     definition = jobs.tokenizer_definition()
-    tokenizer = bpe.load_tokenizer(definition)
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
     for docs in (odd_documents(spark), documents(spark, sf_dir)):
-        encoded = bpe.decode(bpe.encode(docs, definition), definition)
+        encoded = bpe.decode(bpe.encode(docs, definition, with_decoded=True), definition, name="again")
         rows = encoded.join(docs.select("doc_id", "text"), "doc_id").collect()
         assert len(rows) == docs.count()
         for row in rows:
             want = tokenizer.encode(row["text"] or "", add_special_tokens=False).ids
             assert np.frombuffer(row["ids"], "<u4").tolist() == want
-            assert row["decoded"] == tokenizer.decode(want, skip_special_tokens=False)
+            assert row["decoded"] == row["again"] == tokenizer.decode(want, skip_special_tokens=False)
 
 
 @given(st.dictionaries(st.binary(min_size=1, max_size=6), st.lists(st.integers(0, 9), max_size=3)),
