@@ -40,7 +40,7 @@ def length_histogram(counts: DataFrame, length: str = "n_tokens") -> DataFrame:
               .select("_block", F.sum("d").over(whole).alias("_documents"),
                       F.sum("t").over(whole).alias("_tokens"),
                       F.coalesce(F.sum("d").over(longer), zero).alias("_d"),
-                      F.coalesce(F.sum("t").over(longer), zero).alias("_t")))
+                      F.coalesce(F.sum("t").over(longer), zero).alias("_t")).checkpoint())
     within = (Window.partitionBy("_block").orderBy(F.desc("length"))
               .rowsBetween(Window.unboundedPreceding, -1))
     return (by_length.join(blocks, "_block")
