@@ -191,3 +191,39 @@ def connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
             .join(pointers, vertices["id"] == pointers["u"], "left")
             .select("id", F.least(F.col("id"), F.coalesce("m", F.col("id")))
                     .alias("component_id")))
+
+
+def pagerank(edges: DataFrame, vertices: DataFrame, damping: float = 0.85,
+             tolerance: float = 5e-5, max_rounds: int = 200) -> DataFrame:
+    """``(id, rank)`` of every vertex; the ranks sum to 1.
+
+    Links to the vertex itself and repeated links don't count.  Vertices without
+    links give their rank to all vertices alike.  Rounds go on until no rank
+    moves by more than ``tolerance`` of its value; each round's ranks are
+    checkpointed.
+    """
+    checkpoint_root(edges.sparkSession)
+    links = _links(edges.filter(F.col("src") != F.col("dst")))
+    out = links.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out"))
+    known = vertices.select("id").distinct().join(out, "id", "left").checkpoint()
+    size = known.count()
+    ranks = known.select("id", "out", F.lit(1.0 / max(size, 1)).alias("rank"), F.lit(1.0).alias("moved"))
+    parts = F.explode(F.sequence(F.lit(0), F.lit(LINK_PARTS - 1))).alias("part")
+    for _ in range(max_rounds):
+        state = ranks.agg(F.sum(F.when(F.col("out").isNull(), F.col("rank"))).alias("loose"),
+                          F.max("moved").alias("moved")).first()
+        if state.moved is None or state.moved <= tolerance:
+            break
+        shared = (1 - damping + damping * (state.loose or 0.0)) / size
+        giving = ranks.filter(F.col("out").isNotNull()).select(
+            F.col("id").alias("src"), (F.col("rank") / F.col("out")).alias("gain"), parts)
+        gains = giving.join(links, ["src", "part"]).select(F.col("dst").alias("id"), "gain")
+        summed = (gains.unionByName(ranks.select("id", "out", F.col("rank").alias("before")), True)
+                  .groupBy("id").agg(F.sum("gain").alias("gain"), F.max("out").alias("out"),
+                                     F.max("before").alias("before")))
+        rank = F.lit(shared) + damping * F.coalesce("gain", F.lit(0.0))
+        ranks = (summed.withColumn("rank", rank)
+                 .select("id", "out", "rank",
+                         (F.abs(F.col("rank") - F.col("before")) / F.col("rank")).alias("moved"))
+                 .checkpoint())
+    return ranks.select("id", "rank")

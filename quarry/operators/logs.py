@@ -6,7 +6,7 @@ whole-stage codegen and applies unchanged to a static table or a stream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.logs import event_time, parsed_log_columns
@@ -78,3 +78,30 @@ def size_quantiles(parsed: DataFrame, accuracy: int = 10000) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("sizes_counted"), q.alias("__q"))
             .select("endpoint", "sizes_counted", F.col("__q")[0].alias("p50"),
                     F.col("__q")[1].alias("p95")))
+
+
+def visits(timed: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each host's requests grouped into visits that end after ``gap_minutes`` without one.
+
+    Requests of one host within the same slot of ``gap_minutes`` always belong
+    together, so they are first merged by an aggregate.  The window that finds
+    the gaps then sees one row per slot, however busy the host is.  Requests
+    whose time cannot be read form a visit of their own.
+    """
+    gap = gap_minutes * 60
+    place = F.struct("event_time", "line_id", "endpoint")
+    slots = (timed.groupBy("host", F.floor(F.unix_seconds("event_time") / gap).alias("slot"))
+             .agg(F.min(place).alias("first"), F.max(place).alias("last"),
+                  F.count(F.lit(1)).alias("requests")))
+    in_order = Window.partitionBy("host").orderBy("slot")
+    idle = (F.unix_seconds("first.event_time")
+            - F.unix_seconds(F.lag("last.event_time").over(in_order)))
+    numbered = (slots.withColumn("starts", F.coalesce(idle > gap, F.lit(True)).cast("int"))
+                .withColumn("visit", F.sum("starts").over(in_order)))
+    merged = numbered.groupBy("host", "visit").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"),
+        F.sum("requests").alias("requests"))
+    return merged.select("host", F.col("first.event_time").alias("session_start"),
+                         F.col("last.event_time").alias("session_end"), "requests",
+                         F.col("first.endpoint").alias("first_endpoint"),
+                         F.col("last.endpoint").alias("last_endpoint"))

@@ -78,3 +78,23 @@ def extreme_temperature_f(df: DataFrame, key: str, value: str, measure_col: str,
     """
     raw = extreme_reading(df, key, value, measure_col, measure, match, how, "__raw")
     return raw.select(key, tenths_c_to_f("__raw").alias(name))
+
+
+def monthly_climate(readings: DataFrame) -> DataFrame:
+    """Means of the daily low and high, rainfall and frost days per station and month.
+
+    Repeated readings of a day count once: the lowest TMIN, the highest TMAX and
+    the highest PRCP.  A measure without readings gives NULL, and no frost days.
+    """
+    value, measure = F.col("value"), F.col("measure")
+    days = (readings.filter(value.isNotNull() & measure.isin("TMIN", "TMAX", "PRCP"))
+            .groupBy("station_id", "obs_date")
+            .agg(F.min(F.when(measure == "TMIN", value)).alias("low"),
+                 F.max(F.when(measure == "TMAX", value)).alias("high"),
+                 F.max(F.when(measure == "PRCP", value)).alias("rain")))
+    month = F.floor(F.col("obs_date") / 100).cast("int").alias("month")
+    return days.groupBy("station_id", month).agg(
+        (F.avg("low") * 0.1 * 1.8 + 32).alias("mean_low_f"),
+        (F.avg("high") * 0.1 * 1.8 + 32).alias("mean_high_f"),
+        (F.sum("rain") * 0.1).alias("rain_mm"),
+        F.count_if(F.col("low") < 0).alias("frost_days"))

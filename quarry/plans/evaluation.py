@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import splits
+from quarry.operators import prediction, splits
 from quarry.operators.evaluation import item_cf_errors_by_fold
 from quarry.session import fresh_folder
 from quarry.sources.tables import read_table
@@ -185,3 +185,12 @@ FROM pr)""")
 
 
 KFOLD_ITEM_CF_RMSE_SQL = _kfold_cf_sql()
+
+
+def predicted_ratings(spark: SparkSession, folder: str, start: int = 11, stop: int = 20,
+                      model_dir: str | None = None) -> DataFrame:
+    """Predictions for every held-out rating by a model of the others, saved in ``model_dir``."""
+    path = model_dir or fresh_folder(spark, "rating-model")
+    labelled = splits.holdout_split(_ratings(spark, folder), start, stop).checkpoint()
+    prediction.fit(labelled.filter("split = 'base'"), path)
+    return prediction.predict(labelled.filter("split = 'test'").select(*COLUMNS), path)

@@ -246,3 +246,12 @@ reach(id, other) AS (
   SELECT reach.id, und.b FROM reach JOIN und ON und.a = reach.other)
 SELECT id, min(other) AS component_id FROM reach GROUP BY id
 """
+
+
+def hero_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance of every vertex by that of the vertices linking to it, with its name."""
+    lines = _lines(spark, folder)
+    ids = graph.parse_adjacency_lines(lines).select(
+        F.explode(F.concat(F.array("src"), "neighbors")).alias("id")).filter("id IS NOT NULL")
+    ranks = graph.pagerank(graph.edge_tokens(lines), ids)
+    return ranks.join(_names(spark, folder), "id", "left").select("id", "name", "rank")

@@ -75,6 +75,13 @@ def approx_content_size_quantiles(spark: SparkSession, folder: str) -> DataFrame
     return logs.size_quantiles(logs.parse_access_log(_lines(spark, folder), keep=()))
 
 
+def visitor_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
+    """Visits of every host: start, end, requests, first and last endpoint."""
+    parsed = logs.parse_access_log(_lines(spark, folder))
+    known = parsed.filter(logs.valid_line() & (F.col("host") != ""))
+    return logs.visits(logs.with_event_time(known), gap_minutes)
+
+
 _PARSE = r"""
 parsed AS (
   SELECT line_id, file_name, value,
@@ -103,6 +110,19 @@ SELECT line_id, file_name, host, event_time, method, endpoint, protocol, status,
 FROM timed WHERE method <> '' AND endpoint <> '' AND status IS NOT NULL
 """
 
+VISITOR_SESSIONS_SQL = f"""
+WITH v AS ({ACCESS_LOG_QUARANTINE_SQL}),
+g AS (
+  SELECT *, coalesce(event_time - lag(event_time) OVER w > INTERVAL 30 MINUTE, true) AS starts
+  FROM v WHERE host <> '' WINDOW w AS (PARTITION BY host ORDER BY event_time, line_id)),
+s AS (SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY host ORDER BY event_time, line_id) AS visit
+      FROM g)
+SELECT host, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS requests,
+       first(endpoint ORDER BY event_time, line_id) AS first_endpoint,
+       last(endpoint ORDER BY event_time, line_id) AS last_endpoint
+FROM s GROUP BY host, visit
+"""
+
 ENDPOINT_WINDOW_COUNTS_SQL = f"""
 WITH {_TIMED},
 w AS (

@@ -109,7 +109,7 @@ FROM s
 
 
 def similar_movies(spark: SparkSession, folder: str, item: int = 7,
-                   min_score: float = 0.97, min_pairs: int = 50, k: int = 10) -> DataFrame:
+                   min_score: float = 0.97, min_pairs: float = 50, k: int = 10) -> DataFrame:
     """Top ``k`` movies most similar to ``item`` above strict thresholds, with titles."""
     best = recommend.similar_items(_ratings(spark, folder), item, min_score, min_pairs, k)
     best = best.withColumnRenamed("item", "movie_id")
@@ -117,7 +117,14 @@ def similar_movies(spark: SparkSession, folder: str, item: int = 7,
         "movie_id", "title", "score", "num_pairs", "position")
 
 
-def _similar_sql(item: int = 7, min_score: float = 0.97, min_pairs: int = 50, k: int = 10,
+def similar_movies_small(spark: SparkSession, folder: str, item: int = 7,
+                         min_score: float = 0.97, k: int = 10) -> DataFrame:
+    """``similar_movies`` with a support threshold of one co-rater per 2,000 rating rows."""
+    rows = _ratings(spark, folder).count()
+    return similar_movies(spark, folder, item, min_score, rows / 2000, k)
+
+
+def _similar_sql(item: int = 7, min_score: float = 0.97, min_pairs: int | str = 50, k: int = 10,
                  title: str = "t.title") -> str:
     return f"""
 WITH s AS ({MOVIE_PAIR_SIMILARITY_SQL}),
@@ -134,6 +141,8 @@ FROM b LEFT JOIN movie_titles t USING (movie_id) WHERE b.position <= {k}
 
 
 SIMILAR_MOVIES_SQL = _similar_sql()
+SIMILAR_MOVIES_SMALL_SQL = _similar_sql(
+    min_pairs="(SELECT count(*) / 2000 FROM movie_ratings)")
 
 
 def similar_movies_export(spark: SparkSession, folder: str, item: int = 7,

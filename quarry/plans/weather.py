@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import tenths_c_to_f
 from quarry.operators.ordering import with_position
-from quarry.operators.tabular import extreme_reading, extreme_temperature_f
+from quarry.operators.tabular import extreme_reading, extreme_temperature_f, monthly_climate
 from quarry.sources.tables import read_table
 
 TABLE = "weather_readings"
@@ -114,3 +114,22 @@ hi AS (
 SELECT lo.station_id, min_f, max_f, round(CAST(max_f AS DECIMAL(18,2)) - CAST(min_f AS DECIMAL(18,2)), 2)::DOUBLE AS span_f
 FROM lo JOIN hi USING (station_id)
 """
+
+
+def station_monthly_climate(spark: SparkSession, folder: str) -> DataFrame:
+    """Average daily low and high, rainfall and days with frost per station and month."""
+    return monthly_climate(read_table(spark, folder, TABLE)
+                           .select("station_id", "obs_date", "measure", "value"))
+
+
+STATION_MONTHLY_CLIMATE_SQL = """
+WITH d AS (
+  SELECT station_id, obs_date, min(value) FILTER (measure = 'TMIN') AS low,
+         max(value) FILTER (measure = 'TMAX') AS high, max(value) FILTER (measure = 'PRCP') AS rain
+  FROM weather_readings WHERE value IS NOT NULL AND measure IN ('TMIN', 'TMAX', 'PRCP')
+  GROUP BY station_id, obs_date)
+SELECT station_id, CAST(obs_date // 100 AS INTEGER) AS month,
+       avg(low) * 0.1 * 1.8 + 32 AS mean_low_f, avg(high) * 0.1 * 1.8 + 32 AS mean_high_f,
+       CAST(sum(rain) AS DOUBLE) * 0.1 AS rain_mm, count(*) FILTER (low < 0) AS frost_days
+FROM d GROUP BY station_id, obs_date // 100
+"""

@@ -7,6 +7,7 @@ of failing the job, and nothing is inferred unless asked for.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions import strip_non_ascii, strip_replacement_char
@@ -26,9 +27,14 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def read_csv_with_header(spark: SparkSession, path: str,
-                         infer_types: bool = True) -> DataFrame:
-    """CSV whose first line names the columns; types inferred from the values."""
-    return spark.read.csv(path, header=True, inferSchema=infer_types)
+                         infer_types: bool = True, multiline: bool = False) -> DataFrame:
+    """CSV whose first line names the columns; types inferred from the values.
+
+    Quotes inside quoted values are doubled.  Set ``multiline`` if values may
+    hold line breaks; each file is then read by one task.
+    """
+    return spark.read.csv(path, header=True, inferSchema=infer_types, multiLine=multiline,
+                          escape='"')
 
 
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -77,3 +83,14 @@ def read_lossy_names(spark: SparkSession, path: str, sep: str = "|",
         else strip_replacement_char(title_col)
     return names.withColumn(title_col, clean)
 
+
+def read_full_catalog(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
+    """Id, title, release date and genres (a JSON array) of UTF-8 catalogue files.
+
+    Bytes of a title that are not UTF-8 are dropped.  Fields may be quoted, with
+    inner quotes doubled, and may hold line breaks, so one task reads a file.
+    """
+    rows = (spark.read.schema("movie_id bigint, title string, release_date string, genres string")
+            .csv(path, sep=sep, encoding="UTF-8", escape='"', multiLine=True))
+    return (rows.withColumn("title", F.nullif(strip_replacement_char("title"), F.lit("")))
+            .withColumn("genres", F.from_json("genres", "array<string>")))

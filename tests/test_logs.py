@@ -12,6 +12,7 @@ CASES = [
     (logs.access_log_quarantine, logs.ACCESS_LOG_QUARANTINE_SQL),
     (logs.endpoint_window_counts, logs.ENDPOINT_WINDOW_COUNTS_SQL),
     (logs.top_endpoints_per_window, logs.TOP_ENDPOINTS_PER_WINDOW_SQL),
+    (logs.visitor_sessions, logs.VISITOR_SESSIONS_SQL),
 ]
 
 

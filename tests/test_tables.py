@@ -6,6 +6,7 @@ from quarry.plans import people, purchases, weather
 from tests.oracle import check_against_sql
 
 CASES = [
+    (weather.station_monthly_climate, weather.STATION_MONTHLY_CLIMATE_SQL),
     (people.friends_by_age_ceiling, people.FRIENDS_BY_AGE_CEILING_SQL),
     (people.friends_by_age_rounded, people.FRIENDS_BY_AGE_ROUNDED_SQL),
     (people.teenagers_sql, people.TEENAGERS_SQL),
