@@ -30,9 +30,9 @@ from quarry.llm.storage import open_folder
 from quarry.session import fresh_folder
 
 WORD_BREAK = r"(?<=\S) (?=\S)"
-# Frequent words in the automaton, and counters kept while looking for them.
+# Frequent words in the automaton, and the longest of them in characters.
 LEXICON_WORDS = 10_000
-TRACKED_WORDS = 200_000
+LONGEST_WORD = 64
 # Bounds of a task's memory: words cached, characters encoded at a time.
 CACHED_WORDS = 150_000
 GROUP_CHARS = 1_000_000
@@ -77,11 +77,15 @@ def decoded(ids: bytes, table: list[bytes]) -> str:
 
 
 def frequent_words(docs: DataFrame, text: str = "text") -> list[str]:
-    """The most frequent words of the corpus, by a frequent-items sketch over all rows."""
+    """The ``LEXICON_WORDS`` most frequent words of the corpus, the first by name on a tie.
+
+    Words over ``LONGEST_WORD`` characters are left out, as they rarely repeat.
+    """
     words = docs.select(F.explode(F.slice(
         F.split(text, WORD_BREAK), F.lit(2), F.lit(2**31 - 1))).alias("word"))
-    top = words.agg(F.expr(f"approx_top_k(word, {LEXICON_WORDS}, {TRACKED_WORDS})").alias("t"))
-    return [row["item"] for row in top.select(F.inline("t")).collect()]
+    counts = words.filter(F.length("word") <= LONGEST_WORD).groupBy("word").count()
+    top = counts.orderBy(F.desc("count"), "word").limit(LEXICON_WORDS)
+    return [row["word"] for row in top.collect()]
 
 
 def compile_lexicon(spark: SparkSession, words: list[str], definition: str) -> str:
