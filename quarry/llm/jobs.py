@@ -33,7 +33,9 @@ def tokenizer_definition(path: str | None = None) -> str:
 def mixed_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its sampling probability and whether the mixed sample holds it."""
     docs = _table(spark, folder, "documents").select("doc_id", "text", "lang", "source")
-    return mixing.with_sampling(docs, MIX).select(
+    # The texts are read once; the table of categories is small.
+    tagged = mixing.with_categories(docs).drop("text", "lang", "source").checkpoint()
+    return mixing.sampled(tagged, MIX).select(
         "doc_id", *[F.col(f"_{c}").alias(c) for c in (*mixing.MARGINS, "tokens", "probability",
                                                       "sampled")])
 

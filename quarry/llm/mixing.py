@@ -90,11 +90,10 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     return fitted.withColumn("share", F.col("share") / F.sum("share").over(whole))
 
 
-def sample_rates(docs: DataFrame, powers: dict[str, float], text: str = "text") -> DataFrame:
-    """(source, lang, topic, tokens, share, probability) of every cell."""
-    checkpoint_root(docs.sparkSession)
-    cells = (with_categories(docs, text)
-             .groupBy(*[F.col(f"_{m}").alias(m) for m in MARGINS])
+def sample_rates(tagged: DataFrame, powers: dict[str, float]) -> DataFrame:
+    """(source, lang, topic, tokens, share, probability) of every cell of ``with_categories``."""
+    checkpoint_root(tagged.sparkSession)
+    cells = (tagged.groupBy(*[F.col(f"_{m}").alias(m) for m in MARGINS])
              .agg(F.sum("_tokens").alias("tokens")).checkpoint())
     fitted = rake(cells, {m: tempered_targets(cells, m, p) for m, p in powers.items()})
     whole = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -108,8 +107,14 @@ def sample_rates(docs: DataFrame, powers: dict[str, float], text: str = "text")
 def with_sampling(docs: DataFrame, powers: dict[str, float], seed: int = 0, key: str = "doc_id",
                   text: str = "text") -> DataFrame:
     """``docs`` with ``_source``, ``_lang``, ``_topic``, ``_tokens``, ``_probability``, ``_sampled``."""
-    rates = sample_rates(docs, powers, text).select(
+    return sampled(with_categories(docs, text), powers, seed, key)
+
+
+def sampled(tagged: DataFrame, powers: dict[str, float], seed: int = 0,
+            key: str = "doc_id") -> DataFrame:
+    """``_probability`` and ``_sampled`` added to rows that have their categories."""
+    rates = sample_rates(tagged, powers).select(
         *[F.col(m).alias(f"_{m}") for m in MARGINS], F.col("probability").alias("_probability"))
     place = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 53)) / float(1 << 53)
-    return (with_categories(docs, text).join(rates, [f"_{m}" for m in MARGINS])
+    return (tagged.join(rates, [f"_{m}" for m in MARGINS])
             .withColumn("_sampled", place < F.col("_probability")))
