@@ -28,8 +28,10 @@ SKIPPED = -math.log(STATES)
 
 _MARKS = re.escape("".join(LOOKALIKES))
 SPACED = re.compile(r"(?<![^\W_])[^\W_](?:[ .\-_*][^\W_]){3,}(?![^\W_])")
-DISGUISED = re.compile(rf"[{_MARKS}]*[^\W\d_]+(?:[{_MARKS}]+[^\W\d_]+)+|[{_MARKS}]+[^\W\d_]{{2,}}"
-                       r"|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*")
+# Tried only where a run of letters and look-alikes begins.
+DISGUISED = re.compile(rf"(?<![^\W\d_])(?<![{_MARKS}])(?:"
+                       rf"[{_MARKS}]*[^\W\d_]+(?:[{_MARKS}]+[^\W\d_]+)+|[{_MARKS}]+[^\W\d_]{{2,}}"
+                       r"|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*)")
 # Quick tests that a text may hold anything to decode: a look-alike before a
 # letter, a character three times in a row, single characters set apart.
 HINTS = (re.compile(rf"[{_MARKS}][^\W\d_]"), re.compile(r"(.)\1\1"),

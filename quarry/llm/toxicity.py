@@ -53,8 +53,9 @@ def features(text: str) -> set[str]:
 
 def fit(labelled: DataFrame, text: str = "text", label: str = "toxic") -> Model:
     """Learn from rows with a text and a label (1: toxic)."""
-    def passed_on(clean: Counter, toxic: Counter) -> pa.RecordBatch:
+    def passed_on(clean: Counter, toxic: Counter, pairs: np.ndarray) -> pa.RecordBatch:
         names = list(clean.keys() | toxic.keys())
+        de.count_pairs({n[:-1]: clean[n] + toxic[n] for n in names if n.endswith(".")}, pairs)
         return pa.record_batch([pa.array(names, pa.string()),
                                 pa.array([clean[n] for n in names], pa.int64()),
                                 pa.array([toxic[n] for n in names], pa.int64())],
@@ -68,13 +69,15 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic") -> Model:
                 lowered = (body or "").lower()
                 seen[toxic].update(features(lowered))
                 seen[toxic]["#"] += 1
-                de.count_pairs(dict.fromkeys(WORDS.findall(lowered), 1), pairs)
                 if len(seen[0]) + len(seen[1]) > HELD_FEATURES:
-                    yield passed_on(*seen)
+                    yield passed_on(*seen, pairs)
                     seen = (Counter(), Counter())
-        for place in np.flatnonzero(pairs).tolist():
-            seen[0][f"#{place}"] = int(pairs.flat[place])
-        yield passed_on(*seen)
+        yield passed_on(*seen, pairs)
+        places = np.flatnonzero(pairs)
+        yield pa.record_batch([pa.array([f"#{p}" for p in places.tolist()], pa.string()),
+                               pa.array(pairs.flat[places], pa.int64()),
+                               pa.array(np.zeros(len(places), np.int64))],
+                              names=["feature", "clean", "toxic"])
 
     rows = labelled.select(F.col(text), (F.col(label) == 1).cast("int").alias("label")).dropna(
         subset=["label"])
