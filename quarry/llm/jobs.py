@@ -50,8 +50,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a third of the ids is held out from training."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    labels = _table(spark, folder, "labels").filter(~held_out).select("doc_id", "toxic")
-    model = toxicity.fit(docs.join(labels, "doc_id"))
+    labels = toxicity.training_labels(_table(spark, folder, "labels").filter(~held_out))
+    # The labels are bounded in number.
+    model = toxicity.fit(docs.join(F.broadcast(labels), "doc_id", "left"))
     return toxicity.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"))

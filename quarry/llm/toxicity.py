@@ -4,10 +4,11 @@ Texts are first restored (``deobfuscate``), then scored by the three most tellin
 words or word beginnings they hold.  Beginnings let inflected and compound forms
 of an insult count as well; three, because rare words lean to one side by chance.
 
-Training is one distributed pass over the labelled texts: it counts, for every
-word and beginning, the toxic and the clean documents that hold it, and the
-letter pairs for the decoder.  Only those that lean to toxic texts are kept, at
-most ``MOST_FEATURES``.
+Training is one distributed pass over all texts.  Every text teaches the decoder
+its letter pairs.  Labelled texts also count, for every word and beginning, the
+toxic and the clean documents that hold it.  Only those that lean to toxic texts
+are kept, at most ``MOST_FEATURES``.  ``training_labels`` bounds the labelled texts,
+so that their labels can be broadcast and no text is shuffled.
 
 NULL and empty texts hold no evidence and get the lowest score.
 """
@@ -31,6 +32,8 @@ from quarry.llm import deobfuscate as de
 WORDS = re.compile(r"[^\W\d_]+")
 BEGINNINGS = (4, 5)
 MOST_FEATURES = 20_000
+# About as many labelled documents are learnt from.
+MOST_LABELLED = 100_000
 # A feature needs this many toxic documents.
 MIN_TOXIC = 3
 # Log-odds that the summed evidence must exceed for even odds; found on held-out documents.
@@ -45,42 +48,55 @@ class Model(NamedTuple):
     pairs: np.ndarray
 
 
-def features(text: str) -> set[str]:
-    """The words of a lower-cased text, marked by a point, and their beginnings."""
-    words = set(WORDS.findall(text))
+def features(words: set[str]) -> set[str]:
+    """Lower-cased words, marked by a point, and their beginnings."""
     return {f"{w}." for w in words} | {w[:n] for w in words for n in BEGINNINGS if len(w) > n}
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "toxic") -> Model:
-    """Learn from rows with a text and a label (1: toxic)."""
-    def passed_on(clean: Counter, toxic: Counter, pairs: np.ndarray) -> pa.RecordBatch:
+def training_labels(labels: DataFrame, key: str = "doc_id", label: str = "toxic",
+                    most: int = MOST_LABELLED) -> DataFrame:
+    """(key, label) of about ``most`` labelled documents, drawn by a hash of the key.
+
+    Of several labels for one key the largest counts.
+    """
+    single = (labels.dropna(subset=[key, label]).groupBy(key).agg(F.max(label).alias(label)))
+    steps = 1 << 30
+    share = most / max(single.count(), most)
+    return single.filter(F.pmod(F.xxhash64(key), F.lit(steps)) < int(share * steps))
+
+
+def fit(texts: DataFrame, text: str = "text", label: str = "toxic") -> Model:
+    """Learn from texts and their labels (1: toxic; NULL: not labelled)."""
+    def passed_on(clean: Counter, toxic: Counter) -> pa.RecordBatch:
         names = list(clean.keys() | toxic.keys())
-        de.count_pairs({n[:-1]: clean[n] + toxic[n] for n in names if n.endswith(".")}, pairs)
         return pa.record_batch([pa.array(names, pa.string()),
                                 pa.array([clean[n] for n in names], pa.int64()),
                                 pa.array([toxic[n] for n in names], pa.int64())],
                                names=["feature", "clean", "toxic"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = (Counter(), Counter())
+        seen, spelt = (Counter(), Counter()), Counter()
         pairs = np.zeros((de.STATES, de.STATES), np.int64)
         for batch in batches:
             for body, toxic in zip(*(c.to_pylist() for c in batch.columns)):
-                lowered = (body or "").lower()
-                seen[toxic].update(features(lowered))
-                seen[toxic]["#"] += 1
-                if len(seen[0]) + len(seen[1]) > HELD_FEATURES:
-                    yield passed_on(*seen, pairs)
-                    seen = (Counter(), Counter())
-        yield passed_on(*seen, pairs)
+                words = set(WORDS.findall((body or "").lower()))
+                spelt.update(words)
+                if toxic is not None:
+                    seen[toxic].update(features(words))
+                    seen[toxic]["#"] += 1
+                if len(seen[0]) + len(seen[1]) + len(spelt) > HELD_FEATURES:
+                    yield passed_on(*seen)
+                    de.count_pairs(spelt, pairs)
+                    seen, spelt = (Counter(), Counter()), Counter()
+        yield passed_on(*seen)
+        de.count_pairs(spelt, pairs)
         places = np.flatnonzero(pairs)
         yield pa.record_batch([pa.array([f"#{p}" for p in places.tolist()], pa.string()),
                                pa.array(pairs.flat[places], pa.int64()),
                                pa.array(np.zeros(len(places), np.int64))],
                               names=["feature", "clean", "toxic"])
 
-    rows = labelled.select(F.col(text), (F.col(label) == 1).cast("int").alias("label")).dropna(
-        subset=["label"])
+    rows = texts.select(F.col(text), (F.col(label) == 1).cast("int").alias("label"))
     counts = (rows.mapInArrow(count, "feature string, clean bigint, toxic bigint")
               .groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
               .checkpoint())

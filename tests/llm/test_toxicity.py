@@ -40,3 +40,12 @@ def test_odd_texts_get_a_score_and_disguise_does_not_help(spark):
                                    "doc_id int, text string")
     scores = {r["doc_id"]: r["score"] for r in toxicity.score(hidden, model).collect()}
     assert scores[1] >= 0.7 and scores[2] >= 0.7 and scores[3] < 0.7
+
+
+def test_training_labels_are_bounded_and_single(spark):
+    rows = [(i, i % 2) for i in range(4000)] + [(0, 1), (1, None), (None, 1)]
+    labels = spark.createDataFrame(rows, "doc_id long, toxic int")
+    every = {r["doc_id"]: r["toxic"] for r in toxicity.training_labels(labels).collect()}
+    assert len(every) == 4000 and every[0] == every[1] == 1
+    assert 300 < toxicity.training_labels(labels, most=400).count() < 500
+    assert toxicity.training_labels(labels.limit(0)).count() == 0
