@@ -152,6 +152,13 @@ def distance_to(edges: DataFrame, source: int, target: int,
     return d, levels[d - 1]
 
 
+def _digest(links: DataFrame) -> tuple:
+    """Equal for equal sets of links: their number and two combinations of their hashes."""
+    digest = F.xxhash64("u", "v")
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(digest.cast("decimal(20,0)")),
+                           F.bit_xor(digest)).first())
+
+
 def connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """Component of every vertex, with links taken as undirected.
 
@@ -167,6 +174,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     e = (edges.filter(F.col("src") != F.col("dst"))
          .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
          .distinct().checkpoint(eager=True))
+    before = _digest(e)
     while True:
         # Large star: every neighbour larger than u links to the smallest id around u.
         sym = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -181,10 +189,10 @@ def connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
                  .unionByName(low2.select("u", F.col("m").alias("v")))
                  .filter(F.col("u") != F.col("v"))
                  .distinct().checkpoint(eager=True))
-        unchanged = small.exceptAll(e).union(e.exceptAll(small)).isEmpty()
-        e = small
-        if unchanged:
+        e, after = small, _digest(small)
+        if after == before:
             break
+        before = after
     pointers = (e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
                 .groupBy("u").agg(F.min("v").alias("m")))
     return (vertices.select("id").distinct()
