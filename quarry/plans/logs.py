@@ -31,21 +31,16 @@ def access_log_quarantine(spark: SparkSession, folder: str,
 
     Valid rows are written as a parquet table under ``out_dir/valid`` and
     the other lines (line_id, file_name, value) under ``out_dir/quarantine``.
-    Both come from one pass over the input: the parsed lines are written
-    once with a validity flag, partitioned by it, and the two folders are
-    the two partitions.
+    Each is written once, straight from the log lines.
     """
     parsed = logs.parse_access_log(_lines(spark, folder),
                                    keep=("line_id", "file_name", "value"))
     flagged = logs.with_event_time(parsed).withColumn(
         "valid", F.coalesce(logs.valid_line(), F.lit(False)))
     path = out_dir or fresh_folder(spark, "access-log")
-    flagged.write.mode("errorifexists").partitionBy("valid").parquet(path + "/parsed")
-    everything = spark.read.parquet(path + "/parsed").withColumn(
-        "valid", F.col("valid").cast("boolean"))
-    (everything.filter(~F.col("valid")).select("line_id", "file_name", "value")
+    (flagged.filter(~F.col("valid")).select("line_id", "file_name", "value")
      .write.mode("errorifexists").parquet(path + "/quarantine"))
-    (everything.filter(F.col("valid"))
+    (flagged.filter(F.col("valid"))
      .select("line_id", "file_name", "host", "event_time", "method", "endpoint",
              "protocol", "status", "content_size")
      .write.mode("errorifexists").parquet(path + "/valid"))
