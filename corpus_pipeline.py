@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import bpe, mixing, quality, secrets, simhash
-from quarry.llm.jobs import MIX, tokenizer_definition
+from quarry.llm.jobs import MIX, MIX_KEEP, tokenizer_definition
 from quarry.session import fresh_folder
 
 
@@ -33,7 +33,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def sample_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The sample whose token shares by source, language and topic meet the mix."""
-    return mixing.with_sampling(docs, MIX).filter("_sampled").select(docs.columns)
+    return mixing.with_sampling(docs, MIX, keep=MIX_KEEP).filter("_sampled").select(docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

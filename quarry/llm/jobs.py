@@ -18,6 +18,8 @@ from quarry.session import checkpoint_root
 
 # Exponents on present token shares: below 1 they lift rare categories.
 MIX = {"source": 0.7, "lang": 0.7, "topic": 0.9}
+# Least share of all tokens that the mixed sample holds, however rare a category is.
+MIX_KEEP = 0.4
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,7 +37,7 @@ def mixed_sample(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text", "lang", "source")
     # The texts are read once; the table of categories is small.
     tagged = mixing.with_categories(docs).drop("text", "lang", "source").checkpoint()
-    return mixing.sampled(tagged, MIX).select(
+    return mixing.sampled(tagged, MIX, keep=MIX_KEEP).select(
         "doc_id", *[F.col(f"_{c}").alias(c) for c in (*mixing.MARGINS, "tokens", "probability",
                                                       "sampled")])
 

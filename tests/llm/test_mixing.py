@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from quarry.llm import mixing
+from quarry.llm.jobs import MIX, MIX_KEEP
 from tests.llm.rows import documents, odd_documents
 
 
@@ -21,6 +22,22 @@ def test_expected_token_shares_meet_every_target(spark, sf_dir):
     rows.unpersist()
 
 
+def test_rare_categories_barely_change_the_kept_share(spark, sf_dir):
+    docs = mixing.with_categories(documents(spark, sf_dir)).drop("text").checkpoint()
+
+    def kept(rows):
+        return mixing.sampled(rows, MIX, keep=MIX_KEEP).agg(F.avg(F.col("_sampled").cast("int"))).first()[0]
+
+    # Made-up stray documents: one of a new language, then 50 languages of one document each.
+    one = docs.limit(1).withColumn("_lang", F.lit("xx")).withColumn("_tokens", F.lit(20).cast("bigint"))
+    many = (spark.range(50).select(F.concat(F.lit("x"), "id").alias("_lang"))
+            .crossJoin(one.drop("_lang")))
+    before = kept(docs)
+    assert before > 0.4
+    assert abs(kept(docs.unionByName(one)) - before) < 0.02
+    assert kept(docs.unionByName(many)) > 0.9 * before
+
+
 def test_sampling_is_repeatable_and_handles_odd_rows(spark):
     docs = odd_documents(spark)
     runs = [sorted((r["doc_id"], r["_sampled"]) for r in mixing.with_sampling(
