@@ -37,7 +37,14 @@ ASSIGN = Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20
 ACCESS = Rule("access", r"AKIA[A-Z0-9]+", min_chars=20)
 # Runs of any length, of which those under 24 are no finding: the same as runs of 24 or more.
 HEX = Rule("hex", r"[0-9a-f]{24,}")
-PRIVATE_KEY = Rule("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----")
+# The whole key: all up to its END line or, where that is missing, the cipher headers and lines of
+# base64 that follow.  Line ends may be written as \n, and lines quoted.  Possessive repeats keep
+# long keys off the stack.
+PRIVATE_KEY = Rule("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"
+                   r"(?:(?:[^-]|-(?!----))*+-{5,}END [A-Z ]{0,30}PRIVATE KEY-----"
+                   r"|(?:(?:\s|\\[rn])*+(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+                   r"(?:(?:(?:[\s\"'>#*+,]|\\[rn])*+[A-Za-z0-9+/]{20,}+={0,2})++"
+                   r"(?:(?:[\s\"'>#*+,]|\\[rn])++[A-Za-z0-9+/]++={0,2}(?=[\"',]*(?:[\r\n\\]|$)))?)?)")
 SIGNED_TOKEN = Rule("signed_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
 RULES = (ASSIGN, ACCESS, HEX, PRIVATE_KEY, SIGNED_TOKEN)
 BASE_KINDS = ("assign", "access", "hex")
