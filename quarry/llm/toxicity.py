@@ -1,7 +1,7 @@
 """Toxicity scores that see through disguised spelling.
 
 Texts are first restored (``deobfuscate``), then scored by the three most telling
-words or word beginnings they hold.  Beginnings let inflected and compound forms
+words or word beginnings that they hold, as written or restored.  Beginnings let inflected and compound forms
 of an insult count as well; three, because rare words lean to one side by chance.
 
 Training is one distributed pass over all texts.  Every text teaches the decoder
@@ -122,13 +122,17 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         evidence, pairs = shared.value
-        decoder = de.Decoder(pairs)
         whole = {f[:-1] for f in evidence if f.endswith(".")}
         begun = {f for f in evidence if not f.endswith(".")}
+        decoder = de.Decoder(pairs, whole, begun)
         for batch in batches:
             scores = []
             for value in batch.column(1):
-                words = set(WORDS.findall(decoder.text((value.as_py() or "").lower())))
+                lowered = (value.as_py() or "").lower()
+                restored = decoder.text(lowered)
+                words = set(WORDS.findall(lowered))
+                if restored != lowered:
+                    words.update(WORDS.findall(restored))
                 found = {f"{w}." for w in words & whole}.union(
                     *({w[:n] for w in words if len(w) > n} & begun for n in BEGINNINGS))
                 weight = sum(nlargest(STRONGEST, (evidence[f] for f in found)))

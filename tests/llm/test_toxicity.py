@@ -19,6 +19,17 @@ def test_disguised_words_are_restored():
         assert decoder.text(plain) == plain
 
 
+def test_marks_around_disguised_words():
+    # Made-up insults for the test.
+    counts = np.zeros((de.STATES, de.STATES))
+    de.count_pairs({"idiot": 50, "stupid": 50, "you": 90, "hello": 50, "great": 50}, counts)
+    decoder = de.Decoder(de.pair_model(counts), ["idiot"], ["stup"])
+    for disguised, plain in (("idi07", "idiot"), ("1d107", "idiot"), ("@idiot", "@idiot"), ("!1d10t!", "!idiot!"),
+                             ("you!idiot", "you!idiot"), ("you!1d10t", "you!idiot"), ("$tupid", "stupid"),
+                             ("great!", "great!")):
+        assert decoder.text(disguised) == plain
+
+
 def test_held_out_documents_are_ranked_right(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     rows = (jobs.toxicity_scores(spark, folder).filter("held_out")
