@@ -138,6 +138,5 @@ class Decoder:
         """``lowered`` with its disguised words restored."""
         if not any(hint.search(lowered) for hint in HINTS):
             return lowered
-        joined = SPACED.sub(lambda m: self.word(re.sub(r"[ .\-_*]", "", m[0]))
-                            if len(m[0]) <= 2 * REMEMBERED else m[0], lowered)
-        return DISGUISED.sub(lambda m: self.word(m[0]) if len(m[0]) <= REMEMBERED else m[0], joined)
+        joined = SPACED.sub(lambda m: self.word(re.sub(r"[ .\-_*]", "", m[0]), True), lowered)
+        return DISGUISED.sub(lambda m: self.word(m[0]), joined)

@@ -30,6 +30,17 @@ def test_marks_around_disguised_words():
         assert decoder.text(disguised) == plain
 
 
+def test_disguises_of_any_length():
+    # Made-up insults for the test.
+    counts = np.zeros((de.STATES, de.STATES))
+    de.count_pairs({"idiot": 50, "loser": 50, "you": 90, "are": 90, "an": 90}, counts)
+    decoder = de.Decoder(de.pair_model(counts), ["idiot", "loser"])
+    assert decoder.text("l" + "o" * 5000 + "ser") == "loser"
+    assert "idiot" in decoder.text("y o u i d i o t").split()
+    assert "idiot" in decoder.text("y o u 1 d 1 0 t").split()
+    assert decoder.text("y o u a r e a n i d i o t " * 100).split().count("idiot") == 100
+
+
 def test_held_out_documents_are_ranked_right(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     rows = (jobs.toxicity_scores(spark, folder).filter("held_out")
