@@ -13,7 +13,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (bpe, language, lengths, mixing, quality, secrets, simhash, toxicity, warc)
+from quarry.llm import (bpe, language, lengths, mixing, quality, repeats, resampling, secrets, simhash,
+                        toxicity, warc)
 from quarry.session import checkpoint_root
 
 # Exponents on present token shares: below 1 they lift rare categories.
@@ -115,3 +116,14 @@ def token_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Documents, tokens and truncated totals for every encoded length as context limit."""
     counts = bpe.token_counts(_table(spark, folder, "documents"), tokenizer_definition())
     return lengths.length_histogram(counts)
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight of every document by its likeness to the benchmark's texts, and the 5% drawn by it."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that every document keeps once passages of 20 words or more stay in one place only."""
+    kept = repeats.remove_repeats(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
