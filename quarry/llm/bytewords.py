@@ -16,12 +16,16 @@ def texts(column: pa.Array) -> Iterator[bytes]:
     return (value.as_py() or b"" for value in column.cast(pa.binary()))
 
 
-def word_lists(text: bytes) -> Iterator[list[bytes]]:
-    """The words between ASCII white space, in lists of about ``PART_BYTES`` bytes."""
+def parts(text: bytes) -> Iterator[tuple[int, bytes]]:
+    """The text in parts of about ``PART_BYTES`` bytes with their places; no word is cut."""
     start = 0
     while start < len(text):
         space = _SPACE.search(text, start + PART_BYTES)
         end = space.start() if space else len(text)
-        if words := text[start:end].split():
-            yield words
+        yield start, text[start:end]
         start = end
+
+
+def word_lists(text: bytes) -> Iterator[list[bytes]]:
+    """The words between ASCII white space, part by part."""
+    return filter(None, (part.split() for _, part in parts(text)))

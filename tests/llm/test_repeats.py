@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from quarry.llm import repeats
+from quarry.llm import bytewords, repeats
 from quarry.llm.automaton import SuffixAutomaton
 from tests.llm.rows import SCHEMA, odd_documents
 
@@ -94,3 +94,15 @@ def test_automaton_finds_first_ends():
         assert automaton.first_ends(tokens, length) == [
             runs.get(tuple(tokens[max(0, i - length + 1):i + 1]), -1) if i >= length - 1 else -1
             for i in range(len(tokens))]
+
+
+def test_a_few_words_over_and_over(spark):
+    rows = [(n, "start%d " % n + "up down " * (30 + n)) for n in range(40)]
+    assert result(spark, rows) == expected(rows, 20)
+
+
+def test_small_parts_and_blocks(monkeypatch):
+    monkeypatch.setattr(bytewords, "PART_BYTES", 7)
+    places, hashes = repeats.word_hashes("one two\n\tone three é漢字x one ".encode())
+    assert places.tolist() == [0, 4, 9, 13, 19, 29]
+    assert hashes[0] == hashes[2] == hashes[5] and len(set(hashes.tolist())) == 4
