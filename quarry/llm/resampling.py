@@ -113,7 +113,7 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 5, least_words:
     gain = gains(bucket_counts(docs, text), bucket_counts(target, text))
     scored = (weigh(docs, gain, key, text)
               .withColumn("score", F.col("weight") + noise(F.col(key), seed))
-              .withColumn("_fit", F.col("n_words") >= least_words))
+              .withColumn("_fit", F.col("n_words") >= least_words).checkpoint())
     placed = with_position(scored, [F.desc("_fit"), F.desc("score"), F.asc(key)], "_place", as_long=True)
     # The documents that fit come first, so the count is read from the saved places.
     placed = placed.checkpoint()
