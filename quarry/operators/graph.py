@@ -9,10 +9,12 @@ level so that a lost executor costs one level, not the whole search.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import checkpoint_root
+from quarry.session import checkpoint_root, fresh_folder
 
 
 def adjacency_pieces(c="value") -> Column:
@@ -69,87 +71,120 @@ def neighbor_lists(lines: DataFrame, col: str = "value") -> DataFrame:
                     .alias("neighbors")))
 
 
-# A vertex's links are dealt over this many parts by their target, so those of
-# a hub lie in several partitions.
-LINK_PARTS = 16
-
-
-def _links(edges: DataFrame) -> DataFrame:
-    """Distinct directed links, partitioned by source and part, checkpointed once."""
-    return (edges.select("src", "dst").distinct()
-            .withColumn("part", F.pmod(F.xxhash64("dst"), F.lit(LINK_PARTS)).cast("int"))
-            .repartition("src", "part").checkpoint(eager=True))
-
+# A vertex's links are dealt over parts of about this many, so that those of a hub lie
+# in several partitions.
+PART_LINKS = 100_000
 
-def _expand(frontier: DataFrame, links: DataFrame) -> DataFrame:
-    """Targets of the frontier's links; every frontier vertex is sent to all parts."""
-    asking = frontier.select(F.col("id").alias("src"), F.explode(
-        F.sequence(F.lit(0), F.lit(LINK_PARTS - 1))).alias("part"))
-    return asking.join(links, ["src", "part"]).select(F.col("dst").alias("id")).distinct()
 
+def _parts(links: Column) -> Column:
+    """The number of parts of a vertex with so many links; 0 without links."""
+    return F.ceil(links / PART_LINKS).cast("int")
 
-# Levels after which the visited set is saved as one table again.
-CONSOLIDATE_EVERY = 8
 
+def saved_links(edges: DataFrame) -> DataFrame:
+    """Distinct links (src, part, dst, dst_parts) as a table bucketed by source and part.
 
-def bfs_levels(edges: DataFrame, source: int, max_depth: int = 10,
-               target: int | None = None) -> tuple[DataFrame, list[DataFrame]]:
-    """Breadth-first search from ``source`` along edges as written.
-
-    Returns ``(visited, levels)``: ``visited`` holds ``(id, distance)`` for
-    every vertex within ``max_depth`` hops, and ``levels[d]`` the vertices
-    at distance ``d``.  The search stops early on an empty frontier, or once
-    ``target`` is reached when one is given.
-
-    Each new level is saved with a reliable checkpoint as soon as it is
-    found, so a lost executor costs at most the level in progress; the
-    visited set is the union of the saved levels.  One small aggregate per
-    level tells whether the level is empty and whether it holds the target.
+    ``dst_parts`` is the number of parts that hold the target's own links.  As the table keeps
+    its partitioning, a search joins it level after level without moving a link.
     """
     spark = edges.sparkSession
-    checkpoint_root(spark)
-    links = _links(edges)
-    start = spark.range(1).select(F.lit(source).cast("bigint").alias("id"),
-                                  F.lit(0).alias("distance")).checkpoint(eager=True)
-    levels = [start]
-    visited = start
-    for depth in range(1, max_depth + 1):
-        fresh = (_expand(levels[-1].select("id"), links)
-                 .join(visited.select("id"), "id", "left_anti")
-                 .withColumn("distance", F.lit(depth))
-                 .checkpoint(eager=True))
-        hit = F.lit(False) if target is None else (F.col("id") == target)
-        size, reached = fresh.agg(F.count(F.lit(1)),
-                                  F.coalesce(F.max(hit), F.lit(False))).first()
-        if size == 0:
-            break
-        levels.append(fresh)
-        visited = visited.unionByName(fresh)
-        if depth % CONSOLIDATE_EVERY == 0:
-            # Keep the plan small on deep searches: one saved table instead
-            # of a union of many levels.
-            visited = visited.checkpoint(eager=True)
-        if reached:
-            break
-    return visited, levels
+    links = (edges.select("src", "dst").filter("src IS NOT NULL AND dst IS NOT NULL")
+             .distinct().checkpoint())
+    parts = links.groupBy(F.col("src").alias("id")).agg(_parts(F.count(F.lit(1))).alias("parts"))
+    own = parts.select(F.col("id").alias("src"), F.col("parts").alias("src_parts"))
+    onward = parts.select(F.col("id").alias("dst"), F.col("parts").alias("dst_parts"))
+    dealt = (links.join(own, "src").join(onward, "dst", "left")
+             .select("src", F.pmod(F.xxhash64("dst"), F.col("src_parts")).cast("int").alias("part"),
+                     "dst", F.coalesce("dst_parts", F.lit(0)).alias("dst_parts")))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"links_{uuid.uuid4().hex}"
+    (dealt.repartition(buckets, "src", "part").write.bucketBy(buckets, "src", "part")
+     .option("path", fresh_folder(spark, "links")).saveAsTable(name))
+    return spark.table(name)
+
+
+def _asked(vertices: DataFrame, *columns: str) -> DataFrame:
+    """A row of ``vertices`` (id, parts) for every part of their links, to be hashed in joins."""
+    return (vertices.filter("parts > 0").select(
+        F.col("id").alias("src"), *columns, F.explode(F.expr("sequence(0, parts - 1)")).alias("part"))
+        .hint("shuffle_hash"))
+
+
+def expand(frontier: DataFrame, links: DataFrame) -> DataFrame:
+    """(id, parts) of the targets of the frontier's links; only the frontier is shuffled."""
+    return (links.join(_asked(frontier), ["src", "part"])
+            .select(F.col("dst").alias("id"), F.col("dst_parts").alias("parts")).distinct())
+
+
+def _first_level(links: DataFrame, source: int) -> DataFrame:
+    """The source itself, with the number of parts of its links."""
+    return links.filter(F.col("src") == source).agg(
+        F.lit(source).cast("bigint").alias("id"), F.coalesce(F.max("part") + 1, F.lit(0)).alias("parts"),
+        F.lit(0).alias("distance")).checkpoint()
+
+
+class Search:
+    """Breadth-first search from one vertex, a level at a time.
+
+    ``levels[d]`` holds (id, parts, distance) of the vertices ``d`` hops away and ``visited``
+    those of all levels.  Each level is checkpointed when it is found, so a lost executor
+    costs at most the level in progress.
+    """
+
+    # Levels after which the visited set is saved as one table again.
+    CONSOLIDATE_EVERY = 8
+
+    def __init__(self, links: DataFrame, source: int):
+        self.links = links
+        self.visited = _first_level(links, source)
+        self.levels, self.size = [self.visited], 1
+
+    def advance(self) -> bool:
+        """Find the next level; false if there is none."""
+        depth = len(self.levels)
+        fresh = (expand(self.levels[-1], self.links).join(self.visited.select("id"), "id", "left_anti")
+                 .withColumn("distance", F.lit(depth)).checkpoint())
+        self.size = fresh.count()
+        if self.size:
+            self.levels.append(fresh)
+            self.visited = self.visited.unionByName(fresh)
+            if depth % self.CONSOLIDATE_EVERY == 0:
+                self.visited = self.visited.checkpoint()
+        return self.size > 0
+
+
+def bfs_levels(edges: DataFrame, source: int, max_depth: int = 10) -> DataFrame:
+    """(id, distance) of every vertex within ``max_depth`` hops along edges as written."""
+    checkpoint_root(edges.sparkSession)
+    search = Search(saved_links(edges), source)
+    while len(search.levels) <= max_depth and search.advance():
+        pass
+    return search.visited.select("id", "distance")
 
 
-def distance_to(edges: DataFrame, source: int, target: int,
-                max_depth: int = 10) -> tuple[int | None, DataFrame | None]:
-    """Hops from ``source`` to ``target`` and the level just before it.
+def last_steps(edges: DataFrame, source: int, target: int,
+               max_depth: int = 10) -> tuple[int, DataFrame] | None:
+    """Hops from ``source`` to another vertex, and the vertices (id) just before it on shortest paths.
 
-    Returns ``(d, previous_level)``; ``d`` is None when the target is not
-    reached within ``max_depth``.  The search stops at the first level that
-    reaches the target.
+    Searches from both ends, always on from the end whose last level is smaller, until the two
+    searches meet; that expands far fewer vertices than one search over the whole distance.
+    None if the target is further than ``max_depth``.
     """
-    if source == target:
-        return 0, None
-    _, levels = bfs_levels(edges, source, max_depth, target=target)
-    last = levels[-1]
-    d = len(levels) - 1
-    if d == 0 or last.filter(F.col("id") == target).isEmpty():
-        return None, None
-    return d, levels[d - 1]
+    checkpoint_root(edges.sparkSession)
+    links = saved_links(edges)
+    ahead = Search(links, source)
+    back = Search(saved_links(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))), target)
+    going = back.advance()
+    while going:
+        hops = len(ahead.levels) + len(back.levels) - 2
+        met = ahead.levels[-1].join(back.levels[-1].select("id"), "id", "left_semi")
+        if hops <= max_depth and not met.isEmpty():
+            # From where they met, go on within the levels around the target.
+            for level in back.levels[-2:0:-1]:
+                met = expand(met, links).join(level.select("id"), "id", "left_semi").checkpoint()
+            return hops, met.select("id")
+        going = hops < max_depth and min(ahead, back, key=lambda s: s.size).advance()
+    return None
 
 
 def _digest(links: DataFrame) -> tuple:
@@ -211,21 +246,20 @@ def pagerank(edges: DataFrame, vertices: DataFrame, damping: float = 0.85,
     checkpointed.
     """
     checkpoint_root(edges.sparkSession)
-    links = _links(edges.filter(F.col("src") != F.col("dst")))
+    links = saved_links(edges.filter(F.col("src") != F.col("dst")))
     out = links.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out"))
     known = vertices.select("id").distinct().join(out, "id", "left").checkpoint()
     size = known.count()
     ranks = known.select("id", "out", F.lit(1.0 / max(size, 1)).alias("rank"), F.lit(1.0).alias("moved"))
-    parts = F.explode(F.sequence(F.lit(0), F.lit(LINK_PARTS - 1))).alias("part")
     for _ in range(max_rounds):
         state = ranks.agg(F.sum(F.when(F.col("out").isNull(), F.col("rank"))).alias("loose"),
                           F.max("moved").alias("moved")).first()
         if state.moved is None or state.moved <= tolerance:
             break
         shared = (1 - damping + damping * (state.loose or 0.0)) / size
-        giving = ranks.filter(F.col("out").isNotNull()).select(
-            F.col("id").alias("src"), (F.col("rank") / F.col("out")).alias("gain"), parts)
-        gains = giving.join(links, ["src", "part"]).select(F.col("dst").alias("id"), "gain")
+        giving = ranks.select("id", _parts(F.col("out")).alias("parts"),
+                              (F.col("rank") / F.col("out")).alias("gain"))
+        gains = links.join(_asked(giving, "gain"), ["src", "part"]).select(F.col("dst").alias("id"), "gain")
         summed = (gains.unionByName(ranks.select("id", "out", F.col("rank").alias("before")), True)
                   .groupBy("id").agg(F.sum("gain").alias("gain"), F.max("out").alias("out"),
                                      F.max("before").alias("before")))

@@ -82,8 +82,7 @@ def _edges(spark: SparkSession, folder: str) -> DataFrame:
 def bfs_distances(spark: SparkSession, folder: str, source: int = 20,
                   max_depth: int = 10) -> DataFrame:
     """Fewest hops from ``source`` to every vertex reached within ``max_depth``."""
-    visited, _ = graph.bfs_levels(_edges(spark, folder), source, max_depth)
-    return visited.select("id", F.col("distance").cast("int"))
+    return graph.bfs_levels(_edges(spark, folder), source, max_depth)
 
 
 def _empty(spark: SparkSession, schema: str) -> DataFrame:
@@ -92,21 +91,22 @@ def _empty(spark: SparkSession, schema: str) -> DataFrame:
 
 def degrees_of_separation(spark: SparkSession, folder: str, source: int = 20,
                           target: int = 45, max_depth: int = 10) -> DataFrame:
-    """Hops to ``target`` and the edge tokens that reach it at that level.
-
-    The search stops at the first level that reaches the target.
-    """
+    """Hops to ``target`` and the edge tokens that reach it at that level."""
     schema = "distance int, hits bigint"
     if source == target:
         return spark.createDataFrame([(0, 0)], schema)
     edges = _edges(spark, folder)
-    d, previous = graph.distance_to(edges, source, target, max_depth)
-    if d is None:
+    found = graph.last_steps(edges, source, target, max_depth)
+    if not found:
         return _empty(spark, schema)
-    into = edges.filter(F.col("dst") == target)
-    hits = previous.join(into, previous["id"] == into["src"]).agg(
-        F.sum("n").cast("bigint").alias("hits"))
-    return hits.select(F.lit(d).cast("int").alias("distance"), "hits")
+    hops, before = found
+    return _last_edges(edges, before, target).agg(
+        F.lit(hops).cast("int").alias("distance"), F.sum("n").cast("bigint").alias("hits"))
+
+
+def _last_edges(edges: DataFrame, before: DataFrame, target: int) -> DataFrame:
+    """The edges into ``target`` from the vertices in ``before``."""
+    return edges.filter(F.col("dst") == target).join(before, F.col("src") == F.col("id"), "left_semi")
 
 
 def bfs_intermediaries(spark: SparkSession, folder: str, source: int = 20,
@@ -116,19 +116,17 @@ def bfs_intermediaries(spark: SparkSession, folder: str, source: int = 20,
     if source == target:
         return _empty(spark, schema)
     edges = _edges(spark, folder)
-    d, previous = graph.distance_to(edges, source, target, max_depth)
-    if d is None:
+    found = graph.last_steps(edges, source, target, max_depth)
+    if not found:
         return _empty(spark, schema)
-    into = edges.filter(F.col("dst") == target)
-    return (previous.join(into, previous["id"] == into["src"])
-            .select(F.col("src").alias("via"), F.col("n").alias("hits")))
+    return _last_edges(edges, found[1], target).select(F.col("src").alias("via"), F.col("n").alias("hits"))
 
 
 def bfs_level_stats(spark: SparkSession, folder: str, source: int = 20,
                     max_depth: int = 10) -> DataFrame:
     """Vertices per breadth-first level and the edge tokens they expand."""
     lines = _lines(spark, folder)
-    visited, _ = graph.bfs_levels(graph.edge_multiset(lines), source, max_depth)
+    visited = graph.bfs_levels(graph.edge_multiset(lines), source, max_depth)
     degrees = graph.vertex_degrees(lines)
     return (visited.join(degrees, "id", "left")
             .groupBy(F.col("distance").cast("int").alias("level"))

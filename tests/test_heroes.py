@@ -56,11 +56,11 @@ def test_neighbor_lists(spark):
 
 def test_bfs_follows_edges_as_written(spark):
     edges = graph.edge_multiset(_lines(spark))
-    visited, levels = graph.bfs_levels(edges, 4, 10)
+    visited = graph.bfs_levels(edges, 4, 10)
     assert {(r.id, r.distance) for r in visited.collect()} == {(4, 0)}
-    visited, _ = graph.bfs_levels(edges, 1, 10)
+    visited = graph.bfs_levels(edges, 1, 10)
     assert dict((r.id, r.distance) for r in visited.collect()) == {1: 0, 2: 1, 3: 1, 5: 1, 4: 2}
-    visited, _ = graph.bfs_levels(edges, 1, 1)
+    visited = graph.bfs_levels(edges, 1, 1)
     assert dict((r.id, r.distance) for r in visited.collect()) == {1: 0, 2: 1, 3: 1, 5: 1}
 
 
@@ -98,8 +98,50 @@ def test_deep_search_on_a_chain(spark):
     # A made-up directed chain 0 -> 1 -> ... -> 40 plus a back edge 5 -> 0.
     pairs = [(i, i + 1) for i in range(40)] + [(5, 0)]
     edges = spark.createDataFrame(pairs, "src bigint, dst bigint")
-    visited, levels = graph.bfs_levels(edges, 0, 30)
+    visited = graph.bfs_levels(edges, 0, 30)
     assert {(r.id, r.distance) for r in visited.collect()} == {(i, i) for i in range(31)}
-    assert len(levels) == 31
-    d, previous = graph.distance_to(edges, 0, 25, 30)
-    assert d == 25 and [r.id for r in previous.collect()] == [24]
+    hops, before = graph.last_steps(edges, 0, 25, 30)
+    assert hops == 25 and [r.id for r in before.collect()] == [24]
+    assert graph.last_steps(edges, 0, 25, 24) is None
+    assert graph.last_steps(edges, 7, 3, 30) is None
+
+
+def _tree(spark):
+    """Made-up links from each vertex to three others, and back from some."""
+    pairs = [(v, 3 * v + k) for v in range(400) for k in (1, 2, 3)] + [(v, v // 7) for v in range(1, 1200, 5)]
+    return pairs, spark.createDataFrame(pairs, "src bigint, dst bigint")
+
+
+def test_search_from_both_ends_expands_fewer_vertices(spark, monkeypatch):
+    pairs, edges = _tree(spark)
+    asked = []
+    expand = graph.expand
+
+    def counted(frontier, links):
+        asked.append(frontier.count())
+        return expand(frontier, links)
+
+    monkeypatch.setattr(graph, "expand", counted)
+    distances = {r.id: r.distance for r in graph.bfs_levels(edges, 0, 10).collect()}
+    one_sided = sum(asked)
+    for target in (1199, 1000, 2):
+        asked.clear()
+        hops, before = graph.last_steps(edges, 0, target)
+        assert hops == distances[target]
+        assert {r.id for r in before.collect()} == {
+            a for a, b in pairs if b == target and distances[a] == hops - 1}
+        assert sum(asked) < one_sided / 10
+
+
+def test_links_stay_in_place_during_a_search(spark, monkeypatch):
+    # So few links in a part that vertices with more have several.
+    monkeypatch.setattr(graph, "PART_LINKS", 2)
+    pairs, edges = _tree(spark)
+    links = graph.saved_links(edges)
+    assert links.groupBy("src").agg({"part": "max"}).filter("`max(part)` > 0").count() > 0
+    frontier = links.select("src", "dst_parts").toDF("id", "parts").distinct().checkpoint()
+    plan = graph.expand(frontier, links)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(src") == 1
+    assert plan.count("Join") == 1
+    reached = graph.bfs_levels(edges, 0, 2).collect()
+    assert {r.id for r in reached} == set(range(13))
