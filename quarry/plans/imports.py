@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,8 +48,7 @@ def merge_people(spark: SparkSession, paths: Sequence[str], out_dir: str | None
     Each path holds files of one column order; columns are matched by name.
     An empty name is NULL.
     """
-    exports = [read_csv_with_header(spark, p, multiline=True) for p in paths]
-    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), exports)
+    merged = read_csv_with_header(spark, *paths, multiline=True)
     typed = merged.select(*[F.col(f.name).cast(f.dataType) for f in PEOPLE])
     out = out_dir or fresh_folder(spark, "people")
     typed.withColumn("name", F.nullif("name", F.lit(""))).write.parquet(out)

@@ -6,7 +6,9 @@ of failing the job, and nothing is inferred unless asked for.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,15 +28,40 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType,
             .csv(path))
 
 
-def read_csv_with_header(spark: SparkSession, path: str,
-                         infer_types: bool = True, multiline: bool = False) -> DataFrame:
-    """CSV whose first line names the columns; types inferred from the values.
+# Types that values may stand for, the narrowest first.
+VALUE_TYPES = ("int", "bigint", "double", "boolean", "date")
+
 
-    Quotes inside quoted values are doubled.  Set ``multiline`` if values may
-    hold line breaks; each file is then read by one task.
+def typed_by_values(rows: DataFrame) -> DataFrame:
+    """Text columns with the first of ``VALUE_TYPES`` that gives every value back as written.
+
+    So '007', '1.50' or a number too long for its type keep a column as text.  A column
+    without values stays text as well.
+    """
+    def fits(column: str, kind: str) -> Column:
+        value = F.col(f"`{column}`")
+        return F.every(value.try_cast(kind).cast("string").eqNullSafe(value))
+
+    tests = [(c, t) for c in rows.columns for t in VALUE_TYPES]
+    if not tests:
+        return rows
+    found = rows.agg(*[fits(c, t) for c, t in tests], *[F.count(f"`{c}`") for c in rows.columns]).first()
+    filled = dict(zip(rows.columns, found[len(tests):]))
+    kinds = {c: t for (c, t), fit in reversed(list(zip(tests, found))) if fit and filled[c]}
+    return rows.select(*[F.col(f"`{c}`").cast(kinds.get(c, "string")).alias(c) for c in rows.columns])
+
+
+def read_csv_with_header(spark: SparkSession, *paths: str, infer_types: bool = True,
+                         multiline: bool = False) -> DataFrame:
+    """CSV whose first line names the columns; one type per column, found from all values.
+
+    Each path holds files of one column order; columns are matched by name.  Quotes inside
+    quoted values are doubled.  Set ``multiline`` if values may hold line breaks; one task
+    then reads each file, so keep such files under about a gigabyte.
     """
-    return spark.read.csv(path, header=True, inferSchema=infer_types, multiLine=multiline,
-                          escape='"')
+    exports = [spark.read.csv(p, header=True, multiLine=multiline, escape='"') for p in paths]
+    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), exports)
+    return typed_by_values(merged) if infer_types else merged
 
 
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -51,7 +78,7 @@ def read_quoted_names(spark: SparkSession, path: str, id_col: str = "hero_id",
 
 
 def read_catalog(spark: SparkSession, path: str, sep: str = "|",
-                 encoding: str = "ISO-8859-1", id_col: str = "movie_id",
+                 encoding: str = "UTF-8", id_col: str = "movie_id",
                  title_col: str = "title") -> DataFrame:
     """Id and title, the first two fields of a catalogue file.
 
@@ -88,7 +115,8 @@ def read_full_catalog(spark: SparkSession, path: str, sep: str = "|") -> DataFra
     """Id, title, release date and genres (a JSON array) of UTF-8 catalogue files.
 
     Bytes of a title that are not UTF-8 are dropped.  Fields may be quoted, with
-    inner quotes doubled, and may hold line breaks, so one task reads a file.
+    inner quotes doubled, and may hold line breaks, so one task reads a file; keep files
+    under about a gigabyte.
     """
     rows = (spark.read.schema("movie_id bigint, title string, release_date string, genres string")
             .csv(path, sep=sep, encoding="UTF-8", escape='"', multiLine=True))

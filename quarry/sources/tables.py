@@ -10,7 +10,7 @@ option ``quarry.input.format`` to ``text`` makes every job read those:
 
 * ``friend_profiles``, ``purchase_records``, ``weather_readings``: headerless CSV
 * ``movie_ratings``: tab-separated lines
-* ``movie_titles``: pipe-separated Latin-1 lines, id and title first
+* ``movie_titles``: pipe-separated UTF-8 lines, id and title first
 * ``hero_names``: ``id "name"`` lines, space-separated with a quoted name
 * ``book_lines``, ``hero_links``: plain lines (ids follow line order)
 * ``log_lines``: raw log files, any number per folder (ids follow file and line order)

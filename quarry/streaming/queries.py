@@ -9,7 +9,7 @@ with a processing-time trigger runs continuously.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quarry.operators import logs
 from quarry.operators.ordering import with_position
 from quarry.session import fresh_folder
+from quarry.streaming import upserts
 
 
 def status_counts(lines: DataFrame) -> DataFrame:
@@ -37,6 +38,20 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
             .select("user_id", "movie_id", "newest.rating", "newest.rated_at"))
 
 
+def server_health(lines: DataFrame, max_share: float = 0.05) -> DataFrame:
+    """Requests, errors and bytes of every server in each ten minutes of the log's own time.
+
+    ``lines`` are (server, value).  ``alert`` marks intervals in which more than ``max_share``
+    of the requests failed.  Lines count however late they are, so no total is ever closed.
+    """
+    timed = logs.with_event_time(logs.parse_access_log(lines, keep=("server",)).filter(logs.valid_line()))
+    interval = F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / 600) * 600)
+    totals = timed.groupBy("server", interval.alias("interval_start")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status") >= 500).alias("errors"),
+        F.coalesce(F.sum("content_size"), F.lit(0)).alias("bytes_sent"))
+    return totals.withColumn("alert", F.col("errors") / F.col("requests") > max_share)
+
+
 def processing_time_windows(lines: DataFrame, size: str = "30 seconds",
                             slide: str = "10 seconds") -> DataFrame:
     """Requests per endpoint in sliding windows of processing time.
@@ -87,7 +102,7 @@ def run_until_caught_up(df: DataFrame, name: str, checkpoint: str | None = None,
     Sinks:
 
     * ``"table"``: after every trigger the whole result (complete mode), passed
-      through ``finish`` if given, is written to a folder of its own under
+      through ``finish`` if given, replaces the result before the last one under
       ``path``.  ``read_latest`` reads the newest, so a reader finds a complete
       result while the next one is written.
     * ``"parquet"``: appends new rows to ``path``; the sink's own commit log
@@ -101,7 +116,8 @@ def run_until_caught_up(df: DataFrame, name: str, checkpoint: str | None = None,
     if sink == "table":
         def save(batch: DataFrame, batch_id: int) -> None:
             result = finish(batch) if finish else batch
-            result.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+            (result.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+             .parquet(f"{path}/turn={batch_id % 2}"))
         query = writer.foreachBatch(save).start()
     else:
         query = writer.format(sink).option("path", path).start()
@@ -114,7 +130,25 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame:
     """The newest complete result that a ``"table"`` sink wrote under ``path``."""
     results = spark.read.parquet(path)
     newest = results.agg(F.max("batch_id")).first()[0]
-    return results.filter(F.col("batch_id") == F.lit(newest)).drop("batch_id")
+    return results.filter(F.col("batch_id") == F.lit(newest)).drop("batch_id", "turn")
+
+
+def run_upserts(rows: DataFrame, name: str, table: str, key: Sequence[str], newest: Sequence[str],
+                checkpoint: str | None = None) -> None:
+    """Keep ``table`` at one row per ``key``, that with the largest ``newest``, as rows arrive.
+
+    ``rows`` is a stream of rows, or of totals that only grow (update mode).  Each batch
+    rewrites only the parts of the table that its keys fall in (``upserts``).
+    """
+    spark = rows.sparkSession
+    upserts.create(spark, table)
+    query = (rows.writeStream.queryName(name).outputMode("update")
+             .option("checkpointLocation", checkpoint or fresh_folder(spark, f"stream-{name}"))
+             .trigger(availableNow=True)
+             .foreachBatch(lambda batch, _: upserts.upsert(batch, table, key, newest)).start())
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
 
 
 def run_closed_window_ranking(lines: DataFrame, name: str, path: str,

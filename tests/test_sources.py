@@ -22,7 +22,7 @@ def text_dir(spark, sf_dir, scratch):
          .csv(f"{out}/{name}"))
     read_table(spark, sf_dir, "movie_ratings").write.csv(f"{out}/movie_ratings", sep="\t")
     (read_table(spark, sf_dir, "movie_titles").select("movie_id", "title", "release_date")
-     .write.options(**KEEP_SPACES).csv(f"{out}/movie_titles", sep="|", encoding="ISO-8859-1"))
+     .write.options(**KEEP_SPACES).csv(f"{out}/movie_titles", sep="|"))
     (read_table(spark, sf_dir, "hero_names").write.options(**KEEP_SPACES)
      .csv(f"{out}/hero_names", sep=" ", quoteAll=True))
     for name in ("book_lines", "hero_links"):
@@ -45,7 +45,8 @@ def _same_job(spark, job, sf_dir, text_dir, **kw):
     people.friends_by_age_ceiling, people.teenagers_sql, people.profiles_sorted,
     purchases.customer_total_spend, purchases.customer_spend_descending,
     weather.station_min_temperature, weather.station_temperature_span,
-    movies.rating_histogram, movies.popular_movies, movies.movie_pair_similarity,
+    movies.rating_histogram, movies.popular_movies, movies.popular_movies_named,
+    movies.movie_pair_similarity,
     book.word_count_whitespace, book.word_count_words, book.book_line_stats,
     heroes.parse_adjacency, heroes.hero_degrees, heroes.least_connected_heroes,
     heroes.hero_name_lookup,
@@ -54,16 +55,18 @@ def test_text_layout_gives_same_results(spark, sf_dir, text_dir, job):
     _same_job(spark, job, sf_dir, text_dir)
 
 
-def test_latin1_catalogue_keeps_encodable_titles(spark, sf_dir, text_dir):
+def test_catalogue_keeps_every_title(spark, sf_dir, text_dir):
     got = {r.movie_id: r.title for r in delimited.read_catalog(
         spark, f"{text_dir}/movie_titles").collect()}
-    source = read_table(spark, sf_dir, "movie_titles").collect()
-    assert len(got) == len(source)
-    for r in source:
-        if r.title is None:
-            assert got[r.movie_id] is None
-        elif all(ord(ch) < 256 for ch in r.title):
-            assert got[r.movie_id] == r.title
+    titles = {r.movie_id: r.title for r in read_table(spark, sf_dir, "movie_titles").collect()}
+    assert got == titles
+
+
+@pytest.mark.parametrize("title,encoding", [("七人 Café\ufffd (1954) ", "UTF-8"), ("Café (1990)", "ISO-8859-1")])
+def test_catalogue_encodings(spark, tmp_path, title, encoding):
+    (tmp_path / "part").write_bytes(f"5|{title}|x\n".encode(encoding))
+    settings = {} if encoding == "UTF-8" else {"encoding": encoding}
+    assert delimited.read_catalog(spark, str(tmp_path), **settings).first().title == title
 
 
 def test_double_colon_ratings_round_trip(spark, sf_dir, scratch):
