@@ -27,16 +27,19 @@ from pyspark.sql import functions as F
 
 from quarry.llm.lexicon import Lexicon, build
 from quarry.llm.storage import open_folder
-from quarry.session import fresh_folder
+from quarry.session import checkpoint_root, fresh_folder
 
 WORD_BREAK = r"(?<=\S) (?=\S)"
 # Frequent words in the automaton, and the longest of them in characters.
 LEXICON_WORDS = 10_000
+# Words rarer than one in so many are not considered, which bounds what the driver receives.
+RAREST_WORD = 100_000
 LONGEST_WORD = 64
 # Bounds of a task's memory: words cached, characters encoded at a time.
 CACHED_WORDS = 150_000
 GROUP_CHARS = 1_000_000
 # How byte-level BPE cuts a text before merging.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{100000,}")
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -79,12 +82,15 @@ def decoded(ids: bytes, table: list[bytes]) -> str:
 def frequent_words(docs: DataFrame, text: str = "text") -> list[str]:
     """The ``LEXICON_WORDS`` most frequent words of the corpus, the first by name on a tie.
 
-    Words over ``LONGEST_WORD`` characters are left out, as they rarely repeat.
+    Words over ``LONGEST_WORD`` characters are left out, as they rarely repeat, and so are
+    those that make up less than one in ``RAREST_WORD`` of all words.
     """
+    checkpoint_root(docs.sparkSession)
     words = docs.select(F.explode(F.slice(
         F.split(text, WORD_BREAK), F.lit(2), F.lit(2**31 - 1))).alias("word"))
-    counts = words.filter(F.length("word") <= LONGEST_WORD).groupBy("word").count()
-    top = counts.orderBy(F.desc("count"), "word").limit(LEXICON_WORDS)
+    counts = words.filter(F.length("word") <= LONGEST_WORD).groupBy("word").count().checkpoint()
+    total = counts.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    top = counts.filter(F.col("count") * RAREST_WORD >= total).orderBy(F.desc("count"), "word").limit(LEXICON_WORDS)
     return [row["word"] for row in top.collect()]
 
 
@@ -107,10 +113,25 @@ class Encoder:
 
     def __init__(self, definition: str, lexicon: Lexicon):
         self.merger, self.lexicon = merger(definition), lexicon
+        self.special = tuple(special_tokens(definition))
         self.known: dict[str, bytes] = {}
 
     def _merge(self, text: str) -> bytes:
-        return np.array(self.merger.encode(text, allowed_special="all"), "<u4").tobytes()
+        """The ids of ``text``.
+
+        A long run of white space is merged as the one piece that it is; finding it as part
+        of ``PIECES`` would exhaust the pattern's stack.  The last character before a word
+        belongs to what follows.
+        """
+        ids, start = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end()
+            if end < len(text) and not text.startswith(self.special, end):
+                end -= 1
+            ids += self.merger.encode(text[start:run.start()], allowed_special="all")
+            ids += self.merger._encode_single_piece(text[run.start():end])
+            start = end
+        return np.array(ids + self.merger.encode(text[start:], allowed_special="all"), "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [re.split(WORD_BREAK, t) for t in texts]

@@ -10,8 +10,11 @@ Four kinds of evidence are fused by Bayes' rule, as sums of logarithms:
   those of its registered domain, and these toward the whole collection
 
 A page with little text thus follows its host, and one with much follows its
-words.  Missing evidence (no declaration, no address) adds nothing; a page with
-no evidence gets the most common language.
+words; its own text doesn't count again in its host's pages.  Missing evidence (no
+declaration, no address) adds nothing; a page with no evidence gets the most common language.
+
+Every page gives one row, also those with a NULL or repeated id.  Without labelled texts
+to learn from, languages and confidence are NULL.
 """
 
 from __future__ import annotations
@@ -66,27 +69,29 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang") -> tuple[li
     return languages, np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
-def text_evidence(pages: DataFrame, model: tuple[list[str], np.ndarray], key: str,
-                  markup: str) -> DataFrame:
-    """(key, text): log-likelihood of each page's visible text per language, largest 0."""
+def text_evidence(pages: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
+    """``pages`` with ``text`` in place of ``markup``.
+
+    ``text`` holds the log-likelihood of the visible text per language, the largest being 0.
+    """
     shared = pages.sparkSession.sparkContext.broadcast(model[1])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
         for batch in batches:
             rows = []
-            for value in batch.column(1):
+            for value in batch["markup"]:
                 found = triples(HIDDEN.sub(" ", value.as_py() or ""))
                 counts = np.bincount(found, minlength=BUCKETS)
                 full = np.flatnonzero(counts)
                 fit_of = TEXT_WEIGHT * (table[:, full] @ counts[full].astype(np.float64))
                 rows.append((fit_of - fit_of.max()).tolist())
-            yield pa.record_batch([batch.column(0), pa.array(rows, pa.list_(pa.float64()))],
-                                  names=["id", "text"])
+            yield pa.record_batch([*(batch[c] for c in kept), pa.array(rows, pa.list_(pa.float64()))],
+                                  names=[*kept, "text"])
 
-    kind = pages.schema[key].dataType.simpleString()
-    return pages.select(F.col(key).alias("id"), F.col(markup)).mapInArrow(
-        run, f"id {kind}, text array<double>")
+    kept = [c for c in pages.columns if c != "markup"]
+    fields = ", ".join(f"{c} {pages.schema[c].dataType.simpleString()}" for c in kept)
+    return pages.mapInArrow(run, f"{fields}, text array<double>")
 
 
 def _first_best(scores: Column, languages: list[str]) -> Column:
@@ -114,10 +119,15 @@ def identify(pages: DataFrame, model: tuple[list[str], np.ndarray], key: str = "
                             F.lit("")))
     declared = F.lower(F.nullif(F.regexp_extract(
         markup, r"""(?i)<html\b[^>]*?\blang\s*=\s*["']?([a-z]{2,3})""", 1), F.lit("")))
-    marks = pages.select(F.col(key).alias("id"), host.alias("host"), declared.alias("declared"))
-    marks = (marks.withColumn("domain", F.substring_index("host", ".", -2))
-             .withColumn("suffix", F.substring_index("host", ".", -1)))
-    judged = (text_evidence(pages, model, key, markup).join(marks, "id")
+    marked = (pages.select(F.col(key).alias("id"), host.alias("host"), declared.alias("declared"),
+                           F.col(markup).alias("markup"))
+              .withColumn("domain", F.substring_index("host", ".", -2))
+              .withColumn("suffix", F.substring_index("host", ".", -1)))
+    if not languages:
+        unknown = [F.lit(None).cast("string").alias(c) for c in ("by_text", "language")]
+        return marked.select(F.col("id").alias(key), "host", "declared", "suffix", *unknown,
+                             F.lit(None).cast("double").alias("confidence"))
+    judged = (text_evidence(marked, model)
               .withColumn("by_text", _first_best(F.col("text"), languages)).checkpoint())
 
     numbers = range(len(languages))
@@ -126,13 +136,16 @@ def identify(pages: DataFrame, model: tuple[list[str], np.ndarray], key: str = "
     shares = [(n + 1) / (sum(overall) + len(languages)) for n in overall]
     domains = judged.groupBy("domain").agg(*[c.alias(f"d{i}") for i, c in enumerate(counts)])
     hosts = judged.groupBy("host", "domain").agg(*[c.alias(f"h{i}") for i, c in enumerate(counts)])
-    in_domain, in_host = sum(F.col(f"d{i}") for i in numbers), sum(F.col(f"h{i}") for i in numbers)
-    domain_share = [(F.col(f"d{i}") + SMOOTHING * shares[i]) / (in_domain + SMOOTHING) for i in numbers]
-    priors = hosts.join(domains, "domain").select("host", F.array(*[
-        F.log((F.col(f"h{i}") + SMOOTHING * domain_share[i]) / (in_host + SMOOTHING))
-        for i in numbers]).alias("prior"))
-
-    joined = judged.join(priors, "host", "left")
+    # The page itself is left out of the pages of its host and domain.
+    own = [F.when(F.col("by_text") == x, 1).otherwise(0) for x in languages]
+    in_domain, in_host = sum(F.col(f"d{i}") for i in numbers) - 1, sum(F.col(f"h{i}") for i in numbers) - 1
+    domain_share = [(F.col(f"d{i}") - own[i] + SMOOTHING * shares[i]) / (in_domain + SMOOTHING)
+                    for i in numbers]
+    prior = F.array(*[F.log((F.col(f"h{i}") - own[i] + SMOOTHING * domain_share[i]) / (in_host + SMOOTHING))
+                      for i in numbers])
+    known = F.when(F.col("h0").isNotNull(), prior)
+    joined = (judged.join(hosts.join(domains, "domain").drop("domain"), "host", "left")
+              .withColumn("prior", known))
     for mark in ("declared", "suffix"):
         joined = joined.join(_likelihoods(judged, mark, languages), mark, "left")
     nothing = F.array(*[F.lit(0.0)] * len(languages))

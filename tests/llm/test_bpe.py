@@ -52,3 +52,28 @@ def test_histogram_answers_every_limit(spark):
         assert r["tokens_longer"] == sum(s for s in plain if s > n)
         assert r["truncated_total"] == sum(min(s, n) for s in plain)
         assert abs(r["quantile"] - sum(s <= n for s in plain) / len(plain)) < 1e-12
+
+
+def test_very_long_runs_of_one_character(spark):
+    definition = jobs.tokenizer_definition()
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    long = 2_000_000
+    texts = [" " * long, "\n" * long, "a" + " " * long + "b", "a\n" + "\n" * long + "b <|endoftext|>",
+             " \t" * long + "<|endoftext|>" + " " * long + "\x1cx", "x y " * 9 + "\u00a0" * long + "y", "a" * long]
+    encoder = bpe.Encoder(definition, lexicon.Lexicon(lexicon.build({})))
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert np.array_equal(np.frombuffer(ids, "<u4"), tokenizer.encode(text, add_special_tokens=False).ids)
+    docs = spark.createDataFrame([(1, texts[2])], "doc_id int, text string")
+    assert bpe.token_counts(docs, definition).first()["n_tokens"] > 1
+
+
+def test_rare_words_stay_out_of_the_lexicon(spark, monkeypatch):
+    monkeypatch.setattr(bpe, "RAREST_WORD", 10)
+    docs = spark.createDataFrame([("a " + "often " * 50 + "some " * 8 + "rare end",)], "text string")
+    assert bpe.frequent_words(docs) == ["often", "some"]
+
+
+def test_empty_table(spark):
+    docs = odd_documents(spark).limit(0)
+    assert bpe.encode(docs, jobs.tokenizer_definition()).count() == 0

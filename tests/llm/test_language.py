@@ -27,3 +27,28 @@ def test_accuracy_on_held_out_documents(spark, sf_dir):
     pages = docs.filter("doc_id % 2 = 1").selectExpr("doc_id as page_id", "null as url", "text as html", "lang")
     found = language.identify(pages, model).join(pages, "page_id")
     assert found.filter("language = lang").count() > 0.98 * found.count()
+
+
+def test_every_page_gives_one_row(spark, sf_dir):
+    model = language.fit(documents(spark, sf_dir))
+    pages = spark.createDataFrame([(None, "http://a.de/", "<p>x"), (1, None, None), (1, "http://a.de/", "und"),
+                                   (1, "http://a.de/", "und")], "page_id int, url string, html string")
+    rows = language.identify(pages, model).collect()
+    assert sorted(str(r["page_id"]) for r in rows) == ["1", "1", "1", "None"]
+    assert all(r["language"] and 0 < r["confidence"] <= 1 for r in rows)
+    assert language.identify(pages.limit(0), model).count() == 0
+
+
+def test_a_page_is_not_its_own_neighbour(spark, sf_dir):
+    model = language.fit(documents(spark, sf_dir))
+    alone, apart = [language.identify(spark.createDataFrame(
+        [(1, url, "der und 42"), (2, "http://b.example/", "the")], "page_id int, url string, html string"),
+        model).filter("page_id = 1").first() for url in ("http://a.example/", "http://c.example/")]
+    assert alone["confidence"] == apart["confidence"]
+
+
+def test_nothing_to_learn_from(spark, sf_dir):
+    model = language.fit(documents(spark, sf_dir).limit(0))
+    pages = spark.createDataFrame([(1, "http://a.de/", "<p>x")], "page_id int, url string, html string")
+    row = language.identify(pages, model).first()
+    assert (row["host"], row["language"], row["confidence"]) == ("a.de", None, None)
