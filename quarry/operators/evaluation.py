@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.recommend import _contribution, _score, item_stats, user_item_pairs
+from quarry.functions import guarded_cosine
+from quarry.operators.recommend import _contribution, item_stats, user_item_pairs
 
 
 def item_cf_errors_by_fold(rows: DataFrame, folds: list[int]) -> DataFrame:
@@ -24,22 +25,24 @@ def item_cf_errors_by_fold(rows: DataFrame, folds: list[int]) -> DataFrame:
     ``folds`` are always base).
 
     All folds share one user self-join for the similarities, over
-    per-(user, item, fold) statistics: each user's item pair is credited to
-    every fold whose base set holds both of its sides.  Predictions depend
+    per-(user, item, fold) statistics: one aggregate takes each pair once and keeps
+    sums for every fold, of the pairs that lie in its base.  Predictions depend
     on (user, item, fold) only, so identical test rows share one prediction
     and count with their multiplicity, and a user's neighbourhood join is
     bounded by their distinct items.
     """
-    wanted = F.array(*[F.lit(f) for f in folds])
     # Read by the similarity self-join, the neighbourhoods and the means.
     st = item_stats(rows, ("user_id", "item", "fold")).checkpoint(eager=True)
-    credited = user_item_pairs(st).select(
-        F.explode(F.filter(wanted, lambda f: (f != F.col("a.fold")) & (f != F.col("b.fold"))))
-        .alias("fold"),
+    paired = user_item_pairs(st).select(
         F.col("a.item").alias("item1"), F.col("b.item").alias("item2"),
-        *_contribution("a", "b"))
-    sims = (_score(credited, ["fold", "item1", "item2"])
-            .filter(F.col("score") > 0).select("fold", "item1", "item2", "score"))
+        F.col("a.fold").alias("fold_a"), F.col("b.fold").alias("fold_b"), *_contribution("a", "b"))
+    sums = paired.groupBy("item1", "item2").agg(F.array(*[
+        F.struct(F.lit(f).alias("fold"), *[
+            F.sum(F.when((F.col("fold_a") != f) & (F.col("fold_b") != f), F.col(c))).alias(c)
+            for c in ("xy", "xx", "yy")]) for f in folds]).alias("bases"))
+    sims = (sums.select("item1", "item2", F.inline("bases")).filter(F.col("xy").isNotNull())
+            .select("fold", "item1", "item2", guarded_cosine("xy", "xx", "yy").alias("score"))
+            .filter(F.col("score") > 0))
 
     tests = (rows.filter(F.col("fold").isin(folds))
              .groupBy("user_id", "item", "fold", "rating")

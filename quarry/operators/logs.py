@@ -6,6 +6,7 @@ whole-stage codegen and applies unchanged to a static table or a stream.
 
 from __future__ import annotations
 
+from pandas import Timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,10 +35,18 @@ def with_event_time(parsed: DataFrame) -> DataFrame:
 
 def window_counts(timed: DataFrame, time_col: str = "event_time", size: str = "30 seconds",
                   slide: str = "10 seconds", key: str = "endpoint") -> DataFrame:
-    """Rows per sliding window and ``key``; each row falls in size/slide windows."""
-    counts = (timed.filter(F.col(time_col).isNotNull())
-              .groupBy(F.window(time_col, size, slide).alias("w"), key)
-              .agg(F.count(F.lit(1)).alias("n")))
+    """Rows per sliding window and ``key``; each row falls in size/slide windows.
+
+    Where windows are whole numbers of slides long, a table's rows are first counted by slide,
+    and the windows add up these counts instead of copying every row into each window.
+    """
+    timed = timed.filter(F.col(time_col).isNotNull())
+    n = F.count(F.lit(1))
+    if not timed.isStreaming and Timedelta(size) % Timedelta(slide) == Timedelta(0):
+        timed = (timed.groupBy(F.window(time_col, slide).alias("pane"), key).agg(n.alias("n"))
+                 .select(F.col("pane.start").alias(time_col), key, "n"))
+        n = F.sum("n")
+    counts = timed.groupBy(F.window(time_col, size, slide).alias("w"), key).agg(n.alias("n"))
     return counts.select(F.col("w.start").alias("window_start"),
                          F.col("w.end").alias("window_end"), key, "n")
 

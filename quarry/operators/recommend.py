@@ -91,17 +91,38 @@ def user_item_pairs(st: DataFrame) -> DataFrame:
                   & (F.col("a.item") < F.col("b.item")))
 
 
-def co_rating_pairs(r: DataFrame) -> DataFrame:
-    """Per user and item pair (smaller item first), that user's contribution sums."""
+def well_supported(st: DataFrame, min_pairs: float) -> DataFrame:
+    """``st`` without the items that can't have more than ``min_pairs`` pairs with any other.
+
+    A user adds to the pairs of two items their rows on the one times those on the other, so
+    an item's support is at most the sum, over its raters, of their rows on it times the most
+    rows they have on any item.  In a long-tailed catalogue this drops most items before they
+    are paired.
+    """
+    most = st.groupBy("user_id").agg(F.max("c").alias("most"))
+    able = (st.join(most, "user_id").groupBy("item").agg(F.sum(F.col("c") * F.col("most")).alias("bound"))
+            .filter(F.col("bound") > min_pairs))
+    return st.join(able, "item", "left_semi")
+
+
+def co_rating_pairs(r: DataFrame, min_pairs: float = 0) -> DataFrame:
+    """Per user and item pair (smaller item first), that user's contribution sums.
+
+    Complete for all pairs with a support above ``min_pairs``.
+    """
     checkpoint_root(r.sparkSession)
-    return (user_item_pairs(item_stats(r).checkpoint(eager=True))
+    st = item_stats(r).checkpoint(eager=True)
+    if min_pairs > 0:
+        st = well_supported(st, min_pairs).checkpoint(eager=True)
+    return (user_item_pairs(st)
             .select(F.col("a.item").alias("item1"), F.col("b.item").alias("item2"),
                     *_contribution("a", "b")))
 
 
-def pair_similarity(ratings: DataFrame, **cols) -> DataFrame:
-    """``(item1, item2, score, num_pairs)`` for every co-rated pair, item1 < item2."""
-    return _score(co_rating_pairs(rated(ratings, **cols)), ["item1", "item2"])
+def pair_similarity(ratings: DataFrame, min_pairs: float = 0, **cols) -> DataFrame:
+    """``(item1, item2, score, num_pairs)``, item1 < item2, of every pair with enough support."""
+    scored = _score(co_rating_pairs(rated(ratings, **cols), min_pairs), ["item1", "item2"])
+    return scored.filter(F.col("num_pairs") > min_pairs)
 
 
 def item_similarity(ratings: DataFrame, item: int, **cols) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from quarry.operators.ordering import top_k_per_group, with_position
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
+GLOBAL_COLUMNS = ("rated_at", "user_id", "movie_id", "rating")
 
 
 def user_order() -> list:
@@ -30,7 +31,7 @@ def user_order() -> list:
 
 def global_order() -> list:
     """All rows by time, then user, movie and rating (NULL first)."""
-    return [F.asc("rated_at"), F.asc("user_id"), F.asc("movie_id"), F.asc_nulls_first("rating")]
+    return [F.asc_nulls_first(c) for c in GLOBAL_COLUMNS]
 
 
 def holdout_split(ratings: DataFrame, start: int = 1, stop: int = 10,
@@ -79,13 +80,45 @@ def holdout_split_capped(ratings: DataFrame, start: int = 1, stop: int = 10,
     return labelled.filter(F.col("split") == "base").unionByName(capped)
 
 
-def kfold_split(ratings: DataFrame, k: int = 5, order: Sequence | None = None) -> DataFrame:
-    """Number all n rows 1..n in ``order``; row i goes to fold floor((i-1)k/n)+1."""
-    order = global_order() if order is None else order
-    n = ratings.count()
-    numbered = with_position(ratings, order, name="__i", as_long=True)
-    fold = F.floor((F.col("__i") - 1) * k / F.lit(max(n, 1))).cast("int") + 1
-    return numbered.withColumn("fold", fold).drop("__i")
+# Rank error of the quantiles that say where folds may begin, as a share of all rows.
+QUANTILE_ERROR = 1e-4
+LOWEST = -(2**63)
+
+
+def kfold_split(ratings: DataFrame, k: int = 5, order: Sequence[str] = GLOBAL_COLUMNS) -> DataFrame:
+    """Number all n rows 1..n in ``order``; row i goes to fold floor((i-1)k/n)+1.
+
+    ``order`` names columns (ascending, NULL first), the first of whole numbers.  Approximate
+    quantiles of that column bound where each fold begins.  Only the rows within these narrow
+    bounds are put in order; all others get their fold from the bounds, where they lie.
+    """
+    lead = F.coalesce(F.col(order[0]), F.lit(LOWEST)).cast("bigint")
+    shares = [min(max(f / k + side * 2 * QUANTILE_ERROR, 0.0), 1.0) for f in range(1, k) for side in (-1, 1)]
+    n, bounds = ratings.agg(F.count(F.lit(1)), F.percentile_approx(
+        lead, shares or [0.5], int(1 / QUANTILE_ERROR))).first()
+    bounds = list(zip(*[iter(bounds or [])] * 2)) if k > 1 else []
+    # Bounds that overlap make one range.
+    ranges: list[list[int]] = []
+    for low, high in bounds:
+        if ranges and low <= ranges[-1][1]:
+            ranges[-1][1] = high
+        else:
+            ranges.append([low, high])
+    counts = ratings.agg(F.count(F.lit(1)), *[F.count_if(test) for low, high in ranges
+                                              for test in (lead < low, lead.between(low, high))]).first()[1:]
+    skipped = F.lit(None).cast("bigint")
+    for i, (low, high) in enumerate(ranges):
+        # Rows before this range that lie in none.
+        others = counts[2 * i] - sum(counts[1:2 * i:2])
+        skipped = F.when(lead.between(low, high), others).otherwise(skipped)
+    known = F.lit(1) + sum([(lead > high).cast("int") for _, high in bounds], F.lit(0))
+    rest = ratings.withColumn("__skipped", skipped)
+    numbered = with_position(rest.filter(F.col("__skipped").isNotNull()),
+                             [F.asc_nulls_first(c) for c in order], name="__i", as_long=True)
+    place = F.col("__i") + F.col("__skipped")
+    near = numbered.withColumn("fold", F.floor((place - 1) * k / F.lit(max(n, 1))).cast("int") + 1)
+    return (rest.filter(F.col("__skipped").isNull()).withColumn("fold", known)
+            .unionByName(near.drop("__i")).drop("__skipped"))
 
 
 def kfold_sets(folds: DataFrame, k: int = 5) -> DataFrame:

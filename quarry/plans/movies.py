@@ -9,14 +9,18 @@ measuring it at run time.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions import strip_non_ascii, strip_replacement_char
+from quarry.functions.lookup import dict_lookup
 from quarry.operators import recommend
-from quarry.operators.ordering import top_k
+from quarry.operators.ordering import top_k, top_k_per_group
 from quarry.operators.tabular import count_by_key
+from quarry.plans.imports import GENRE_LABELS
 from quarry.session import fresh_folder
 from quarry.sources.delimited import read_double_colon
 from quarry.sources.sinks import write_lines
@@ -186,7 +190,7 @@ SIMILAR_MOVIES_EXPORT_SQL = _similar_sql(
 def similar_movies_all_items(spark: SparkSession, folder: str, min_score: float = 0.97,
                              min_pairs: int = 50, k: int = 10) -> DataFrame:
     """For every movie, its top ``k`` similar movies under the strict thresholds."""
-    pairs = recommend.pair_similarity(_ratings(spark, folder))
+    pairs = recommend.pair_similarity(_ratings(spark, folder), min_pairs)
     best = recommend.similar_items_all(pairs, min_score, min_pairs, k)
     return best.select(F.col("item").alias("movie_id"), F.col("similar").alias("similar_id"),
                        "score", "num_pairs", "position")
@@ -211,6 +215,46 @@ def movie_title_cleanup(spark: SparkSession, folder: str) -> DataFrame:
         strip_non_ascii("title").alias("title_ascii"))
 
 
+BEST_MOVIES_BY_GENRE_SQL = """
+WITH n AS (SELECT *, max(rated_at) OVER (PARTITION BY user_id, movie_id) AS newest
+           FROM movie_ratings WHERE rating IS NOT NULL),
+c AS (SELECT user_id, movie_id, max(rating) AS rating FROM n WHERE rated_at = newest GROUP BY ALL),
+m AS (SELECT movie_id, sum(rating) AS total, count(*) AS ratings FROM c GROUP BY movie_id),
+g AS (SELECT DISTINCT movie_id, title,
+             unnest([CASE g WHEN 'children' THEN 'Children''s' WHEN 'noir' THEN 'Film-Noir'
+                            WHEN 'scifi' THEN 'Sci-Fi' ELSE upper(g[1]) || g[2:] END FOR g IN genres]) AS genre
+      FROM movie_titles),
+s AS (SELECT genre, movie_id, title, ratings,
+             (total + 50 * (SELECT avg(rating) FROM c)) / (ratings + 50) AS score
+      FROM g JOIN m USING (movie_id) WHERE genre IS NOT NULL),
+r AS (SELECT genre, CAST(row_number() OVER (PARTITION BY genre ORDER BY round(score, 6) DESC,
+                         ratings DESC, movie_id) AS INTEGER) AS position, movie_id, title, score, ratings FROM s)
+SELECT * FROM r WHERE position <= 10
+"""
+
+
+def best_movies_by_genre(spark: SparkSession, folder: str, k: int = 10, weight: float = 50,
+                         labels: Mapping[str, str] = GENRE_LABELS) -> DataFrame:
+    """The ``k`` best-rated movies of every genre.
+
+    Scores are mean ratings drawn towards that of all movies, as if each movie had ``weight``
+    more ratings of that height; so a movie with few ratings needs better ones to win.  Only a
+    user's current rating of a movie counts.  Genres without a label keep their name.
+    """
+    rated = recommend.latest_ratings(_ratings(spark, folder))
+    sums = rated.groupBy(F.col("item").alias("movie_id")).agg(
+        F.sum("rating").alias("total"), F.count(F.lit(1)).alias("ratings"))
+    mean = rated.agg(F.avg("rating")).first()[0] or 0.0
+    label = dict_lookup(spark, labels)
+    genres = (read_table(spark, folder, "movie_titles")
+              .select("movie_id", "title", F.explode("genres").alias("name")).filter("name IS NOT NULL")
+              .select("movie_id", "title", F.coalesce(label("name"), "name").alias("genre")).distinct())
+    score = (F.col("total") + weight * mean) / (F.col("ratings") + weight)
+    best = top_k_per_group(genres.join(sums, "movie_id").withColumn("score", score), ["genre"],
+                           [F.desc(F.round("score", 6)), F.desc("ratings"), "movie_id"], k)
+    return best.select("genre", "position", "movie_id", "title", "score", "ratings")
+
+
 MOVIE_TITLE_CLEANUP_SQL = """
 SELECT movie_id, replace(title, chr(65533), '') AS title_utf8,
        regexp_replace(title, '[^\\x00-\\x7F]', '', 'g') AS title_ascii

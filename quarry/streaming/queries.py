@@ -31,13 +31,6 @@ def movie_counts(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
 
 
-def current_ratings(ratings: DataFrame) -> DataFrame:
-    """Each user's latest rating of each movie; of ratings at one time, the highest."""
-    newest = F.max(F.struct("rated_at", "rating")).alias("newest")
-    return (ratings.filter(F.col("rating").isNotNull()).groupBy("user_id", "movie_id").agg(newest)
-            .select("user_id", "movie_id", "newest.rating", "newest.rated_at"))
-
-
 def server_health(lines: DataFrame, max_share: float = 0.05) -> DataFrame:
     """Requests, errors and bytes of every server in each ten minutes of the log's own time.
 

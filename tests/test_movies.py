@@ -14,6 +14,7 @@ CASES = [
     (movies.movie_pair_similarity, movies.MOVIE_PAIR_SIMILARITY_SQL),
     (movies.movie_title_cleanup, movies.MOVIE_TITLE_CLEANUP_SQL),
     (movies.movie_rating_stats, movies.MOVIE_RATING_STATS_SQL),
+    (movies.best_movies_by_genre, movies.BEST_MOVIES_BY_GENRE_SQL),
     (movies.user_rating_counts, movies.USER_RATING_COUNTS_SQL),
     (evaluation.holdout_split, evaluation.HOLDOUT_SPLIT_SQL),
     (evaluation.holdout_split_capped, evaluation.HOLDOUT_SPLIT_CAPPED_SQL),
@@ -52,6 +53,32 @@ def test_similar_movies_with_loose_thresholds(spark, sf_dir, duck):
     check_against_sql(got, duck, movies._similar_sql(7, 0.5, 5))
 
 
+@pytest.mark.parametrize("min_pairs", [2, 12, 60])
+def test_items_without_enough_support_are_left_out_before_pairing(spark, sf_dir, min_pairs):
+    ratings = spark.read.parquet(f"{sf_dir}/movie_ratings.parquet")
+    every = recommend.pair_similarity(ratings).filter(F.col("num_pairs") > min_pairs)
+    pruned = recommend.pair_similarity(ratings, min_pairs)
+    assert {tuple(r) for r in pruned.collect()} == {tuple(r) for r in every.collect()}
+    st = recommend.item_stats(recommend.rated(ratings)).cache()
+    assert (recommend.user_item_pairs(recommend.well_supported(st, min_pairs)).count()
+            < recommend.user_item_pairs(st).count())
+
+
+def test_labels_and_weight_of_the_caller(spark, tmp_path):
+    # Ratings and titles made up for the test: one 5, twenty ratings that are almost all 5, and many 1.
+    spark.createDataFrame([(1, 1, 5, 1)] + [(u, 2, 5 if u else 4, u) for u in range(20)]
+                          + [(u, 3, 1, u) for u in range(20)],
+                          "user_id long, movie_id long, rating int, rated_at long").write.parquet(
+        f"{tmp_path}/movie_ratings.parquet")
+    spark.createDataFrame([(1, "a", None, None, ["war", None, "krieg"]), (2, "b", None, None, ["war"])],
+                          "movie_id long, title string, release_date string, info_url string, "
+                          "genres array<string>").write.parquet(f"{tmp_path}/movie_titles.parquet")
+    for weight, first in ((0, 1), (1000, 2)):
+        rows = movies.best_movies_by_genre(spark, str(tmp_path), weight=weight, labels={"war": "krieg"}).collect()
+        assert [(r.genre, r.position, r.movie_id) for r in sorted(rows, key=lambda r: r.position)] == [
+            ("krieg", 1, first), ("krieg", 2, 3 - first)]
+
+
 def test_single_item_form_equals_all_pairs(spark, sf_dir):
     ratings = spark.read.parquet(f"{sf_dir}/movie_ratings.parquet")
     one = {r.other: (round(r.score, 9), r.num_pairs)
@@ -99,3 +126,27 @@ def test_kfold_blocks(spark):
     ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating int, rated_at long")
     folds = sorted((r.rated_at, r.fold) for r in splits.kfold_split(ratings, 3).collect())
     assert [f for _, f in folds] == [1, 1, 1, 2, 2, 3, 3]
+
+
+@pytest.mark.parametrize("error", [0.2, 0.01, 1e-4])
+def test_kfold_orders_only_rows_near_the_borders(spark, monkeypatch, error):
+    monkeypatch.setattr(splits, "QUANTILE_ERROR", error)
+    ordered, position = [], splits.with_position
+
+    def counted(df, *args, **kwargs):
+        ordered.append(df.count())
+        return position(df, *args, **kwargs)
+
+    monkeypatch.setattr(splits, "with_position", counted)
+    # Made-up ratings; a fifth has no time and another fifth shares one.
+    rows = [(i, i % 7, None if i % 3 else 1, None if i % 5 == 0 else 500 if i % 5 == 1 else i * 37 % 3001)
+            for i in range(3000)] + [(3, 3, 1, 111)] * 9
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating int, rated_at long")
+    for k in (1, 3, 10):
+        got = splits.kfold_split(ratings, k).collect()
+        assert len(got) == len(rows)
+        key = [tuple((v is not None, v or 0) for v in (r.rated_at, r.user_id, r.movie_id, r.rating)) for r in got]
+        placed = sorted(zip(key, [r.fold for r in got]))
+        assert [f for _, f in placed] == [i * k // len(rows) + 1 for i in range(len(rows))]
+    if error < 0.2:
+        assert ordered[0] == 0 and ordered[1] < len(rows) / 2
