@@ -173,7 +173,7 @@ def last_steps(edges: DataFrame, source: int, target: int,
     checkpoint_root(edges.sparkSession)
     links = saved_links(edges)
     ahead = Search(links, source)
-    back = Search(saved_links(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))), target)
+    back = Search(saved_links(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))), target)
     going = back.advance()
     while going:
         hops = len(ahead.levels) + len(back.levels) - 2
@@ -236,6 +236,38 @@ def connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
                     .alias("component_id")))
 
 
+def clustering(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """(id, neighbors, triangles, clustering) of every vertex, with links taken as undirected.
+
+    ``clustering`` is the share of a vertex's pairs of neighbours that are linked.  Every link
+    points from the vertex with fewer neighbours to that with more.  Then no vertex, hubs
+    included, points to more than the square root of twice the number of links, and each
+    triangle is found once, from its vertex with the fewest neighbours.
+    """
+    checkpoint_root(edges.sparkSession)
+    ends = F.array("src", "dst")
+    links = (edges.filter("src <> dst").select(F.array_min(ends).alias("u"), F.array_max(ends).alias("v"))
+             .distinct().checkpoint())
+    degrees = (links.select(F.explode(F.array("u", "v")).alias("id")).groupBy("id")
+               .agg(F.count(F.lit(1)).alias("neighbors")).checkpoint())
+    low, high = (degrees.select(F.col("id").alias(c), F.struct("neighbors", "id").alias(f"rank_{c}"))
+                 for c in ("u", "v"))
+    ranked = links.join(low, "u").join(high, "v").select(
+        F.least("rank_u", "rank_v").alias("few"), F.greatest("rank_u", "rank_v").alias("many"))
+    pointed = ranked.select(F.col("few.id").alias("src"), F.col("many").alias("dst")).checkpoint()
+    x, y = pointed.alias("x"), pointed.alias("y")
+    open_ = x.join(y, (F.col("x.src") == F.col("y.src")) & (F.col("x.dst") < F.col("y.dst"))).select(
+        F.col("x.src").alias("first"), F.col("x.dst.id").alias("second"), F.col("y.dst.id").alias("third"))
+    closing = pointed.select(F.col("src").alias("second"), F.col("dst.id").alias("third"))
+    triangles = (open_.join(closing, ["second", "third"], "left_semi")
+                 .select(F.explode(F.array("first", "second", "third")).alias("id"))
+                 .groupBy("id").agg(F.count(F.lit(1)).alias("triangles")))
+    n, t = F.coalesce("neighbors", F.lit(0)), F.coalesce("triangles", F.lit(0))
+    return (vertices.select("id").distinct().join(degrees, "id", "left").join(triangles, "id", "left")
+            .select("id", n.alias("neighbors"), t.alias("triangles"),
+                    F.when(n > 1, t / (n * (n - 1) / 2)).otherwise(0.0).alias("clustering")))
+
+
 def pagerank(edges: DataFrame, vertices: DataFrame, damping: float = 0.85,
              tolerance: float = 5e-5, max_rounds: int = 200) -> DataFrame:
     """``(id, rank)`` of every vertex; the ranks sum to 1.

@@ -238,3 +238,34 @@ def recommend_for_users(ratings: DataFrame, pairs: DataFrame, k: int = 10,
               .drop("own"))
     order = [F.desc("predicted"), F.desc("support"), F.asc("cand")]
     return top_k_per_group(scored, ["user_id"], order, k, name="rank")
+
+
+def bought_together(purchases: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Rules (item_id, also_item_id, customers, confidence, lift) of items the same customers buy.
+
+    At least ``min_share`` of all customers must have bought both items, and more than chance
+    would have it.  Rows with negative amounts are refunds and don't count.  An item with too
+    few buyers is in no rule, so it is left out before items are paired.
+    """
+    checkpoint_root(purchases.sparkSession)
+    bought = (purchases.filter(F.col("amount").isNull() | (F.col("amount") >= 0))
+              .select(F.col("customer_id").alias("user_id"), F.col("item_id").alias("item"))
+              .distinct().checkpoint())
+    everyone = bought.select("user_id").distinct().count()
+    share = F.lit(float(max(everyone, 1)))
+    buyers = (bought.groupBy("item").agg(F.count(F.lit(1)).alias("buyers"))
+              .filter(F.col("buyers") / share >= min_share))
+    pairs = (user_item_pairs(bought.join(buyers, "item", "left_semi").checkpoint())
+             .groupBy(F.col("a.item").alias("item1"), F.col("b.item").alias("item2"))
+             .agg(F.count(F.lit(1)).alias("customers")).filter(F.col("customers") / share >= min_share))
+    rules = (both_directions(pairs, "item_id", "also_item_id", "customers")
+             .join(buyers.select(F.col("item").alias("item_id"), F.col("buyers").alias("own")), "item_id")
+             .join(buyers.select(F.col("item").alias("also_item_id"), F.col("buyers").alias("other")),
+                   "also_item_id"))
+    # In whole numbers, as quotients could round to equal values.
+    whole = "decimal(19,0)"
+    lifted = (F.col("customers").cast(whole) * F.lit(everyone).cast(whole)
+              > F.col("own").cast(whole) * F.col("other").cast(whole))
+    confidence = F.col("customers") / F.col("own")
+    return rules.filter(lifted).select("item_id", "also_item_id", "customers", confidence.alias("confidence"),
+                                       (confidence / (F.col("other") / share)).alias("lift"))

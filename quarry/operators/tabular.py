@@ -7,7 +7,7 @@ partial row per partition, not a share of the raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import ceil_div, round_mean_half_up, tenths_c_to_f
@@ -98,3 +98,21 @@ def monthly_climate(readings: DataFrame) -> DataFrame:
         (F.avg("high") * 0.1 * 1.8 + 32).alias("mean_high_f"),
         (F.sum("rain") * 0.1).alias("rain_mm"),
         F.count_if(F.col("low") < 0).alias("frost_days"))
+
+
+def frost_spells(readings: DataFrame) -> DataFrame:
+    """Runs of days with a low below freezing: (station_id, start_date, end_date, days, lowest).
+
+    A day's low is its smallest exact TMIN value; a day without one ends a spell.  Values
+    stay in tenths of a degree Celsius.  Dates that don't exist are left out.
+    """
+    text = F.col("obs_date").cast("string")
+    day = F.when(text.rlike(r"^\d{8}$"), F.try_to_timestamp(text, F.lit("yyyyMMdd")).cast("date"))
+    frost = (readings.filter((F.col("measure") == "TMIN") & F.col("value").isNotNull())
+             .groupBy("station_id", day.alias("day")).agg(F.min("value").alias("low"))
+             .filter("day IS NOT NULL AND low < 0"))
+    # Within a spell, dates and row numbers rise together.
+    nth = F.row_number().over(Window.partitionBy("station_id").orderBy("day"))
+    return (frost.withColumn("spell", F.date_sub("day", nth)).groupBy("station_id", "spell")
+            .agg(F.min("day").alias("start_date"), F.max("day").alias("end_date"),
+                 F.count(F.lit(1)).alias("days"), F.min("low").alias("lowest")).drop("spell"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import strip_non_ascii
 from quarry.functions.text import NON_WORD_RUN, WHITESPACE_RUN
+from quarry.session import checkpoint_root
 
 
 def whitespace_tokens(c) -> F.Column:
@@ -81,3 +82,33 @@ def line_stats(lines: DataFrame, col: str = "value") -> DataFrame:
         F.sum(F.when(F.col("__t") == 0, 1).otherwise(0)).cast("bigint").alias("blank_lines"),
         F.coalesce(F.sum("__t"), F.lit(0)).cast("bigint").alias("tokens"),
         F.coalesce(F.max("__t"), F.lit(0)).cast("bigint").alias("longest_line"))
+
+
+def collocations(lines: DataFrame, col: str = "value", least: int = 5, strength: float = 10.83) -> DataFrame:
+    """(word1, word2, n, strength): words that follow each other more often than chance would have it.
+
+    ``strength`` is the log-likelihood ratio of the two words' occurrences (Dunning, "Accurate
+    Methods for the Statistics of Surprise and Coincidence", 1993); pairs never cross lines.
+    """
+    checkpoint_root(lines.sparkSession)
+    words = lines.select(word_tokens(col).alias("w")).filter(F.size("w") > 1)
+    both = F.arrays_zip(F.slice("w", F.lit(1), F.size("w") - 1).alias("word1"),
+                        F.slice("w", F.lit(2), F.size("w") - 1).alias("word2"))
+    pairs = (words.select(F.inline(both)).toDF("word1", "word2").groupBy("word1", "word2")
+             .agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    total = pairs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    first = pairs.groupBy("word1").agg(F.sum("n").alias("a"))
+    second = pairs.groupBy("word2").agg(F.sum("n").alias("b"))
+    found = pairs.filter(F.col("n") >= least).join(first, "word1").join(second, "word2")
+    n, a, b, every = F.col("n"), F.col("a"), F.col("b"), F.lit(total)
+
+    def part(seen, row, column):
+        expected = row.cast("double") * column / every
+        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
+
+    ratio = 2 * (part(n, a, b) + part(a - n, a, every - b) + part(b - n, every - a, b)
+                 + part(every - a - b + n, every - a, every - b))
+    whole = "decimal(19,0)"
+    more = n.cast(whole) * every.cast(whole) > a.cast(whole) * b.cast(whole)
+    return (found.filter(more).select("word1", "word2", "n", ratio.alias("strength"))
+            .filter(F.col("strength") >= strength))

@@ -94,3 +94,26 @@ SELECT count(*) AS lines, CAST(sum(CASE WHEN k = 0 THEN 1 ELSE 0 END) AS BIGINT)
        CAST(sum(k) AS BIGINT) AS tokens, CAST(max(k) AS BIGINT) AS longest_line
 FROM t
 """
+
+
+def book_collocations(spark: SparkSession, folder: str, least: int = 5, strength: float = 10.83) -> DataFrame:
+    """Set phrases and names: words that follow each other far more often than by chance."""
+    return text.collocations(_lines(spark, folder), least=least, strength=strength)
+
+
+BOOK_COLLOCATIONS_SQL = r"""
+WITH w AS (SELECT list_filter(regexp_split_to_array(lower(value), '[^\pL\pN_]+'), lambda x: x <> '') AS w
+           FROM book_lines),
+t AS (SELECT unnest(list_zip(w[:-2], w[2:])) AS p FROM w WHERE len(w) > 1),
+c AS (SELECT p[1] AS word1, p[2] AS word2, count(*)::DOUBLE AS n FROM t GROUP BY ALL),
+s AS (SELECT *, sum(n) OVER (PARTITION BY word1) AS a, sum(n) OVER (PARTITION BY word2) AS b,
+             sum(n) OVER () AS every FROM c),
+o AS (SELECT word1, word2, n, n * every > a * b AS more, 2 * (
+        n * ln(n * every / (a * b))
+        + CASE WHEN a > n THEN (a - n) * ln((a - n) * every / (a * (every - b))) ELSE 0 END
+        + CASE WHEN b > n THEN (b - n) * ln((b - n) * every / ((every - a) * b)) ELSE 0 END
+        + CASE WHEN every - a - b + n > 0 THEN (every - a - b + n)
+               * ln((every - a - b + n) * every / ((every - a) * (every - b))) ELSE 0 END) AS strength
+      FROM s)
+SELECT word1, word2, n::BIGINT AS n, strength FROM o WHERE n >= 5 AND more AND strength >= 10.83
+"""

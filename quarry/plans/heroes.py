@@ -253,3 +253,26 @@ def hero_pagerank(spark: SparkSession, folder: str) -> DataFrame:
         F.explode(F.concat(F.array("src"), "neighbors")).alias("id")).filter("id IS NOT NULL")
     ranks = graph.pagerank(graph.edge_tokens(lines), ids)
     return ranks.join(_names(spark, folder), "id", "left").select("id", "name", "rank")
+
+
+def hero_clustering(spark: SparkSession, folder: str) -> DataFrame:
+    """How many pairs of every vertex's neighbours know each other, with its name."""
+    parsed = graph.parse_adjacency_lines(_lines(spark, folder))
+    ids = parsed.select(F.explode(F.concat(F.array("src"), "neighbors")).alias("id")).filter("id IS NOT NULL")
+    found = graph.clustering(graph.edge_tokens(_lines(spark, folder)), ids)
+    return found.join(_names(spark, folder), "id", "left").select(
+        "id", "name", "neighbors", "triangles", "clustering")
+
+
+HERO_CLUSTERING_SQL = f"""
+WITH {_PIECES},
+verts AS (SELECT src AS id FROM lines UNION SELECT dst FROM tokens),
+e AS (SELECT src AS a, dst AS b FROM tokens WHERE src <> dst UNION SELECT dst, src FROM tokens WHERE src <> dst),
+d AS (SELECT a AS id, count(*) AS neighbors FROM e GROUP BY a),
+t AS (SELECT x.a AS id, count(*) AS triangles FROM e x JOIN e y ON x.a = y.a AND x.b < y.b
+      JOIN e z ON z.a = x.b AND z.b = y.b GROUP BY x.a)
+SELECT verts.id, name, coalesce(neighbors, 0) AS neighbors, coalesce(triangles, 0) AS triangles,
+       CASE WHEN neighbors > 1 THEN coalesce(triangles, 0) / (neighbors * (neighbors - 1) / 2) ELSE 0.0 END
+       AS clustering
+FROM verts LEFT JOIN d USING (id) LEFT JOIN t USING (id) LEFT JOIN hero_names ON hero_id = verts.id
+"""

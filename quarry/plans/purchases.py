@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.ordering import with_position
+from quarry.operators.recommend import bought_together
 from quarry.operators.tabular import exact_total
 from quarry.session import fresh_folder
 from quarry.sources.sinks import write_report
@@ -89,3 +90,21 @@ SELECT CAST(row_number() OVER (ORDER BY total, customer_id) AS INTEGER) AS posit
        'userID ' || customer_id || ' has spent ' || printf('%.5f', total) || ' dollars' AS line
 FROM t WHERE total IS NOT NULL
 """
+
+
+def items_bought_together(spark: SparkSession, folder: str, min_share: float = 0.01) -> DataFrame:
+    """Rules 'who buys this item also buys that one', with their confidence and lift."""
+    return bought_together(read_table(spark, folder, TABLE), min_share)
+
+
+ITEMS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT customer_id, item_id FROM purchase_records WHERE amount IS NULL OR amount >= 0),
+n AS (SELECT count(DISTINCT customer_id) AS everyone FROM b),
+i AS (SELECT item_id, count(*) AS buyers FROM b GROUP BY item_id),
+p AS (SELECT x.item_id, y.item_id AS also_item_id, count(*) AS customers
+      FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.item_id <> y.item_id GROUP BY 1, 2)
+SELECT p.item_id, also_item_id, customers, customers / own.buyers AS confidence,
+       customers / own.buyers / (other.buyers / everyone) AS lift
+FROM p JOIN i own ON own.item_id = p.item_id JOIN i other ON other.item_id = also_item_id, n
+WHERE customers / everyone >= 0.01 AND customers * everyone > own.buyers * other.buyers
+"""

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions import tenths_c_to_f
 from quarry.operators.ordering import with_position
-from quarry.operators.tabular import extreme_reading, extreme_temperature_f, monthly_climate
+from quarry.operators.tabular import (extreme_reading, extreme_temperature_f, frost_spells,
+                                      monthly_climate)
 from quarry.sources.tables import read_table
 
 TABLE = "weather_readings"
@@ -133,3 +134,22 @@ SELECT station_id, CAST(obs_date // 100 AS INTEGER) AS month,
        CAST(sum(rain) AS DOUBLE) * 0.1 AS rain_mm, count(*) FILTER (low < 0) AS frost_days
 FROM d GROUP BY station_id, obs_date // 100
 """
+
+
+def station_frost_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Every run of consecutive frost days of each station, with its lowest temperature in °F."""
+    spells = frost_spells(read_table(spark, folder, TABLE))
+    return spells.select("station_id", "start_date", "end_date", "days",
+                         tenths_c_to_f("lowest").alias("lowest_f"))
+
+
+STATION_FROST_SPELLS_SQL = """
+WITH d AS (SELECT station_id, CAST(try_strptime(CAST(obs_date AS VARCHAR), '%Y%m%d') AS DATE) AS day,
+                  min(value) AS low
+           FROM weather_readings WHERE measure = 'TMIN' AND value IS NOT NULL GROUP BY 1, 2),
+f AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY station_id ORDER BY day) AS INTEGER) AS spell
+      FROM d WHERE low < 0 AND day IS NOT NULL)
+SELECT station_id, min(day) AS start_date, max(day) AS end_date, count(*) AS days,
+       round(min(low) * 0.1 * 1.8 + 32, 2) AS lowest_f
+FROM f GROUP BY station_id, spell
+"""

@@ -25,9 +25,10 @@ IN_USE = "bucket int, slot int, change bigint"
 
 def _in_use(spark: SparkSession, table: str) -> list[tuple[int, int, int]]:
     """(bucket, slot, change) of every filled bucket after the latest change."""
-    changes = spark.read.schema(IN_USE).parquet(*[f"{table}/in_use/turn={t}" for t in (0, 1)])
-    latest = changes.agg(F.max("change")).first()[0]
-    return [tuple(r) for r in changes.filter(F.col("change") == F.lit(latest)).collect()]
+    # Two changes at most, with a row for each bucket.
+    rows = spark.read.schema(IN_USE).parquet(*[f"{table}/in_use/turn={t}" for t in (0, 1)]).collect()
+    latest = max((r["change"] for r in rows), default=None)
+    return [tuple(r) for r in rows if r["change"] == latest]
 
 
 def _read(spark: SparkSession, table: str, schema: str, places: list[tuple]) -> DataFrame:
@@ -50,13 +51,12 @@ def read(spark: SparkSession, table: str, schema: str) -> DataFrame:
 
 def upsert(batch: DataFrame, table: str, key: Sequence[str], newest: Sequence[str],
            buckets: int = BUCKETS) -> None:
-    """Take ``batch`` into the table: of rows with one key, that with the largest ``newest`` stays.
+    """Take ``batch`` into a table made by ``create``; of each key the row with the largest ``newest`` stays.
 
     Taking the same rows in again changes nothing.  ``buckets`` must not change later.
     """
     spark = batch.sparkSession
     checkpoint_root(spark)
-    create(spark, table)
     rest = [c for c in batch.columns if c not in key and c not in newest]
     order = F.struct(*newest, *rest)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in batch.schema)

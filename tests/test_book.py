@@ -11,6 +11,7 @@ CASES = [
     (book.word_count_words, book.WORD_COUNT_WORDS_SQL),
     (book.word_count_sorted_report, book.WORD_COUNT_SORTED_REPORT_SQL),
     (book.book_line_stats, book.BOOK_LINE_STATS_SQL),
+    (book.book_collocations, book.BOOK_COLLOCATIONS_SQL),
 ]
 
 

@@ -19,6 +19,7 @@ CASES = [
     (heroes.degrees_of_separation, heroes.DEGREES_OF_SEPARATION_SQL),
     (heroes.bfs_intermediaries, heroes.BFS_INTERMEDIARIES_SQL),
     (heroes.hero_components, heroes.HERO_COMPONENTS_SQL),
+    (heroes.hero_clustering, heroes.HERO_CLUSTERING_SQL),
 ]
 
 

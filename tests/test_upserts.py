@@ -9,6 +9,12 @@ from quarry.streaming import upserts
 SCHEMA = "user long, item long, rating int, at long"
 
 
+def _table(spark):
+    table = fresh_folder(spark, "upserts-test")
+    upserts.create(spark, table)
+    return table
+
+
 def _files(table):
     return {os.path.join(folder, name) for folder, _, names in os.walk(table.removeprefix("file:") + "/rows")
             for name in names if name.endswith(".parquet")}
@@ -20,7 +26,7 @@ def test_newest_rows_stay_whatever_the_batches(spark):
     want = {}
     for user, item, rating, at in rows:
         want[user, item] = max(want.get((user, item), (-1, -1)), (at, rating))
-    table = fresh_folder(spark, "upserts-test")
+    table = _table(spark)
     for start, end in ((0, 100), (100, 250), (50, 180), (250, 250), (250, 400)):
         upserts.upsert(spark.createDataFrame(rows[start:end], SCHEMA), table, ["user", "item"], ["at", "rating"], 8)
     got = {(r.user, r.item): (r.at, r.rating) for r in upserts.read(spark, table, SCHEMA).collect()}
@@ -31,7 +37,7 @@ def test_newest_rows_stay_whatever_the_batches(spark):
 
 
 def test_a_batch_rewrites_only_the_buckets_it_touches(spark):
-    table = fresh_folder(spark, "upserts-test")
+    table = _table(spark)
     all_users = spark.createDataFrame([(u, 1, 3, 1) for u in range(200)], SCHEMA)
     upserts.upsert(all_users, table, ["user"], ["at"], 16)
     before = _files(table)
@@ -43,7 +49,7 @@ def test_a_batch_rewrites_only_the_buckets_it_touches(spark):
 
 
 def test_a_batch_that_stopped_halfway_changes_nothing(spark, monkeypatch):
-    table = fresh_folder(spark, "upserts-test")
+    table = _table(spark)
     first = spark.createDataFrame([(u, 1, 3, 1) for u in range(50)], SCHEMA)
     later = spark.createDataFrame([(u, 1, 5, 2) for u in range(25)], SCHEMA)
     upserts.upsert(first, table, ["user"], ["at"], 4)
@@ -59,6 +65,5 @@ def test_a_batch_that_stopped_halfway_changes_nothing(spark, monkeypatch):
 
 
 def test_empty_table(spark):
-    table = fresh_folder(spark, "upserts-test")
-    upserts.create(spark, table)
+    table = _table(spark)
     assert upserts.read(spark, table, SCHEMA).count() == 0
