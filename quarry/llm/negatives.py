@@ -34,8 +34,13 @@ PART_ANCHORS = 4096
 ANCHORS_AT_ONCE = 512
 # Bits per component of a turned anchor.
 PLANES = 6
-# Doubles hold whole numbers exactly up to here.
-EXACT = 2.0**53
+# Scores below this are exact as doubles, and leave bits of a 64-bit number for a row's place.
+EXACT = 2.0**47
+PLACE_BITS = 16
+# What single precision may add to or take from a cosine.
+SLACK = 1e-3
+# In place of a score.
+NONE = np.iinfo(np.int64).min
 ROTATION_SEED = 7
 
 
@@ -99,43 +104,42 @@ def intervals(anchors: np.ndarray, codes: np.ndarray, size: np.ndarray,
     levels = np.rint((turned + top) / step).astype(np.int64)
     off = np.linalg.norm(turned - (levels * step - top), axis=1)[:, None]
     ones = np.bitwise_count(codes).sum(axis=1, dtype=np.int64)
-    common = np.zeros((len(anchors), len(codes)), np.int64)
+    common = np.zeros((len(anchors), len(codes)), np.int32)
     for p in range(PLANES):
         plane = np.packbits(levels >> p & 1, axis=1).view(np.uint64)
         for w in range(codes.shape[1]):
-            common += np.bitwise_count(plane[:, w, None] & codes[:, w]).astype(np.int64) << p
+            common += np.left_shift(np.bitwise_count(plane[:, w, None] & codes[:, w]), p, dtype=np.int32)
     # The anchor's cosine with the code, from sums of levels where the code has ones.
-    cosine = (step * (2 * common - levels.sum(axis=1)[:, None]) - top * (2 * ones - padded)) / padded**0.5
-    rest = np.sqrt(np.maximum(1 - alignment**2, 0))
+    root = padded**0.5
+    cosine = common * (2 * step / root).astype(np.float32)
+    cosine -= ((step * levels.sum(axis=1)[:, None] - top * padded) / root).astype(np.float32)
+    cosine -= (2 * top / root).astype(np.float32) * ones.astype(np.float32)
+    aligned, off = alignment.astype(np.float32), off.astype(np.float32)
+    rest = np.sqrt(np.maximum(1 - alignment**2, 0)).astype(np.float32)
     low, high = np.clip(cosine - off, -1, 1), np.clip(cosine + off, -1, 1)
-    highest = np.where(high >= alignment, 1, alignment * high + rest * np.sqrt(1 - high**2))
-    lowest = np.where(low <= -alignment, -1, alignment * low - rest * np.sqrt(1 - low**2))
-    scale = length[:, None] * size
-    slack = 1e-9 * scale + 1
-    return lowest * scale - slack, highest * scale + slack
-
-
-def _scores(anchors: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Whole inner products; scores must fit 64 bits."""
-    longest = np.linalg.norm(anchors.astype(float), axis=1).max(initial=0) * np.linalg.norm(
-        rows.astype(float), axis=1).max(initial=0)
-    if longest < EXACT:
-        return (anchors.astype(float) @ rows.astype(float).T).astype(np.int64)
-    return anchors @ rows.T
-
-
-NONE = np.iinfo(np.int64).min
+    highest = np.where(high >= aligned, 1, aligned * high + rest * np.sqrt(1 - high * high))
+    lowest = np.where(low <= -aligned, -1, aligned * low - rest * np.sqrt(1 - low * low))
+    scale = (length[:, None] * size).astype(np.float32)
+    return (lowest - SLACK) * scale - 1, (highest + SLACK) * scale + 1
 
 
 def _ranked(anchors: np.ndarray, rows: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Scores of the wanted pairs from high to low, with their rows; ``NONE`` after the last.
+    """Whole scores of the wanted pairs from high to low, with their rows; ``NONE`` after the last.
 
-    Rows come in order of their ids, so equal scores do as well.
+    Rows come in order of their ids, so equal scores do as well.  Scores must fit 64 bits.
     """
     used = np.flatnonzero(wanted.any(axis=0))
-    scores = np.where(wanted[:, used], _scores(anchors, rows[used]), NONE)
-    order = np.argsort(-scores.astype(float) if np.abs(scores[scores != NONE]).max(initial=0) < EXACT
-                       else ~scores, axis=1, kind="stable")
+    x, y = anchors.astype(float), rows[used].astype(float)
+    longest = np.linalg.norm(x, axis=1).max(initial=0) * np.linalg.norm(y, axis=1).max(initial=0)
+    if longest < EXACT and len(used) < 2**PLACE_BITS:
+        # Score and place in one number sort fastest; a smaller place counts as more.
+        last = 2**PLACE_BITS - 1
+        packed = (x @ y.T).astype(np.int64) << PLACE_BITS | last - np.arange(len(used))
+        packed = -np.sort(-np.where(wanted[:, used], packed, NONE + 1), axis=1)
+        none = packed == NONE + 1
+        return np.where(none, NONE, packed >> PLACE_BITS), used[np.where(none, 0, last - (packed & last))]
+    scores = np.where(wanted[:, used], anchors @ rows[used].T, NONE)
+    order = np.argsort(~scores, axis=1, kind="stable")
     return np.take_along_axis(scores, order, axis=1), used[order]
 
 
@@ -208,14 +212,17 @@ def _negatives(width: int, k: int, least: int, most: int):
                 scores, at = _ranked(vectors, block.vectors, wanted)
                 for nth in range(max(map(len, positives), default=0)):
                     has = np.flatnonzero([len(p) > nth for p in positives])
-                    bar = np.array([bars[i][nth] for i in has], np.int64)[:, None]
-                    known = scores[has] != NONE
-                    held = np.where(known, scores[has], 0)
-                    fits = known & (100 * held <= most * bar) & (100 * held >= least * bar)
-                    a, place = np.nonzero(fits & (np.cumsum(fits, axis=1) <= k))
-                    i = has[a]
+                    bar = np.array([bars[i][nth] for i in has], np.int64)
+                    # The first k scores that aren't too high, unless they are too low.
+                    first = (scores[has] > (most * bar // 100)[:, None]).sum(axis=1)
+                    place = first[:, None] + np.arange(k)
+                    inside = place < scores.shape[1]
+                    place[~inside] = 0
+                    held = scores[has[:, None], place] if scores.shape[1] else np.zeros(place.shape, int)
+                    a, nearest = np.nonzero(inside & (held >= -(-least * bar // 100)[:, None]))
+                    i, place = has[a], place[a, nearest]
                     chosen = np.array([positives[j][nth]["positive_id"] for j in i], np.int64)
-                    out.append((ids[i], chosen, bar[a, 0], block.ids[at[i, place]], scores[i, place]))
+                    out.append((ids[i], chosen, bar[a], block.ids[at[i, place]], scores[i, place]))
         columns = [np.concatenate(c) for c in zip(*out)] or [np.zeros(0, np.int64)] * 5
         return pa.table(dict(zip(("anchor_id", "positive_id", "positive_score", "negative_id",
                                   "negative_score"), columns)))
