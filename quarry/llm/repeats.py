@@ -271,7 +271,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, key: str = "doc_id",
         hashes = _rolled(block.hashes, window)
         _, first = np.unique(hashes[asked], return_index=True)
         known[np.delete(asked, first)] = True
-        asked = asked[first]
+        # In text order, as neighbouring rows then compress well.
+        asked = asked[np.sort(first)]
         start, end = _runs(known)
         at = np.r_[asked, start]
         # Known repeats are spread by their places.
