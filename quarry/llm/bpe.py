@@ -39,7 +39,8 @@ LONGEST_WORD = 64
 CACHED_WORDS = 150_000
 GROUP_CHARS = 1_000_000
 # How byte-level BPE cuts a text before merging.
-LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{100000,}")
+LONG_RUN = 100_000
+LONG_SPACE = re.compile(rf"[^\S\x1c-\x1f]{{{LONG_RUN},}}")
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -123,6 +124,8 @@ class Encoder:
         of ``PIECES`` would exhaust the pattern's stack.  The last character before a word
         belongs to what follows.
         """
+        if len(text) < LONG_RUN:
+            return np.array(self.merger.encode(text, allowed_special="all"), "<u4").tobytes()
         ids, start = [], 0
         for run in LONG_SPACE.finditer(text):
             end = run.end()
