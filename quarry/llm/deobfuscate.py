@@ -38,7 +38,7 @@ DISGUISED = re.compile(rf"(?<![^\W\d_])(?<![{_MARKS}])(?=[{_MARKS}]*+[^\W\d_])(?
                        r"|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*)")
 # Quick tests that a text may hold anything to decode: a look-alike beside a
 # letter, a character three times in a row, single characters set apart.
-HINTS = (re.compile(rf"[{_MARKS}][^\W\d_]|[^\W\d_][{_MARKS}]"), re.compile(r"(.)\1\1"),
+HINTS = (re.compile(rf"[{_MARKS}](?:(?=[^\W\d_])|(?<=[^\W\d_].))"), re.compile(r"(.)\1\1"),
          re.compile(r"[ .\-_*]\w[ .\-_*]\w[ .\-_*]"))
 
 

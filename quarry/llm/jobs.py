@@ -58,7 +58,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit(docs.join(F.broadcast(labels), "doc_id", "left"))
     return toxicity.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score",
-        (F.col("score") >= 0.7).cast("int").alias("predicted"))
+        (F.col("score") >= toxicity.SCORE_AT_BAR).cast("int").alias("predicted"))
 
 
 def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:

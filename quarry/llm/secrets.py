@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re._constants as ops
 import re._parser as parser
+from collections.abc import Callable
 from itertools import product
 from typing import NamedTuple
 
@@ -127,32 +128,47 @@ def candidates(index: DataFrame, key: str, queries: dict[str, Query]) -> DataFra
             .select(key, kinds.alias("_kinds")).filter(F.size("_kinds") > 0))
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` evaluated once, however often ``use`` names it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each value combined with all before it, in n log n steps.
+
+    Every pass combines values with those twice as far before them as the last pass did.
+    """
+    passes = F.sequence(F.lit(0), F.length(F.bin(F.size(values))))
+
+    def one_pass(acc: Column, n: Column) -> Column:
+        return F.transform(acc, lambda x, i: F.coalesce(
+            combine(x, F.get(acc, i - F.pow(F.lit(2), n).cast("int"))), x))
+
+    return F.aggregate(passes, values, one_pass)
+
+
 def rule_spans(text: Column, rule: Rule, order: int) -> Column:
     """Places of the rule's findings: leftmost matches first, none overlapping."""
-    gaps = F.split(text, rule.pattern, -1)
     pattern = F.lit(rule.pattern)
-    matches = F.arrays_zip(
-        F.transform(gaps, F.length).alias("gap"),
-        F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.length).alias("size"),
-        F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length).alias("secret"))
-    empty = F.array().cast("array<struct<start:int,order:int,end:int,secret:int>>")
+    gaps = F.transform(F.split(text, rule.pattern, -1), F.length)
+    sizes = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.length)
+    secrets = F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length)
 
-    def place(acc: Column, m: Column) -> Column:
-        start = acc["at"] + m["gap"]
-        end = start + F.coalesce(m["size"], F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"),
-                        m["secret"].alias("secret"))
-        return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
+    def placed(sizes: Column) -> Column:
+        # The text after the last match has no size.
+        steps = F.zip_with(gaps, sizes, lambda gap, size: gap + F.coalesce(size, F.lit(0)))
+        ends = let(steps, lambda s: running(s, lambda a, b: a + b))
+        return F.arrays_zip(ends.alias("end"), sizes.alias("size"), secrets.alias("secret"))
 
-    placed = F.aggregate(matches, F.struct(F.lit(0).alias("at"), empty.alias("spans")),
-                         place, lambda acc: acc["spans"])
-    # The text after the last match comes without a match and is left out here.
-    return F.filter(placed, lambda s: s["secret"] >= rule.min_chars)
+    found = F.filter(let(sizes, placed), lambda m: m["secret"] >= rule.min_chars)
+    return F.transform(found, lambda m: F.struct(
+        (m["end"] - m["size"]).alias("start"), F.lit(order).alias("order"), m["end"].alias("end"),
+        m["secret"].alias("secret")))
 
 
 def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                 rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``docs`` with ``secrets``: findings as structs (start, order, end, secret), by start.
+                 rules: tuple[Rule, ...] = RULES, name: str = "secrets") -> DataFrame:
+    """``docs`` with the findings in column ``name``: structs (start, order, end, secret), by start.
 
     ``start`` and ``end`` count code points, ``end`` exclusive; ``order`` is the
     rule's place in ``rules`` and ``secret`` the secret's length.
@@ -173,19 +189,42 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text",
         else:
             spans.append(F.when(body.rlike(rule.pattern), rule_spans(body, rule, order))
                          .otherwise(none))
-    return joined.withColumn("secrets", F.array_sort(F.concat(*spans))).drop("_kinds")
+    return joined.withColumn(name, F.array_sort(F.concat(*spans))).drop("_kinds")
 
 
 def masked(text: Column, spans: Column) -> Column:
     """``text`` with every finding replaced by a mask; overlapping ones share one."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    # In UTF-32 every character takes four bytes, so a piece is reached without reading what
+    # comes before it.  The mark at the start of a piece is not part of the text.
+    mark = F.unhex(F.lit("0000FEFF"))
+
+    def piece(wide: Column, start: Column, end: Column) -> Column:
+        return F.decode(F.concat(mark, F.substring(wide, start * 4 + 1, (end - start) * 4)), "UTF-32")
+
+    def cut(wide: Column, covered: Column) -> Column:
+        def before(span: Column, i: Column) -> Column:
+            at = F.coalesce(F.get(covered, i - 1), F.lit(0))
+            return F.when(span["start"] >= at, F.concat(piece(wide, at, span["start"]), F.lit(MASK)))
+
+        # array_join leaves out the NULL of a finding that begins inside another.
+        last = F.element_at(covered, -1)
+        return F.concat(F.array_join(F.transform(spans, before), ""),
+                        piece(wide, last, (F.octet_length(wide) / 4).cast("int")))
 
-    def add(acc: Column, s: Column) -> Column:
-        parts = F.when(s["start"] >= acc["at"], F.concat(acc["parts"], F.array(
-            F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit(MASK))))
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"),
-                        F.coalesce(parts, acc["parts"]).alias("parts"))
+    return F.when(F.size(spans) == 0, text).otherwise(
+        let(F.encode(text, "UTF-32"), lambda wide: let(
+            let(F.transform(spans, lambda s: s["end"]), lambda ends: running(ends, F.greatest)),
+            lambda covered: cut(wide, covered))))
 
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(
-        spans, start, add, lambda acc: F.concat(
-            F.array_join(acc["parts"], ""), F.substring(text, acc["at"] + 1, F.length(text)))))
+
+def mask_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text",
+                 rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """``docs`` with a mask in place of each secret in ``text``; all other columns stay as they are.
+
+    Every row is kept, also those with a NULL text, and rows that share an id.
+    """
+    name = "secrets"
+    while name in {c.lower() for c in docs.columns}:
+        name += "_"
+    found = find_secrets(docs, key, text, rules, name)
+    return found.withColumn(text, masked(F.col(text), F.col(name))).select(docs.columns)
