@@ -26,9 +26,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with a mask in place of each secret."""
-    found = secrets.find_secrets(docs)
-    return (found.withColumn("text", secrets.masked(F.col("text"), F.col("secrets")))
-            .withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns))
+    return (secrets.mask_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+            .select(docs.columns))
 
 
 def sample_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
