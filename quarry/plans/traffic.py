@@ -2,13 +2,14 @@
 
 The report lives in a folder with three tables:
 
-* ``requests``: what each log file adds to a day, page and host, written once per run;
+* ``requests``: what each log file adds to a day, page and host, partitioned by run and day;
 * ``report``: the result, partitioned by day;
 * ``files``: the log files taken in, and by which run.
 
-A run reads only files that are not listed yet and rewrites only the days they
-add to.  It lists its files last, so a run that stops midway leaves nothing that
-counts, and the next run takes its files in again.
+A run reads only files that are not listed yet.  Of the requests and the report it
+reads and rewrites only the days they add to, however long the history is.  It lists
+its files last, so a run that stops midway leaves nothing that counts, and the next
+run takes its files in again.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ from quarry.operators import logs
 from quarry.session import checkpoint_root
 
 FILES = "file_name string, run string"
-REQUESTS = ("run string, file_name string, page string, host string, requests bigint, "
-            "errors bigint, day date")
+REQUESTS = ("file_name string, page string, host string, requests bigint, errors bigint, "
+            "run string, day string")
+# The partition of requests whose time names no day; a NULL would match no other.
+NO_DAY = "none"
 REPORT = "page string, requests bigint, hosts bigint, errors bigint, day date"
 
 
@@ -40,6 +43,15 @@ def page_requests(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status") >= 500).alias("errors"))
 
 
+def changed_days(requests: DataFrame, run: str) -> DataFrame:
+    """The days that ``run`` adds to.
+
+    They are few (a calendar's days at most), so they are broadcast; Spark then opens only
+    these days' partitions.
+    """
+    return F.broadcast(requests.filter(F.col("run") == run).select("day").distinct())
+
+
 def update_daily_traffic(lines: DataFrame, table: str) -> DataFrame:
     """Take the log files of ``lines`` into the report in folder ``table``; return the report.
 
@@ -48,24 +60,25 @@ def update_daily_traffic(lines: DataFrame, table: str) -> DataFrame:
     """
     spark = lines.sparkSession
     checkpoint_root(spark)
-    for name, schema in (("files", FILES), ("requests", REQUESTS)):
-        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{table}/{name}")
-    run = uuid.uuid4().hex
+    spark.createDataFrame([], FILES).write.mode("ignore").parquet(f"{table}/files")
+    (spark.createDataFrame([], REQUESTS).write.mode("ignore").partitionBy("run", "day")
+     .parquet(f"{table}/requests"))
+    run = f"run-{uuid.uuid4().hex}"
     taken = spark.read.schema(FILES).parquet(f"{table}/files")
     new = lines.join(taken, "file_name", "left_anti")
     arrived = new.select("file_name", F.lit(run).alias("run")).distinct().checkpoint()
 
     (page_requests(new).withColumn("run", F.lit(run))
-     .write.mode("append").parquet(f"{table}/requests"))
+     .withColumn("day", F.coalesce(F.col("day").cast("string"), F.lit(NO_DAY))).hint("rebalance", "day")
+     .write.mode("append").partitionBy("run", "day").parquet(f"{table}/requests"))
     requests = spark.read.schema(REQUESTS).parquet(f"{table}/requests")
-    changed = requests.filter(F.col("run") == run).select(F.col("day").alias("changed")).distinct()
-    per_host = (requests.join(changed, F.col("day").eqNullSafe(F.col("changed")), "left_semi")
+    per_host = (requests.join(changed_days(requests, run), "day", "left_semi")
                 .join(taken.unionByName(arrived), ["run", "file_name"], "left_semi")
                 .groupBy("day", "page", "host")
                 .agg(F.sum("requests").alias("requests"), F.sum("errors").alias("errors")))
     report = per_host.groupBy("day", "page").agg(
         F.sum("requests").alias("requests"), F.count(F.nullif("host", F.lit(""))).alias("hosts"),
-        F.sum("errors").alias("errors"))
+        F.sum("errors").alias("errors")).withColumn("day", F.nullif("day", F.lit(NO_DAY)).cast("date"))
     (report.hint("rebalance", "day").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{table}/report"))
     arrived.write.mode("append").parquet(f"{table}/files")
