@@ -6,7 +6,8 @@ each k-mer, selects the k-mers with the smallest hashes, puts the selected ones
 back into text order and hashes that tuple: it changes when k-mers are
 replaced and when they change places.
 
-Tokens are words, so a k-mer is ``K`` words.  One hash serves all entries of
+Tokens are words, so a k-mer is ``K`` words.  In scripts written without spaces every
+character is a word.  One hash serves all entries of
 the signature: it sends each numbered k-mer to one of ``BINS`` bins and ranks
 it there, and a bin's entry hashes its two smallest k-mers in text order.
 
@@ -30,6 +31,9 @@ PLACES = (1 << 28) - 1
 PLACE_BITS = 28
 BIN_SHIFT = 64 - 6
 EMPTY_BIN = "----"
+# Characters of scripts that put no spaces between words.
+UNSPACED = (r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+            r"\p{IsTibetan}]")
 
 
 def _bin(x: Column) -> Column:
@@ -37,10 +41,15 @@ def _bin(x: Column) -> Column:
     return F.shiftright(x, BIN_SHIFT) + BINS // 2
 
 
+def spaced(text: Column) -> Column:
+    """``text`` with spaces around each character of an unspaced script; ASCII texts have none."""
+    return F.when(F.octet_length(text) > F.length(text), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text)
+
+
 def with_fingerprint(df: DataFrame, text: str, name: str = "fingerprint") -> DataFrame:
     """Add the fingerprint of column ``text`` under ``name``."""
     mask, zero = F.lit(PLACES), F.lit(0).cast("bigint")
-    df = df.withColumn("_h", wa.word_hashes(wa.words(F.col(text))))
+    df = df.withColumn("_h", wa.word_hashes(wa.words(spaced(F.col(text)))))
     kmers = F.col("_h")
     for _ in range(K - 1):
         kmers = wa.joined_hashes(kmers, 1)
