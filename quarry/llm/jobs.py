@@ -87,11 +87,13 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(
             ":", F.get(F.array(*[F.lit(k) for k in kinds]), s["order"]), s["start"], s["end"])), ",")
 
+    def count(order):
+        # The function takes one argument, as Spark gives a second one the place in the array.
+        return F.size(F.filter("secrets", lambda s: s["order"] == order)).cast("bigint")
+
     found = secrets.find_secrets(docs)
     return found.select(
-        "doc_id",
-        *[F.size(F.filter("secrets", lambda s, n=n: s["order"] == n)).cast("bigint").alias(
-            f"n_{kinds[n]}") for n in base],
+        "doc_id", *[count(n).alias(f"n_{kinds[n]}") for n in base],
         F.sha2(listed(F.filter("secrets", lambda s: s["order"].isin(base))), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"))
 
