@@ -16,7 +16,7 @@ side is first restricted to the item, so the join is linear in its raters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import guarded_cosine
@@ -25,6 +25,8 @@ from quarry.session import checkpoint_root
 
 # Distinct items of a user that are paired in one piece.
 BLOCK_ITEMS = 256
+# Ratings whose votes are counted in one task.
+PART_RATINGS = 150_000
 # Co-raters at which a similarity counts half; fewer count for less.
 SHRINKAGE = 50
 
@@ -42,6 +44,12 @@ def rated(ratings: DataFrame, user: str = "user_id", item: str = "movie_id",
                     F.col(rating).alias("rating")))
 
 
+def parts_for(saved: DataFrame, rows: int) -> int:
+    """Partitions that take about ``rows`` rows of a saved table each, so that tasks don't grow with it."""
+    usual = int(saved.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(usual, -(-saved.count() // rows))
+
+
 def item_stats(r: DataFrame, keys: tuple[str, ...] = ("user_id", "item")) -> DataFrame:
     """Per ``keys``: row count ``c``, rating sum ``s`` and sum of squares ``q``.
 
@@ -218,26 +226,31 @@ def recommend_for_users(ratings: DataFrame, pairs: DataFrame, k: int = 10,
     ``neighbours`` votes per (user, item) rating, whatever the popularity of
     the items.
 
-    After ``latest_ratings`` a user has at most one row per item, so even a
-    user holding a large share of all rows has a bounded number of rows
-    here.  Those rows are saved once and read twice: as voters, and as
-    flags marking items the user has seen, which are summed in the same
-    aggregation as the votes instead of being removed with a join.
+    The votes of a user are counted where the user's ratings lie: users are dealt
+    over parts, and each part gets the neighbourhoods of the items rated in it, once.
+    So no vote is moved, which would take up to ``neighbours`` rows per rating.  A seen
+    item marks itself in the same aggregation instead of being removed with a join.
     """
     seen = latest_ratings(ratings).checkpoint(eager=True)
-    links = item_neighbours(pairs, neighbours, min_score, min_pairs).checkpoint(eager=True)
-    votes = seen.join(links, "item").select(
-        "user_id", "cand", (F.col("weight") * F.col("rating")).alias("weighted"),
-        F.lit(1).alias("vote"), F.lit(0).alias("own"))
-    owned = seen.select("user_id", F.col("item").alias("cand"), F.lit(0.0).alias("weighted"),
-                        F.lit(0).alias("vote"), F.lit(1).alias("own"))
-    scored = (votes.unionByName(owned).groupBy("user_id", "cand")
-              .agg(F.round(F.sum("weighted"), 6).alias("predicted"),
-                   F.sum("vote").cast("bigint").alias("support"), F.max("own").alias("own"))
-              .filter((F.col("own") == 0) & (F.col("support") > 0))
-              .drop("own"))
+    parts = parts_for(seen, PART_RATINGS)
+    seen = seen.withColumn("part", F.pmod(F.xxhash64("user_id"), F.lit(parts)))
+    links = (item_neighbours(pairs, neighbours, min_score, min_pairs).groupBy("item")
+             .agg(F.collect_list(F.struct("cand", "weight")).alias("near")))
+    near = seen.select("part", "item").distinct().join(links, "item")
+    # A window looks up the neighbourhoods, as a join would deal the rows out by item once more.
+    ahead = Window.partitionBy("part", "item").orderBy(F.col("near").isNull())
+    dealt = (seen.withColumn("rated", F.lit(True)).unionByName(near, allowMissingColumns=True)
+             .repartition(parts, "part")
+             .withColumn("near", F.first("near", ignorenulls=True).over(ahead)).filter("rated"))
+    itself = F.array(F.struct(F.col("item").alias("cand"), F.lit(None).cast("double").alias("weight")))
+    votes = dealt.select("part", "user_id", "rating", F.inline(
+        F.concat(itself, F.coalesce("near", F.array().cast("array<struct<cand:bigint,weight:double>>")))))
+    scored = (votes.groupBy("part", "user_id", "cand")
+              .agg(F.round(F.sum(F.col("weight") * F.col("rating")), 6).alias("predicted"),
+                   F.count("weight").alias("support"), F.count(F.lit(1)).alias("rows"))
+              .filter(F.col("rows") == F.col("support")).drop("rows"))
     order = [F.desc("predicted"), F.desc("support"), F.asc("cand")]
-    return top_k_per_group(scored, ["user_id"], order, k, name="rank")
+    return top_k_per_group(scored, ["part", "user_id"], order, k, name="rank").drop("part")
 
 
 def bought_together(purchases: DataFrame, min_share: float = 0.01) -> DataFrame:

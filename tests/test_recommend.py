@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -92,6 +93,13 @@ def test_liked_holdout_movies_are_found_as_often_as_by_popularity(spark, sf_dir)
     assert hits >= 0.95 * popular > 0
 
 
+def test_votes_are_counted_where_the_ratings_lie(spark):
+    ratings = spark.createDataFrame([(1, 1, 5, 1)], "user_id long, movie_id long, rating int, rated_at long")
+    found = recommend.recommend_for_users(ratings, recommend.pair_similarity(ratings))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "cand" in plan and not re.search(r"Exchange hashpartitioning\([^)]*cand", plan)
+
+
 def test_heavy_user_pairs_are_spread(spark, monkeypatch):
     """One user with many items: pairs are complete and no key holds most of them."""
     monkeypatch.setattr(recommend, "BLOCK_ITEMS", 50)
