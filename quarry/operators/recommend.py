@@ -25,8 +25,11 @@ from quarry.session import checkpoint_root
 
 # Distinct items of a user that are paired in one piece.
 BLOCK_ITEMS = 256
-# Ratings whose votes are counted in one task.
+# Rows whose pairs are formed in one task, and ratings whose votes are counted in one.
+PAIRED_ROWS = 500_000
 PART_RATINGS = 150_000
+# Users with many items that are sent to every task; more of them are joined by a shuffle.
+MOST_BROADCAST = 500_000
 # Co-raters at which a similarity counts half; fewer count for less.
 SHRINKAGE = 50
 
@@ -81,21 +84,27 @@ def _score(contributions: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def user_item_pairs(st: DataFrame) -> DataFrame:
-    """Rows of one user on two items, as ``a`` (smaller item) and ``b``.
+    """Rows of one user on two items, as ``a`` (smaller item) and ``b``, from a saved table.
 
-    Every user's items are cut into blocks of about ``BLOCK_ITEMS``, and a pair
-    meets under the key (user, block of a, block of b).  The key spreads a heavy
-    user's pairs over many tasks; a user with few items has one block.
+    The items of users with more than ``BLOCK_ITEMS`` are cut into blocks of about that
+    many, and a pair meets under the key (user, its two blocks, smaller first).  The key spreads
+    a heavy user's pairs over many tasks, and both sides of the join share one shuffle.  Tasks take
+    ``PAIRED_ROWS`` rows each, so their memory doesn't grow with the table.
     """
-    sizes = st.groupBy("user_id").agg(
-        F.ceil(F.count(F.lit(1)) / BLOCK_ITEMS).cast("int").alias("blocks"))
-    cut = (st.join(sizes, "user_id")
-           .withColumn("block", F.pmod(F.xxhash64("item"), F.col("blocks")).cast("int"))
-           .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    heavy = (st.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ITEMS).cast("int").alias("blocks"))
+             .filter("blocks > 1").checkpoint())
+    if heavy.count() <= MOST_BROADCAST:
+        heavy = F.broadcast(heavy)
+    blocks = F.coalesce("blocks", F.lit(1))
+    cut = (st.join(heavy, "user_id", "left")
+           .withColumn("block", F.pmod(F.xxhash64("item"), blocks).cast("int"))
+           .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+           .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+           .drop("blocks", "other").repartition(parts_for(st, PAIRED_ROWS), "user_id", "low", "high"))
     a, b = cut.alias("a"), cut.alias("b")
     return a.join(b, (F.col("a.user_id") == F.col("b.user_id"))
-                  & (F.col("a.block") == F.col("b.other"))
-                  & (F.col("a.other") == F.col("b.block"))
+                  & (F.col("a.low") == F.col("b.low")) & (F.col("a.high") == F.col("b.high"))
+                  & (F.col("a.block") + F.col("b.block") == F.col("a.low") + F.col("a.high"))
                   & (F.col("a.item") < F.col("b.item")))
 
 

@@ -100,6 +100,14 @@ def test_votes_are_counted_where_the_ratings_lie(spark):
     assert "cand" in plan and not re.search(r"Exchange hashpartitioning\([^)]*cand", plan)
 
 
+def test_more_rows_are_paired_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "PAIRED_ROWS", 10)
+    rows = spark.range(400).selectExpr("id % 40 as user_id", "id as item", "1 as c", "2 as s", "4 as q")
+    pairs = recommend.user_item_pairs(rows)
+    assert pairs.rdd.getNumPartitions() == 40
+    assert pairs.count() == 40 * 10 * 9 // 2
+
+
 def test_heavy_user_pairs_are_spread(spark, monkeypatch):
     """One user with many items: pairs are complete and no key holds most of them."""
     monkeypatch.setattr(recommend, "BLOCK_ITEMS", 50)
