@@ -7,9 +7,9 @@ contributions alone (not whole-item norms, no mean-centring).  Duplicate
 rows contribute once per copy.
 
 Rows are first reduced to per-(user, item) statistics, which give exactly
-the same sums (see ``item_stats``); the all-pairs form is then a self-join
-on the user whose output grows with the square of a user's distinct items.
-A heavy user's items are cut into blocks, and each pair of blocks is joined on
+the same sums (see ``item_stats``); the all-pairs form then pairs
+the rows of each user, and its output grows with the square of a user's distinct items.
+A heavy user's items are cut into blocks, and each pair of blocks is taken on
 its own (see ``user_item_pairs``).  Questions about one item avoid all this: one
 side is first restricted to the item, so the join is linear in its raters.
 """
@@ -28,6 +28,8 @@ BLOCK_ITEMS = 256
 # Rows whose pairs are formed in one task, and ratings whose votes are counted in one.
 PAIRED_ROWS = 500_000
 PART_RATINGS = 150_000
+# Pairs of items, one for each user who rated both, whose sums are merged in one task.
+MERGED_PAIRS = 2_000_000
 # Users with many items that are sent to every task; more of them are joined by a shuffle.
 MOST_BROADCAST = 500_000
 # Co-raters at which a similarity counts half; fewer count for less.
@@ -88,24 +90,49 @@ def user_item_pairs(st: DataFrame) -> DataFrame:
 
     The items of users with more than ``BLOCK_ITEMS`` are cut into blocks of about that
     many, and a pair meets under the key (user, its two blocks, smaller first).  The key spreads
-    a heavy user's pairs over many tasks, and both sides of the join share one shuffle.  Tasks take
-    ``PAIRED_ROWS`` rows each, so their memory doesn't grow with the table.
+    a heavy user's pairs over many tasks.  Tasks take ``PAIRED_ROWS`` rows each, so their memory
+    doesn't grow with the table.  ``part`` is the task's number: what is grouped by it stays there.
     """
     heavy = (st.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ITEMS).cast("int").alias("blocks"))
              .filter("blocks > 1").checkpoint())
     if heavy.count() <= MOST_BROADCAST:
         heavy = F.broadcast(heavy)
     blocks = F.coalesce("blocks", F.lit(1))
-    cut = (st.join(heavy, "user_id", "left")
+    parts = parts_for(st, PAIRED_ROWS)
+    piece = ["part", "user_id", "low", "high"]
+    cut = (st.filter("user_id IS NOT NULL AND item IS NOT NULL").join(heavy, "user_id", "left")
            .withColumn("block", F.pmod(F.xxhash64("item"), blocks).cast("int"))
            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
            .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-           .drop("blocks", "other").repartition(parts_for(st, PAIRED_ROWS), "user_id", "low", "high"))
-    a, b = cut.alias("a"), cut.alias("b")
-    return a.join(b, (F.col("a.user_id") == F.col("b.user_id"))
-                  & (F.col("a.low") == F.col("b.low")) & (F.col("a.high") == F.col("b.high"))
-                  & (F.col("a.block") + F.col("b.block") == F.col("a.low") + F.col("a.high"))
-                  & (F.col("a.item") < F.col("b.item")))
+           .withColumn("part", F.pmod(F.xxhash64("user_id", "low", "high"), F.lit(parts)).cast("int"))
+           .drop("blocks", "other").repartitionById(parts, "part"))
+    # Lists instead of a join, as a join would deal the rows out by all of its keys.
+    lists = cut.groupBy(*piece).agg(F.collect_list(F.struct(
+        "block", *[c for c in st.columns if c != "user_id"])).alias("rows"))
+    partners = F.filter("rows", lambda b: (b["item"] > F.col("a.item"))
+                        & (b["block"] + F.col("a.block") == F.col("low") + F.col("high")))
+    return (lists.select(*piece, "rows", F.explode("rows").alias("a"))
+            .select("part", "user_id", "a", F.explode(partners).alias("b")))
+
+
+def merging_parts(st: DataFrame) -> int:
+    """Partitions that merge the sums of about ``MERGED_PAIRS`` pairs of ``user_item_pairs`` each."""
+    n = F.col("n").cast("double")
+    pairs = (st.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+             .agg(F.sum(n * (n - 1) / 2)).first()[0] or 0)
+    usual = int(st.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(usual, int(pairs // MERGED_PAIRS) + 1)
+
+
+def partial_sums(pairs: DataFrame, parts: int, terms: list, *by: str) -> DataFrame:
+    """Sums of ``terms`` over the pairs of each task, with all rows of two items in one partition.
+
+    Columns: item1, item2, ``by`` and the terms.  Grouping the result by the items moves no row.
+    """
+    named = pairs.select("part", F.col("a.item").alias("item1"), F.col("b.item").alias("item2"), *by, *terms)
+    keys = named.columns[:len(named.columns) - len(terms)]
+    sums = [F.sum(c).alias(c) for c in named.columns[len(keys):]]
+    return named.groupBy(*keys).agg(*sums).drop("part").repartition(parts, "item1", "item2")
 
 
 def well_supported(st: DataFrame, min_pairs: float) -> DataFrame:
@@ -123,7 +150,7 @@ def well_supported(st: DataFrame, min_pairs: float) -> DataFrame:
 
 
 def co_rating_pairs(r: DataFrame, min_pairs: float = 0) -> DataFrame:
-    """Per user and item pair (smaller item first), that user's contribution sums.
+    """Contribution sums of item pairs (smaller item first), over some of the users in each row.
 
     Complete for all pairs with a support above ``min_pairs``.
     """
@@ -131,9 +158,7 @@ def co_rating_pairs(r: DataFrame, min_pairs: float = 0) -> DataFrame:
     st = item_stats(r).checkpoint(eager=True)
     if min_pairs > 0:
         st = well_supported(st, min_pairs).checkpoint(eager=True)
-    return (user_item_pairs(st)
-            .select(F.col("a.item").alias("item1"), F.col("b.item").alias("item2"),
-                    *_contribution("a", "b")))
+    return partial_sums(user_item_pairs(st), merging_parts(st), _contribution("a", "b"))
 
 
 def pair_similarity(ratings: DataFrame, min_pairs: float = 0, **cols) -> DataFrame:
@@ -277,9 +302,10 @@ def bought_together(purchases: DataFrame, min_share: float = 0.01) -> DataFrame:
     share = F.lit(float(max(everyone, 1)))
     buyers = (bought.groupBy("item").agg(F.count(F.lit(1)).alias("buyers"))
               .filter(F.col("buyers") / share >= min_share))
-    pairs = (user_item_pairs(bought.join(buyers, "item", "left_semi").checkpoint())
-             .groupBy(F.col("a.item").alias("item1"), F.col("b.item").alias("item2"))
-             .agg(F.count(F.lit(1)).alias("customers")).filter(F.col("customers") / share >= min_share))
+    able = bought.join(buyers, "item", "left_semi").checkpoint()
+    pairs = (partial_sums(user_item_pairs(able), merging_parts(able), [F.lit(1).alias("customers")])
+             .groupBy("item1", "item2").agg(F.sum("customers").alias("customers"))
+             .filter(F.col("customers") / share >= min_share))
     rules = (both_directions(pairs, "item_id", "also_item_id", "customers")
              .join(buyers.select(F.col("item").alias("item_id"), F.col("buyers").alias("own")), "item_id")
              .join(buyers.select(F.col("item").alias("also_item_id"), F.col("buyers").alias("other")),

@@ -108,6 +108,15 @@ def test_more_rows_are_paired_in_more_tasks(spark, monkeypatch):
     assert pairs.count() == 40 * 10 * 9 // 2
 
 
+def test_more_pairs_are_merged_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "MERGED_PAIRS", 100, raising=False)
+    ratings = spark.range(400).selectExpr("id % 40 as user_id", "id div 40 as movie_id", "3 as rating")
+    pairs = recommend.pair_similarity(ratings)
+    assert pairs.rdd.getNumPartitions() == 40 * 45 // 100 + 1
+    assert {tuple(r) for r in pairs.select("score", "num_pairs").collect()} == {(1.0, 40)}
+    assert pairs.count() == 45
+
+
 def test_heavy_user_pairs_are_spread(spark, monkeypatch):
     """One user with many items: pairs are complete and no key holds most of them."""
     monkeypatch.setattr(recommend, "BLOCK_ITEMS", 50)
