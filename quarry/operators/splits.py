@@ -4,10 +4,9 @@ Rows are numbered in a caller-given total order.  Only identical rows tie,
 and identical rows are interchangeable, so each split is a well-defined
 labelling of the input multiset.
 
-Per-user numbering never sorts a whole user in one task: identical rows are
-first counted once, the first ``stop`` distinct rows of every user are found
-with a limited window (Spark applies the limit in each partition before the
-shuffle), and only those candidates are numbered.  A user holding a large
+Per-user numbering never sorts a whole user in one task: the first ``stop`` rows
+of every user are found with a limited window (Spark applies the limit in each
+partition before the shuffle), and only those are numbered.  A user holding a large
 share of all rows therefore ships at most ``stop`` rows per partition.
 """
 
@@ -15,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.ordering import top_k_per_group, with_position
@@ -40,19 +39,14 @@ def holdout_split(ratings: DataFrame, start: int = 1, stop: int = 10,
     """Label each row ``test`` or ``base``: a user's rows numbered start..stop are test."""
     cols = list(columns)
     order = user_order() if order is None else order
-    copies = ratings.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
-    firsts = top_k_per_group(copies, [user], order, stop, name="__rank")
-    upto = Window.partitionBy(user).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    last = F.sum("__copies").over(upto)
-    first = last - F.col("__copies") + 1
-    n_test = F.greatest(F.least(last, F.lit(stop)) - F.greatest(first, F.lit(start)) + 1,
-                        F.lit(0))
-    labelled = (firsts.select(*cols, F.lit(0).cast("bigint").alias("__copies"),
-                              n_test.alias("__test"))
-                .filter(F.col("__test") > 0))
-    # Candidates carry their test counts, every distinct row its copies;
+    labelled = (top_k_per_group(ratings.select(*cols), [user], order, stop, name="__rank")
+                .filter(F.col("__rank") >= start)
+                .select(*cols, F.lit(0).cast("bigint").alias("__copies"),
+                        F.lit(1).cast("bigint").alias("__test")))
+    # Test rows count once more as such, every row as one copy;
     # summing both per row (NULL keys group together) labels every copy.
-    every = copies.select(*cols, "__copies", F.lit(0).cast("bigint").alias("__test"))
+    every = ratings.select(*cols, F.lit(1).cast("bigint").alias("__copies"),
+                           F.lit(0).cast("bigint").alias("__test"))
     out = (every.unionByName(labelled).groupBy(*cols)
            .agg(F.sum("__copies").alias("__copies"), F.sum("__test").alias("__test")))
     splits = F.concat(F.array_repeat(F.lit("test"), F.col("__test").cast("int")),

@@ -126,7 +126,7 @@ def holdout_item_cf_rmse(spark: SparkSession, folder: str, start: int = 1,
     """RMSE of item-similarity predictions on the per-user holdout."""
     labelled = splits.holdout_split(_ratings(spark, folder), start, stop)
     rows = _as_items(labelled.withColumn(
-        "fold", F.when(F.col("split") == "test", 1).otherwise(0))).checkpoint(eager=True)
+        "fold", F.when(F.col("split") == "test", 1).otherwise(0)))
     return item_cf_errors_by_fold(rows, [1]).select("n_test", "n_neighbour", "rmse")
 
 

@@ -1,10 +1,11 @@
-"""Errors of item-similarity predictions."""
+"""Errors of item-similarity predictions, and the splits they are measured on."""
 
 import re
 
 import pytest
 
 from quarry.operators.evaluation import item_cf_errors_by_fold
+from quarry.operators.splits import holdout_split
 
 ROWS = "user_id long, item long, rating int, fold int"
 
@@ -29,3 +30,12 @@ def test_errors_with_repeated_and_missing_keys(spark):
     found = item_cf_errors_by_fold(rows, [1]).first()
     assert (found.fold, found.n_test, found.n_neighbour) == (1, 4, 2)
     assert found.rmse == pytest.approx(((1 + 1 + 0 + 0.25 ** 2) / 4) ** 0.5)
+
+
+def test_holdout_moves_all_rows_once(spark):
+    rows = spark.createDataFrame([(1, 1, 5, 1)] * 3 + [(1, 2, None, 2), (2, 1, 4, None)],
+                                 "user_id long, movie_id long, rating int, rated_at long")
+    split = holdout_split(rows, 2, 3)
+    assert len(re.findall(r"Exchange hashpartitioning\(user_id#\d+L?, movie_id", _plan(split))) == 1
+    assert sorted((r.user_id, r.movie_id, r.split) for r in split.collect()) == [
+        (1, 1, "base"), (1, 1, "test"), (1, 1, "test"), (1, 2, "base"), (2, 1, "base")]
