@@ -276,28 +276,45 @@ def pagerank(edges: DataFrame, vertices: DataFrame, damping: float = 0.85,
     links give their rank to all vertices alike.  Rounds go on until no rank
     moves by more than ``tolerance`` of its value; each round's ranks are
     checkpointed.
+
+    Where ranks settle slowly, as in graphs whose links go both ways, rounds also look at the
+    ranks before the last (Chebyshev iteration), which takes about a third of the rounds.  If that
+    makes ranks move more instead, plain rounds go on from there.
     """
     checkpoint_root(edges.sparkSession)
     links = saved_links(edges.filter(F.col("src") != F.col("dst")))
     out = links.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out"))
     known = vertices.select("id").distinct().join(out, "id", "left").checkpoint()
-    size = known.count()
-    ranks = known.select("id", "out", F.lit(1.0 / max(size, 1)).alias("rank"), F.lit(1.0).alias("moved"))
-    for _ in range(max_rounds):
-        state = ranks.agg(F.sum(F.when(F.col("out").isNull(), F.col("rank"))).alias("loose"),
-                          F.max("moved").alias("moved")).first()
-        if state.moved is None or state.moved <= tolerance:
-            break
-        shared = (1 - damping + damping * (state.loose or 0.0)) / size
+    size, linking = known.agg(F.count(F.lit(1)), F.count("out")).first()
+    even = F.lit(1.0 / max(size, 1))
+    if size == 0 or max_rounds < 1:
+        return known.select("id", even.alias("rank"))
+    ranks = known.select("id", "out", even.alias("rank"), even.alias("before"))
+    loose = loose_before = 1 - linking / size
+    weight, fast, previous, least = 1.0, None, float("inf"), float("inf")
+    for done in range(1, max_rounds + 1):
+        shared = (1 - damping + damping * loose) / size
         giving = ranks.select("id", _parts(F.col("out")).alias("parts"),
                               (F.col("rank") / F.col("out")).alias("gain"))
         gains = links.join(_asked(giving, "gain"), ["src", "part"]).select(F.col("dst").alias("id"), "gain")
-        summed = (gains.unionByName(ranks.select("id", "out", F.col("rank").alias("before")), True)
-                  .groupBy("id").agg(F.sum("gain").alias("gain"), F.max("out").alias("out"),
-                                     F.max("before").alias("before")))
-        rank = F.lit(shared) + damping * F.coalesce("gain", F.lit(0.0))
-        ranks = (summed.withColumn("rank", rank)
-                 .select("id", "out", "rank",
-                         (F.abs(F.col("rank") - F.col("before")) / F.col("rank")).alias("moved"))
-                 .checkpoint())
-    return ranks.select("id", "rank")
+        summed = (gains.unionByName(ranks, True).groupBy("id")
+                  .agg(F.sum("gain").alias("gain"), *[F.max(c).alias(c) for c in ("out", "rank", "before")]))
+        following = summed.withColumn(
+            "next", F.lit(shared) + damping * F.coalesce("gain", F.lit(0.0))).drop("gain").checkpoint()
+        moved, loose_next = following.agg(
+            F.max(F.abs(F.col("next") - F.col("rank")) / F.abs("next")),
+            F.sum(F.when(F.col("out").isNull(), F.col("next")))).first()
+        if moved <= tolerance:
+            break
+        if fast is None and done > 5 and moved > 0.8 * previous:
+            fast = True
+        elif fast:
+            fast = moved <= 5 * least
+            weight = 1 / (1 - damping ** 2 * (0.5 if weight == 1 else weight / 4)) if fast else 1.0
+        previous = moved
+        least = min(least, moved) if fast else moved
+        ranks = following.select(
+            "id", "out", (F.col("before") + weight * (F.col("next") - F.col("before"))).alias("rank"),
+            F.col("rank").alias("before"))
+        loose, loose_before = loose_before + weight * ((loose_next or 0.0) - loose_before), loose
+    return following.select("id", F.col("next").alias("rank"))

@@ -25,6 +25,17 @@ def test_ranks_solve_the_equations(spark):
     assert all(abs(ranks[i] - exact[i]) < 1e-3 * exact[i] for i in range(n))
 
 
+def test_slowly_settling_ranks_take_few_rounds(spark):
+    """Ranks of a hub and its leaves swing to and fro, and plain rounds need about 60."""
+    leaves = 20
+    links = [pair for i in range(1, leaves + 1) for pair in ((0, i), (i, 0))]
+    got = pagerank(spark.createDataFrame(links, "src long, dst long"), spark.range(leaves + 1), max_rounds=30)
+    hub = (0.15 / (leaves + 1) + 0.85 * leaves * 0.15 / (leaves + 1)) / (1 - 0.85 ** 2)
+    ranks = {r.id: r["rank"] for r in got.collect()}
+    assert abs(ranks[0] - hub) < 1e-4 * hub
+    assert all(abs(ranks[i] - (1 - hub) / leaves) < 1e-4 * ranks[i] for i in range(1, leaves + 1))
+
+
 def test_no_vertices(spark):
     none = spark.createDataFrame([], "src long, dst long")
     assert pagerank(none, spark.range(0)).count() == 0
