@@ -150,3 +150,11 @@ def test_kfold_orders_only_rows_near_the_borders(spark, monkeypatch, error):
         assert [f for _, f in placed] == [i * k // len(rows) + 1 for i in range(len(rows))]
     if error < 0.2:
         assert ordered[0] == 0 and ordered[1] < len(rows) / 2
+
+
+def test_export_merges_more_pairs_in_more_tasks(spark, sf_dir, scratch, monkeypatch):
+    monkeypatch.setattr(recommend, "MERGED_PAIRS", 10_000, raising=False)
+    out = f"{scratch}/export-in-many-tasks"
+    movies.similar_movies_export(spark, sf_dir, out_dir=out)
+    written = spark.read.parquet(out + "/pairs").select(F.input_file_name()).distinct().count()
+    assert written > 8
