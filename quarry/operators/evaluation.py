@@ -21,7 +21,7 @@ from quarry.operators.recommend import (
 from quarry.session import checkpoint_root
 
 
-def item_cf_errors_by_fold(rows: DataFrame, folds: list[int]) -> DataFrame:
+def item_cf_errors_by_fold(rows: DataFrame, folds: list[int], parts: int | None = None) -> DataFrame:
     """``(fold, n_test, n_neighbour, rmse)`` for several base/test splits at once.
 
     ``rows`` holds ``user_id, item, rating, fold`` with non-NULL ratings.
@@ -34,14 +34,14 @@ def item_cf_errors_by_fold(rows: DataFrame, folds: list[int]) -> DataFrame:
     the ratings in its base.  A second pass asks for the similarities that predictions need: one
     row per user and pair with the items in different folds serves the tests on either item, and
     only these rows move to the sums.  Test rows without a neighbour depend on item and fold
-    alone, so they are added up before their mean is looked up.
+    alone, so they are added up before their mean is looked up.  ``parts`` is as for ``item_stats``.
     """
     checkpoint_root(rows.sparkSession)
-    st = item_stats(rows, ("user_id", "item", "fold")).checkpoint(eager=True)
-    pairs = user_item_pairs(st).withColumns({"fold_a": F.col("a.fold"), "fold_b": F.col("b.fold")})
+    st = item_stats(rows, ("user_id", "item", "fold"), parts).checkpoint(eager=True)
+    parts = merging_parts(st)
+    pairs = user_item_pairs(st, parts).withColumns({"fold_a": F.col("a.fold"), "fold_b": F.col("b.fold")})
     in_base = {f: (F.col("fold_a") != f) & (F.col("fold_b") != f) for f in folds}
     useful = pairs.filter(reduce(or_, in_base.values()))
-    parts = merging_parts(st)
     sums = (partial_sums(useful, parts, _contribution("a", "b")[:3], "fold_a", "fold_b")
             .groupBy("item1", "item2").agg(*[
                 F.sum(F.when(test, F.col(c))).alias(f"{c}_{f}")

@@ -25,11 +25,11 @@ from quarry.session import checkpoint_root
 
 # Distinct items of a user that are paired in one piece.
 BLOCK_ITEMS = 256
-# Rows whose pairs are formed in one task, and ratings whose votes are counted in one.
+# Rows that are summed or paired in one task, and ratings whose votes are counted in one.
 PAIRED_ROWS = 500_000
 PART_RATINGS = 150_000
-# Pairs of items, one for each user who rated both, whose sums are merged in one task.
-MERGED_PAIRS = 2_000_000
+# Pairs of items, one for each user who rated both, that are formed or merged in one task.
+MERGED_PAIRS = 1_500_000
 # Users with many items that are sent to every task; more of them are joined by a shuffle.
 MOST_BROADCAST = 500_000
 # Co-raters at which a similarity counts half; fewer count for less.
@@ -50,12 +50,13 @@ def rated(ratings: DataFrame, user: str = "user_id", item: str = "movie_id",
 
 
 def parts_for(saved: DataFrame, rows: int) -> int:
-    """Partitions that take about ``rows`` rows of a saved table each, so that tasks don't grow with it."""
+    """Partitions that take about ``rows`` rows of a table each, so that tasks don't grow with it."""
     usual = int(saved.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return max(usual, -(-saved.count() // rows))
 
 
-def item_stats(r: DataFrame, keys: tuple[str, ...] = ("user_id", "item")) -> DataFrame:
+def item_stats(r: DataFrame, keys: tuple[str, ...] = ("user_id", "item"),
+               parts: int | None = None) -> DataFrame:
     """Per ``keys``: row count ``c``, rating sum ``s`` and sum of squares ``q``.
 
     Every sum the similarity needs is bilinear in a user's rows on the two
@@ -64,8 +65,13 @@ def item_stats(r: DataFrame, keys: tuple[str, ...] = ("user_id", "item")) -> Dat
     ``c_i * c_j`` pairs.  Joining these per-(user, item) rows instead of
     raw rows gives the same totals, while a user's pair count is bounded by
     the square of their distinct items, however often rows repeat.
+
+    Few rows repeat, so sums formed before the shuffle would only hold all keys of a task's
+    files in memory.  The rows are dealt over ``parts`` partitions first, which by default
+    follow their number (this counts them).
     """
-    return r.groupBy(*keys).agg(
+    parts = parts_for(r, PAIRED_ROWS) if parts is None else parts
+    return r.repartition(parts, *keys).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("c"),
         F.sum("rating").alias("s"),
         F.sum(F.col("rating") * F.col("rating")).alias("q"))
@@ -85,20 +91,21 @@ def _score(contributions: DataFrame, keys: list[str]) -> DataFrame:
     return sums.select(*keys, guarded_cosine("xy", "xx", "yy").alias("score"), "num_pairs")
 
 
-def user_item_pairs(st: DataFrame) -> DataFrame:
+def user_item_pairs(st: DataFrame, least_parts: int = 1) -> DataFrame:
     """Rows of one user on two items, as ``a`` (smaller item) and ``b``, from a saved table.
 
     The items of users with more than ``BLOCK_ITEMS`` are cut into blocks of about that
     many, and a pair meets under the key (user, its two blocks, smaller first).  The key spreads
-    a heavy user's pairs over many tasks.  Tasks take ``PAIRED_ROWS`` rows each, so their memory
-    doesn't grow with the table.  ``part`` is the task's number: what is grouped by it stays there.
+    a heavy user's pairs over many tasks.  Tasks take ``PAIRED_ROWS`` rows each, or fewer to make
+    ``least_parts`` tasks: with those of ``merging_parts``, the sums that a task forms are bounded
+    too, however many items users have.  ``part`` is the task's number: what is grouped by it stays there.
     """
     heavy = (st.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ITEMS).cast("int").alias("blocks"))
              .filter("blocks > 1").checkpoint())
     if heavy.count() <= MOST_BROADCAST:
         heavy = F.broadcast(heavy)
     blocks = F.coalesce("blocks", F.lit(1))
-    parts = parts_for(st, PAIRED_ROWS)
+    parts = max(least_parts, parts_for(st, PAIRED_ROWS))
     piece = ["part", "user_id", "low", "high"]
     cut = (st.filter("user_id IS NOT NULL AND item IS NOT NULL").join(heavy, "user_id", "left")
            .withColumn("block", F.pmod(F.xxhash64("item"), blocks).cast("int"))
@@ -116,9 +123,9 @@ def user_item_pairs(st: DataFrame) -> DataFrame:
 
 
 def merging_parts(st: DataFrame) -> int:
-    """Partitions that merge the sums of about ``MERGED_PAIRS`` pairs of ``user_item_pairs`` each."""
+    """Partitions that form, or merge the sums of, about ``MERGED_PAIRS`` pairs of ``user_item_pairs`` each."""
     n = F.col("n").cast("double")
-    pairs = (st.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    pairs = (st.filter("user_id IS NOT NULL AND item IS NOT NULL").groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
              .agg(F.sum(n * (n - 1) / 2)).first()[0] or 0)
     usual = int(st.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return max(usual, int(pairs // MERGED_PAIRS) + 1)
@@ -158,7 +165,8 @@ def co_rating_pairs(r: DataFrame, min_pairs: float = 0) -> DataFrame:
     st = item_stats(r).checkpoint(eager=True)
     if min_pairs > 0:
         st = well_supported(st, min_pairs).checkpoint(eager=True)
-    return partial_sums(user_item_pairs(st), merging_parts(st), _contribution("a", "b"))
+    parts = merging_parts(st)
+    return partial_sums(user_item_pairs(st, parts), parts, _contribution("a", "b"))
 
 
 def pair_similarity(ratings: DataFrame, min_pairs: float = 0, **cols) -> DataFrame:
@@ -303,7 +311,8 @@ def bought_together(purchases: DataFrame, min_share: float = 0.01) -> DataFrame:
     buyers = (bought.groupBy("item").agg(F.count(F.lit(1)).alias("buyers"))
               .filter(F.col("buyers") / share >= min_share))
     able = bought.join(buyers, "item", "left_semi").checkpoint()
-    pairs = (partial_sums(user_item_pairs(able), merging_parts(able), [F.lit(1).alias("customers")])
+    parts = merging_parts(able)
+    pairs = (partial_sums(user_item_pairs(able, parts), parts, [F.lit(1).alias("customers")])
              .groupBy("item1", "item2").agg(F.sum("customers").alias("customers"))
              .filter(F.col("customers") / share >= min_share))
     rules = (both_directions(pairs, "item_id", "also_item_id", "customers")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import prediction, splits
 from quarry.operators.evaluation import item_cf_errors_by_fold
+from quarry.operators.recommend import PAIRED_ROWS, parts_for
 from quarry.session import fresh_folder
 from quarry.sources.tables import read_table
 
@@ -124,17 +125,19 @@ def _as_items(df: DataFrame) -> DataFrame:
 def holdout_item_cf_rmse(spark: SparkSession, folder: str, start: int = 1,
                          stop: int = 10) -> DataFrame:
     """RMSE of item-similarity predictions on the per-user holdout."""
-    labelled = splits.holdout_split(_ratings(spark, folder), start, stop)
+    ratings = _ratings(spark, folder)
+    labelled = splits.holdout_split(ratings, start, stop)
     rows = _as_items(labelled.withColumn(
         "fold", F.when(F.col("split") == "test", 1).otherwise(0)))
-    return item_cf_errors_by_fold(rows, [1]).select("n_test", "n_neighbour", "rmse")
+    # The table is counted, as counting the labelled rows would split them twice.
+    return item_cf_errors_by_fold(rows, [1], parts_for(ratings, PAIRED_ROWS)).select("n_test", "n_neighbour", "rmse")
 
 
 def kfold_item_cf_rmse(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Cross-validated RMSE of item-similarity predictions, one row per fold."""
-    folds = splits.kfold_split(_ratings(spark, folder), k)
-    rows = _as_items(folds)
-    return item_cf_errors_by_fold(rows, list(range(1, k + 1)))
+    ratings = _ratings(spark, folder)
+    rows = _as_items(splits.kfold_split(ratings, k))
+    return item_cf_errors_by_fold(rows, list(range(1, k + 1)), parts_for(ratings, PAIRED_ROWS))
 
 
 _CF_PREDICT = """

@@ -117,6 +117,31 @@ def test_more_pairs_are_merged_in_more_tasks(spark, monkeypatch):
     assert pairs.count() == 45
 
 
+def test_more_ratings_are_summed_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "PAIRED_ROWS", 10)
+    ratings = spark.range(400).selectExpr("id % 40 as user_id", "id div 80 as item", "3 as rating")
+    sums = recommend.item_stats(ratings)
+    assert sums.rdd.getNumPartitions() == 40
+    assert {tuple(r) for r in sums.collect()} == {(u, i, 2, 6, 18) for u in range(40) for i in range(5)}
+
+
+def test_users_with_many_items_are_paired_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "MERGED_PAIRS", 5_000)
+    formed, partial_sums = [], recommend.partial_sums
+
+    def watched(pairs, parts, *args):
+        formed.extend(r["count"] for r in pairs.groupBy("part").count().collect())
+        assert parts == 60 * 100 * 99 // 2 // 5_000 + 1
+        return partial_sums(pairs, parts, *args)
+
+    monkeypatch.setattr(recommend, "partial_sums", watched)
+    # 60 users with 100 items each, and rows without a user, which make no pairs.
+    ratings = spark.range(7000).selectExpr("if(id < 6000, id % 60, null) as user_id", "id div 60 as movie_id",
+                                           "3 as rating")
+    assert recommend.pair_similarity(ratings).count() == 100 * 99 // 2
+    assert sum(formed) == 60 * 100 * 99 // 2 and max(formed) <= 6 * 100 * 99 // 2
+
+
 def test_heavy_user_pairs_are_spread(spark, monkeypatch):
     """One user with many items: pairs are complete and no key holds most of them."""
     monkeypatch.setattr(recommend, "BLOCK_ITEMS", 50)
